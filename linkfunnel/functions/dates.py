@@ -2,7 +2,9 @@
 
 Campaign tables keep dates as text: NULL, '', 'yyyy-MM-dd', sometimes '0000-00-00'. A date is
 *present* when its trimmed text is a valid calendar date; everything else means "not happened".
-Timestamps are instants; text forms of them are rendered in UTC whatever the session zone is.
+Event times are stored as TIMESTAMP_NTZ holding the UTC wall clock, so their date, hour and
+text forms need no zone conversion; a TIMESTAMP (instant) column is read in the session zone,
+which the library's session sets to UTC.
 """
 
 from __future__ import annotations
@@ -29,8 +31,8 @@ def present_date(col: Column | str) -> Column:
 
 
 def utc(ts: Column | str) -> Column:
-    """The UTC wall-clock reading of an instant, so date/time text does not depend on the session zone."""
-    return F.to_utc_timestamp(_c(ts), F.current_timezone())
+    """The UTC wall-clock reading of an event time as TIMESTAMP_NTZ."""
+    return _c(ts).cast("timestamp_ntz")
 
 
 def utc_date(ts: Column | str) -> Column:
@@ -51,7 +53,7 @@ def utc_hour(ts: Column | str) -> Column:
 
 def hours_between(later: Column | str, earlier: Column | str) -> Column:
     """Fractional hours from ``earlier`` to ``later`` at microsecond precision."""
-    return (F.unix_micros(_c(later)) - F.unix_micros(_c(earlier))) / F.lit(3_600_000_000.0)
+    return F.timestamp_diff("MICROSECOND", utc(earlier), utc(later)) / F.lit(3_600_000_000.0)
 
 
 def week_start(d: Column) -> Column:

@@ -121,7 +121,16 @@ def territory_metric_counts(fact: DataFrame, dealers: DataFrame, level: str, ter
 
 def with_territory_metrics(page_rows: DataFrame, metrics: DataFrame) -> DataFrame:
     """Put a one-row metrics frame beside every page row."""
-    return page_rows.crossJoin(one_row(metrics))
+    return beside(page_rows, metrics)
+
+
+def beside(rows: DataFrame, single: DataFrame) -> DataFrame:
+    """Append the columns of a one-row frame (a global aggregate) to every row of ``rows``.
+
+    An equi-join on a constant key with the one-row side broadcast: n x 1, never a pair product.
+    """
+    key = "_beside"
+    return rows.withColumn(key, F.lit(1)).join(one_row(single.withColumn(key, F.lit(1))), key).drop(key)
 
 
 def metric_count_by(fact: DataFrame, dealers: DataFrame, level: str, metric: str) -> DataFrame:
