@@ -29,7 +29,12 @@ def click_changes(clicks: DataFrame, fact: DataFrame, ranges: DataFrame) -> Data
 
     The range lookup runs on one row per clicked link, not on every hit.
     """
-    per_code = links.clicks_per_code(clicks).join(links.link_kinds(fact), "code")
+    return click_changes_from(links.clicks_per_code(clicks), fact, ranges)
+
+
+def click_changes_from(per_code: DataFrame, fact: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``click_changes`` from per-code aggregates (code, clicks, newest struct(ts, event_id, ip))."""
+    per_code = per_code.join(links.link_kinds(fact), "code")
     newest = per_code.select(
         "code",
         "kind",
