@@ -71,7 +71,8 @@ def drill_rows(
     col = f"dealer_{level}"
     level_order(level)
     if territories is not None:
-        names = broadcast_if_small(territories.select(F.col("name").alias(level)).distinct())
+        # A territory list is one user's grant: a handful of names, broadcast as is.
+        names = F.broadcast(territories.select(F.col("name").alias(level)).distinct())
         dealers = dealers.join(names, level, "left_semi")
     if territory != ALL:
         dealers = dealers.where(F.col(level) == F.lit(territory))
@@ -146,7 +147,8 @@ def sub_total_rows(fact: DataFrame, dealers: DataFrame, level: str, territories:
     The per-territory sum is a keyed aggregate joined back, not a window, so a territory holding
     a large share of rows is still aggregated in parallel.
     """
-    names = broadcast_if_small(territories.select(F.col("name").alias(level)).distinct())
+    # A territory list is one user's grant: a handful of names, broadcast as is.
+    names = F.broadcast(territories.select(F.col("name").alias(level)).distinct())
     d = dealers.join(names, level, "left_semi").select(
         F.col("dealer_code").alias("d_code"),
         F.col("region").alias("dealer_region"),

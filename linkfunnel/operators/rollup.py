@@ -33,13 +33,6 @@ def facts_by_territory(fact: DataFrame, dealers: DataFrame, level: str) -> DataF
     return fact.join(pairs, "dealer_code")
 
 
-def territory_counts(
-    fact: DataFrame, dealers: DataFrame, level: str, preds: dict[str, Column]
-) -> DataFrame:
-    """Per territory, ``count_if`` of each predicate over its fact rows (territories with rows only)."""
-    return facts_by_territory(fact, dealers, level).groupBy(level).agg(*counts(preds))
-
-
 def funnel_rollup(
     fact: DataFrame,
     dealers: DataFrame,
@@ -48,31 +41,42 @@ def funnel_rollup(
     territories: DataFrame | None = None,
     with_dealer_count: bool = True,
 ) -> DataFrame:
-    """One row per distinct dealer territory with the metric counts, in report order.
+    """One row per distinct dealer territory with the metric counts.
 
     Without ``territories`` every territory value of the dealer table appears, NULL included
     (its counts are 0, since NULL matches nothing). With ``territories`` (a one-column frame
     ``name``) only territories named there appear. ``dealer_count`` is the number of dealer
     rows of the territory.
+
+    Dealer rows and tagged fact rows are unioned and summed in one aggregate, so there is no
+    join between the group list and the counts: one partial aggregate per task, one small
+    shuffle keyed by territory.
     """
-    order = level_order(level)
-    groups = dealers.groupBy(level).agg(F.count(F.lit(1)).alias("dealer_count"))
-    fact_side = fact
     if territories is not None:
-        names = broadcast_if_small(territories.select(F.col("name").alias(level)).distinct())
-        groups = groups.join(names, level, "left_semi")
+        # A territory list is one user's grant: a handful of names, broadcast as is.
+        names = F.broadcast(territories.select(F.col("name").alias(level)).distinct())
         dealers = dealers.join(names, level, "left_semi")
-    measured = territory_counts(fact_side, dealers, level, preds)
-    out = groups.join(measured, level, "left").select(
+    level_order(level)
+    zero = F.lit(0).cast("long")
+    dim_part = dealers.select(level, F.lit(1).cast("long").alias("dealer_count"), *[zero.alias(m) for m in preds])
+    fact_part = facts_by_territory(fact, dealers, level).select(
         level,
-        *(["dealer_count"] if with_dealer_count else []),
-        *[F.coalesce(F.col(m), F.lit(0)).alias(m) for m in preds],
+        zero.alias("dealer_count"),
+        *[F.coalesce(p, F.lit(False)).cast("long").alias(m) for m, p in preds.items()],
     )
-    return out.orderBy(order_key(level, order), F.col(level).asc_nulls_first())
+    out = dim_part.unionByName(fact_part).groupBy(level).agg(
+        *[F.sum(c).alias(c) for c in ["dealer_count", *preds]]
+    )
+    return out.select(level, *(["dealer_count"] if with_dealer_count else []), *preds)
+
+
+def report_order(df: DataFrame, level: str) -> list[Column]:
+    """Fixed territory order, then the name with NULL first."""
+    return [order_key(level, level_order(level)), F.col(level).asc_nulls_first()]
 
 
-def page(df: DataFrame, page_no: int, limit: int) -> DataFrame:
-    """Rows (page_no-1)*limit+1 .. page_no*limit of an ordered frame (top-k, no full sort)."""
+def page(df: DataFrame, level: str, page_no: int, limit: int) -> DataFrame:
+    """Rows (page_no-1)*limit+1 .. page_no*limit in report order (top-k, no full sort)."""
     if page_no < 1 or limit < 1:
         raise ValueError("page and limit start at 1")
-    return df.offset((page_no - 1) * limit).limit(limit)
+    return df.orderBy(*report_order(df, level)).offset((page_no - 1) * limit).limit(limit)

@@ -50,6 +50,14 @@ def territory_names(grant_rows: DataFrame, level: str) -> DataFrame:
     )
 
 
+def user_names(grants: DataFrame, level: str) -> DataFrame:
+    """Names granted at ``level`` by the newest grant of the log, marked for broadcast.
+
+    They come from a single grant row, so their size is bounded by that row's list text.
+    """
+    return F.broadcast(territory_names(latest_grant(grants), level))
+
+
 def explode_territories(current: DataFrame) -> DataFrame:
     """(user_id, kind, position, name) for every listed region and zone of current grants."""
     parts = []

@@ -29,7 +29,7 @@ def _dealers(spark: SparkSession, folder: str) -> DataFrame:
 
 def _user_names(spark: SparkSession, folder: str, level: str) -> DataFrame:
     """Names granted to the user of the newest grant in the log."""
-    return territory.territory_names(territory.latest_grant(table(spark, folder, "user_territory")), level)
+    return territory.user_names(table(spark, folder, "user_territory"), level)
 
 
 def region_rollup_range(spark: SparkSession, folder: str, date_from: str = RANGE_FROM, date_to: str = RANGE_TO) -> DataFrame:
@@ -48,7 +48,7 @@ def zone_rollup_month(spark: SparkSession, folder: str, as_of: str = AS_OF, page
     """One page of funnel counts per dealer zone for the calendar month of ``as_of``."""
     preds = event_date_metrics(DateWindow.month(as_of))
     out = rollup.funnel_rollup(_fact(spark, folder), _dealers(spark, folder), "zone", preds)
-    return rollup.page(out, page, limit)
+    return rollup.page(out, "zone", page, limit)
 
 
 def zone_rollup_range_paged(
@@ -57,7 +57,7 @@ def zone_rollup_range_paged(
     """One page of funnel counts per dealer zone for [from, to], metrics on event dates."""
     preds = event_date_metrics(DateWindow.of(date_from, date_to))
     out = rollup.funnel_rollup(_fact(spark, folder), _dealers(spark, folder), "zone", preds)
-    return rollup.page(out, page, limit)
+    return rollup.page(out, "zone", page, limit)
 
 
 def _user_rollup(spark: SparkSession, folder: str, level: str, cohort: DateWindow | None) -> DataFrame:

@@ -25,14 +25,29 @@ CAMPAIGN_TABLES = (
 # Date columns of the fact that reports read as dates.
 FACT_DATE_COLUMNS = ("cdate", "v_c_date", "v_click_date", "f_click_date", "click_date", "feedback_date")
 
-# Dimension-sized sides (dealers, territories, IP ranges) are broadcast only below this many rows;
-# beyond it the join falls back to a shuffle join, with AQE splitting skewed partitions.
+# Dimension-sized sides (dealers, territories, IP ranges) are broadcast only when the optimizer's
+# size estimate is below this many bytes; beyond it the join stays a shuffle join, with AQE
+# splitting skewed partitions. The estimate of an aggregate or filter is an upper bound of its
+# input, so a side that passes is truly small.
+BROADCAST_BYTE_LIMIT = 64 << 20
+# Without a plan estimate (e.g. a remote session) the check counts at most this many rows.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One campaign table stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+_READ_CACHE: dict[tuple[int, str], DataFrame] = {}
+
+
+def table(spark: SparkSession, folder: str, name: str, refresh: bool = False) -> DataFrame:
+    """One campaign table stored as ``<folder>/<name>.parquet``.
+
+    Tables are immutable versions (jobs write new folders), so the resolved DataFrame is reused
+    within a session instead of reading the footers again; ``refresh`` forces a new read.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    key = (id(spark), path)
+    if refresh or key not in _READ_CACHE:
+        _READ_CACHE[key] = spark.read.parquet(path)
+    return _READ_CACHE[key]
 
 
 def silver_fact(fact: DataFrame, columns: tuple[str, ...] = FACT_DATE_COLUMNS) -> DataFrame:
@@ -40,15 +55,24 @@ def silver_fact(fact: DataFrame, columns: tuple[str, ...] = FACT_DATE_COLUMNS) -
     return fact.withColumns({c: present_date(c) for c in columns})
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for ``df`` only when it has at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (no job runs), or None when not available."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT,
+                       max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast hint for ``df`` only when its size is checked to be small.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for small sides and
-    bounded for large ones; a larger side is left to a shuffle join.
+    The check uses the plan's size estimate; without one it reads at most ``max_rows + 1``
+    rows. A larger side is left to a shuffle join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    size = estimated_bytes(df)
+    small = size <= max_bytes if size is not None else df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
 
 
 def one_row(df: DataFrame) -> DataFrame:
