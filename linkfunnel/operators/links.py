@@ -31,6 +31,13 @@ def link_rows(fact: DataFrame) -> DataFrame:
     return fb.unionByName(vd).where(F.col("code").isNotNull())
 
 
+def codes_of(rows: DataFrame) -> DataFrame:
+    """Every feedback and video code of outbox or fact rows (column ``code``, repeats kept)."""
+    return rows.select(F.col("feedback_code").alias("code")).unionByName(
+        rows.select(F.col("video_code").alias("code"))
+    ).where(F.col("code").isNotNull())
+
+
 def _kind(rank) -> F.Column:
     return F.when(rank == 0, F.lit(FEEDBACK)).otherwise(F.lit(VIDEO))
 

@@ -30,7 +30,7 @@ def existing_codes(*tables: DataFrame) -> DataFrame:
     """Every feedback and video code already used by the given outbox / fact tables."""
     out = None
     for t in tables:
-        part = links.link_rows(t).select("code")
+        part = links.codes_of(t)
         out = part if out is None else out.unionByName(part)
     return out.distinct()
 

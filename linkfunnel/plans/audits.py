@@ -36,8 +36,8 @@ def dealer_dim_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_uniqueness_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Codes used more than once across outbox and fact, both kinds; empty when all are unique."""
-    uses = links.link_rows(table(spark, folder, "campaign_outbox")).unionByName(
-        links.link_rows(table(spark, folder, "campaign_fact"))
+    uses = links.codes_of(table(spark, folder, "campaign_outbox")).unionByName(
+        links.codes_of(table(spark, folder, "campaign_fact"))
     )
     return uses.groupBy("code").agg(F.count(F.lit(1)).alias("uses")).where(F.col("uses") >= 2)
 

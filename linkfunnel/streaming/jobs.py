@@ -199,7 +199,7 @@ def run_mint_stream(spark: SparkSession, source: str, schema, outbox: DataFrame,
         before = earlier(read_partials(s, f"{out}/campaign_outbox"), batch_id)
         rows = batch if before is None else batch.join(before.select("id"), "id", "left_anti")
         taken = base_taken if before is None else base_taken.unionByName(
-            links.link_rows(before).select("code")
+            links.codes_of(before)
         )
         codes = mint.assign_codes(rows.select("id"), taken, code_chars)
         write_partial(mint.minted_rows(rows, codes, run_date), f"{out}/campaign_outbox", batch_id)

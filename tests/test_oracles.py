@@ -1,0 +1,49 @@
+"""Each report job equals its reference SQL run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from linkfunnel.plans import admin, audits, clicks, pipeline, reports
+from linkfunnel.plans.oracles import oracle_texts
+from tests.conftest import data_root, duck_over
+from tests.helpers import duck_rows, rows_of
+
+MODULES = (reports, clicks, pipeline, admin, audits)
+TEXTS = oracle_texts()
+
+
+def job(name):
+    for m in MODULES:
+        fn = getattr(m, name, None)
+        if fn is not None:
+            return fn
+    return None
+
+
+NAMES = sorted(n for n in TEXTS if job(n) is not None)
+SCALES = ("sf0.01", "odd")
+
+
+@pytest.fixture(scope="module")
+def ducks():
+    return {s: duck_over(os.path.join(data_root(), s)) for s in SCALES}
+
+
+def test_every_sql_has_a_job():
+    # Stream forms share the SQL of their batch job and run from the entry module's tests.
+    streams = {"customer_file_stream_ingest", "send_stream", "click_stream_dedup", "click_stream_counters",
+               "feedback_stream_upsert", "daily_clicks_by_kind"}
+    assert set(TEXTS) - set(NAMES) <= streams
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_sql(spark, ducks, name, scale):
+    folder = os.path.join(data_root(), scale)
+    df = job(name)(spark, folder)
+    cols, expected = duck_rows(ducks[scale], TEXTS[name])
+    assert df.columns == cols
+    assert rows_of(df) == expected

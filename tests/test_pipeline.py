@@ -1,0 +1,128 @@
+"""Minting, customer-file intake (CSV and table), sends, and the jobs that write versions."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from linkfunnel.operators import ingest, mint
+from linkfunnel.plans import pipeline
+from linkfunnel.sources import customer_csv
+from linkfunnel.sources.tables import table
+from tests.conftest import data_root
+
+
+def _existing(spark, codes):
+    fb = [(i, c, f"v{i}") for i, c in enumerate(codes)]
+    return spark.createDataFrame(fb, "id long, feedback_code string, video_code string")
+
+
+def test_codes_unique_repeatable_and_avoid_taken(spark):
+    ids = spark.range(0, 400).withColumnRenamed("id", "id")
+    taken = mint.existing_codes(_existing(spark, ["00", "0a", "ff"]))
+    # Two hex characters give 256 codes for 800 candidates: collisions in every round.
+    with pytest.raises(RuntimeError):
+        mint.assign_codes(ids, taken, code_chars=2, max_rounds=64)
+    few = spark.range(0, 100)
+    a = mint.assign_codes(few, taken, code_chars=2)
+    rows = a.collect()
+    codes = [r["code"] for r in rows]
+    assert len(rows) == 200 and len(set(codes)) == 200
+    assert not {"00", "0a", "ff", "v0", "v1", "v2"} & set(codes)
+    assert all(len(c) == 2 for c in codes)
+    again = {(r["id"], r["kind"], r["code"]) for r in mint.assign_codes(few, taken, code_chars=2).collect()}
+    assert again == {(r["id"], r["kind"], r["code"]) for r in rows}
+
+
+def test_mint_rows(spark):
+    staging = spark.createDataFrame(
+        [(1, "A B", None, "F1", "D1", "M", "adm", "u", "f.csv", "https://fb/", "https://vd/", "2024-12-01", "10:00:00")],
+        "id long, cust_name string, mobile string, frame_no string, dealer_code string, model_name string, "
+        "admin_id string, user_id string, filename string, feedback_url string, video_url string, "
+        "create_date string, create_time string",
+    )
+    empty = _existing(spark, []).where("false")
+    row = mint.mint(staging, empty, empty, "2024-12-18").collect()[0]
+    assert row["mobile"] == "" and row["status"] == "1" and row["cdate"] == "2024-12-18"
+    assert len(row["feedback_code"]) == 10 and int(row["feedback_code"], 16) >= 0
+    assert row["feedback_short_url"] == "https://s.example.net/" + row["feedback_code"]
+    assert row["video_url"] == "https://vd/" + row["video_code"]
+
+
+def test_mint_job_moves_rows(spark, scratch):
+    folder = os.path.join(data_root(), "sf0.001")
+    out = f"{scratch}/mint"
+    added = pipeline.mint_short_links(spark, folder, out=out)
+    staging = table(spark, folder, "campaign_staging")
+    assert added.count() == staging.count()
+    assert spark.read.parquet(f"{out}/campaign_staging").count() == 0
+    used = mint.existing_codes(table(spark, folder, "campaign_outbox"), table(spark, folder, "campaign_fact"))
+    minted = added.select(F.col("feedback_code").alias("code")).unionByName(added.select(F.col("video_code").alias("code")))
+    assert minted.distinct().count() == 2 * staging.count()
+    assert minted.join(used, "code").count() == 0
+
+
+# Made-up customer rows: tabs, a trailing line break, quotes, a blank last name, all-blank rows.
+CSV_TEXT = (
+    '"Customer First name","Customer Last name","Customer mobile number","Frame No","Dealer_Code","MODEL_NAME"\n'
+    '"Asha","Rao","9876543210","FRAME0000000000A1","DLR00001","Model ""X"" 110"\n'
+    '"Ben","",,"FRAME0000000000A2","DLR00002","Model Y"\n'
+    '"Cai","Li"," 8765432109\t","FRAME0000000000A3",,"Model Z"\n'
+    '"Dev","Sen","7654321098\n","FRAME0000000000A4","DLR00004","Model, W"\n'
+    ',,,,,\n'
+    '"","","","","",""\n'
+)
+
+
+def test_customer_csv_reader(spark, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    with open(f"{landing}/CUST_2024010100000000001.csv", "w", newline="") as fh:
+        fh.write(CSV_TEXT)
+    with open(f"{landing}/CUST_2024010100000000002.csv.tmp", "w", newline="") as fh:
+        fh.write(CSV_TEXT)
+    rows = customer_csv.read_customer_files(spark, landing).orderBy("line_no").collect()
+    assert [r["line_no"] for r in rows] == [2, 3, 4, 5, 6, 7]
+    assert rows[0]["model_name"] == 'Model "X" 110'
+    assert rows[1]["last_name"] == "" and rows[1]["mobile"] is None
+    assert rows[2]["mobile"] == " 8765432109\t" and rows[2]["dealer_code"] is None
+    assert rows[3]["mobile"] == "7654321098\n" and rows[3]["model_name"] == "Model, W"
+    assert rows[4]["first_name"] is None and rows[5]["first_name"] == ""
+    manifest = spark.createDataFrame([], "filename string")
+    taken = ingest.taken_rows(customer_csv.read_customer_files(spark, landing), manifest)
+    counts = ingest.file_counters(taken).collect()[0]
+    assert (counts["accepted"], counts["rejected"]) == (3, 3)
+    names = {r["line_no"]: r["cust_name"] for r in ingest.accepted_rows(taken).collect()}
+    assert names == {2: "Asha Rao", 4: "Cai Li", 5: "Dev Sen"}
+
+
+def test_ingest_job_skips_loaded_files(spark, scratch):
+    folder = os.path.join(data_root(), "sf0.01")
+    out = f"{scratch}/ingest"
+    staged = pipeline.ingest_files(table(spark, folder, "upload_rows"), table(spark, folder, "file_manifest"), out,
+                                   load_ts=dt.datetime(2024, 12, 18, 6, 0, 0))
+    loaded = {r["filename"] for r in table(spark, folder, "file_manifest").select("filename").collect()}
+    files = {r["filename"] for r in staged.select("filename").distinct().collect()}
+    assert files and not files & loaded
+    manifest = spark.read.parquet(f"{out}/file_manifest").collect()
+    assert {r["filename"] for r in manifest} >= files
+    assert all(r["create_date"] == "2024-12-18" for r in manifest)
+    rejected = spark.read.parquet(f"{out}/quarantine")
+    assert sum(r["rejected"] for r in manifest) == rejected.count()
+    assert staged.select("id").distinct().count() == staged.count()
+
+
+def test_send_job_moves_answered_rows(spark, scratch):
+    folder = os.path.join(data_root(), "sf0.01")
+    out = f"{scratch}/send"
+    sent = pipeline.record_send_results(spark, folder, out=out)
+    outbox = table(spark, folder, "campaign_outbox")
+    left = spark.read.parquet(f"{out}/campaign_outbox")
+    assert left.count() + sent.count() == outbox.count()
+    added = spark.read.parquet(f"{out}/campaign_fact_added")
+    assert added.columns == table(spark, folder, "campaign_fact").columns
+    assert added.where("feedback_count = 0 AND video_count = 0").count() == sent.count()
+    assert spark.read.parquet(f"{out}/send_rejects").count() > 0
