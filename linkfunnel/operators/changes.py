@@ -6,12 +6,13 @@ a change set that has one row per key, old values kept where no change matched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkfunnel.functions.dates import utc_date_text, utc_time_text
 from linkfunnel.functions.text import strip_ws
 from linkfunnel.operators import geo, links
+from linkfunnel.sources.tables import broadcast_if_small
 
 _CLICK_SIDES = {
     # kind: (code column, counter, date, time, city, state, country) of the fact
@@ -46,33 +47,43 @@ def click_changes_from(per_code: DataFrame, fact: DataFrame, ranges: DataFrame)
     return geo.locate(newest, "ip", ranges).drop("ip")
 
 
+def _apply_updates(fact: DataFrame, updates: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Join per-id updates to the fact once and replace the given columns; others unchanged.
+
+    Only slim (id, code) projections of the fact met the changes, so the wide fact is joined a
+    single time, on id; the update set is broadcast when its checked size allows, and then the
+    fact is not shuffled at all.
+    """
+    out = fact.join(broadcast_if_small(updates), "id", "left").withColumns(values)
+    return out.select(*fact.columns)
+
+
 def fold_clicks(fact: DataFrame, changes: DataFrame) -> DataFrame:
     """Next fact version: counters grow by the link's distinct clicks; the newest click's date,
     time and place replace the old ones when the link had clicks. Other columns unchanged."""
-    out = fact
+    hits = None
+    values: dict[str, Column] = {}
     for kind, (code_col, count_col, date_col, time_col, city, state, country) in _CLICK_SIDES.items():
         side = changes.where(F.col("kind") == kind).select(
-            F.col("code").alias(f"_{kind}_code"),
-            F.col("clicks").alias(f"_{kind}_n"),
-            F.col("click_date").alias(f"_{kind}_d"),
-            F.col("click_time").alias(f"_{kind}_t"),
-            F.col("city").alias(f"_{kind}_city"),
-            F.col("state").alias(f"_{kind}_state"),
-            F.col("country").alias(f"_{kind}_country"),
+            F.col("code").alias(code_col),
+            F.struct(
+                F.col("clicks").alias("n"), F.col("click_date").alias("d"), F.col("click_time").alias("t"),
+                "city", "state", "country",
+            ).alias(f"_{kind}"),
         )
-        out = out.join(side, F.col(code_col) == F.col(f"_{kind}_code"), "left")
-        hit = F.col(f"_{kind}_code").isNotNull()
-        out = out.withColumns(
-            {
-                count_col: F.col(count_col) + F.coalesce(F.col(f"_{kind}_n"), F.lit(0)),
-                date_col: F.when(hit, F.col(f"_{kind}_d")).otherwise(F.col(date_col)),
-                time_col: F.when(hit, F.col(f"_{kind}_t")).otherwise(F.col(time_col)),
-                city: F.when(hit, F.col(f"_{kind}_city")).otherwise(F.col(city)),
-                state: F.when(hit, F.col(f"_{kind}_state")).otherwise(F.col(state)),
-                country: F.when(hit, F.col(f"_{kind}_country")).otherwise(F.col(country)),
-            }
-        ).drop(*[c for c in side.columns])
-    return out.select(*fact.columns)
+        part = fact.select("id", code_col).join(side, code_col).drop(code_col)
+        hits = part if hits is None else hits.join(part, "id", "full_outer")
+        c = F.col(f"_{kind}")
+        hit = c.isNotNull()
+        values.update({
+            count_col: F.col(count_col) + F.coalesce(c.n, F.lit(0)),
+            date_col: F.when(hit, c.d).otherwise(F.col(date_col)),
+            time_col: F.when(hit, c.t).otherwise(F.col(time_col)),
+            city: F.when(hit, c.city).otherwise(F.col(city)),
+            state: F.when(hit, c.state).otherwise(F.col(state)),
+            country: F.when(hit, c.country).otherwise(F.col(country)),
+        })
+    return _apply_updates(fact, hits, values)
 
 
 FEEDBACK_TARGETS = ("feedback_answer1", "feedback_answer2", "feedback_answer3", "feedback_answer4",
@@ -95,18 +106,12 @@ def newest_post_per_code(posts: DataFrame) -> DataFrame:
 def fold_feedback(fact: DataFrame, newest: DataFrame) -> DataFrame:
     """Next fact version: the newest post through either of a row's codes replaces all five
     answers (NULLs too) and the feedback date and time; rows without a post keep theirs."""
-    fb = newest.select(F.col("code").alias("_fb_code"), F.col("p").alias("_fb_p"))
-    vd = newest.select(F.col("code").alias("_vd_code"), F.col("p").alias("_vd_p"))
-    out = fact.join(fb, F.col("feedback_code") == F.col("_fb_code"), "left").join(
-        vd, F.col("video_code") == F.col("_vd_code"), "left"
-    )
-    # greatest() skips NULLs, so a row matched through one code takes that post.
-    out = out.withColumn("_p", F.greatest("_fb_p", "_vd_p"))
+    by_fb = fact.select("id", F.col("feedback_code").alias("code")).join(newest, "code")
+    by_vd = fact.select("id", F.col("video_code").alias("code")).join(newest, "code")
+    # The newest post over both codes of a row: a keyed max over at most two rows per id.
+    updates = by_fb.unionByName(by_vd).groupBy("id").agg(F.max("p").alias("_p"))
     hit = F.col("_p").isNotNull()
-    out = out.withColumns(
-        {c: F.when(hit, F.col(f"_p.{c}")).otherwise(F.col(c)) for c in FEEDBACK_TARGETS}
-    )
-    return out.select(*fact.columns)
+    return _apply_updates(fact, updates, {c: F.when(hit, F.col(f"_p.{c}")).otherwise(F.col(c)) for c in FEEDBACK_TARGETS})
 
 
 def unmatched_posts(posts: DataFrame, fact: DataFrame) -> DataFrame:

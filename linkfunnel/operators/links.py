@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from linkfunnel.functions.dates import hours_between, utc_date, utc_hour
 from linkfunnel.functions.text import link_code
+from linkfunnel.sources.tables import broadcast_if_small
 
 FEEDBACK, VIDEO = "feedback", "video"
 
@@ -93,10 +94,18 @@ def click_counts(clicks: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def unmatched_clicks(clicks: DataFrame, fact: DataFrame) -> DataFrame:
-    """Distinct click events whose code is NULL or no link: the rejects of click counting."""
+    """Distinct click events whose code is NULL or no link: the rejects of click counting.
+
+    The anti join runs on the distinct clicked codes (the hot link collapses to one row), and
+    the events then meet only the unknown codes, so no task receives the hot link's hits.
+    """
     events = click_codes(distinct_events(clicks).select("event_id", "url"))
-    codes = link_kinds(fact).select(F.col("code").alias("_link"))
-    return events.join(codes, F.col("code") == F.col("_link"), "left_anti").select("event_id", "url", "code")
+    clicked = events.select("code").distinct()
+    known = link_kinds(fact).select(F.col("code").alias("_link"))
+    unknown = clicked.join(known, F.col("code") == F.col("_link"), "left_anti").select(F.col("code").alias("_bad"))
+    return events.join(broadcast_if_small(unknown), F.col("code").eqNullSafe(F.col("_bad")), "left_semi").select(
+        "event_id", "url", "code"
+    )
 
 
 def linked_clicks_by(clicks: DataFrame, fact: DataFrame, *keys) -> DataFrame:

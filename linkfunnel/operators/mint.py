@@ -10,11 +10,11 @@ the losers, and the number of rounds is tiny (collisions shrink geometrically).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkfunnel.operators import links
-from linkfunnel.sources.storage import shared_dir
+from linkfunnel.sources.storage import run_dir
 
 SHORT_LINK_BASE = "https://s.example.net/"
 CODE_CHARS = 10
@@ -39,36 +39,40 @@ def assign_codes(ids: DataFrame, taken: DataFrame, code_chars: int = CODE_CHARS,
                  max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(id, kind, code) for both kinds of every id: unique, and none of them in ``taken``.
 
-    Each round is checkpointed to the shared checkpoint folder, so the loop's lineage stays
-    short and a lost executor recomputes one round at most.
+    Each round is written to a run folder under the shared checkpoint folder and read back, so
+    lineage and plan statistics stay one round deep and a lost executor recomputes one round
+    at most. Codes accepted so far are all rounds' winners, read as one table.
     """
     spark = ids.sparkSession
-    shared_dir(spark)
+    base = run_dir(spark, "mint-rounds")
     pending = ids.select(
         "id", F.explode(F.array(F.lit("feedback"), F.lit("video"))).alias("kind"), F.lit(0).alias("salt")
     )
     taken = taken.select("code").distinct()
-    accepted = None
-    for _ in range(max_rounds):
-        cand = _candidates(pending, code_chars)
-        first = cand.groupBy("code").agg(F.min(F.struct("id", "kind")).alias("w"))
-        used = taken if accepted is None else taken.unionByName(accepted.select("code"))
-        winners = (
-            first.join(used, "code", "left_anti")
-            .select("code", F.col("w.id").alias("id"), F.col("w.kind").alias("kind"))
+    by_code = Window.partitionBy("code")
+    for r in range(max_rounds):
+        used = taken if r == 0 else taken.unionByName(_winners(spark, base).select("code"))
+        # One shuffle by code per round: the window and the join with used codes share it.
+        marked = (
+            _candidates(pending, code_chars)
+            .withColumn("_first", F.min(F.struct("id", "kind")).over(by_code))
+            .join(used.select("code", F.lit(True).alias("_used")), "code", "left")
+            .select("id", "kind", "salt", "code",
+                    ((F.struct("id", "kind") == F.col("_first")) & F.col("_used").isNull()).alias("_won"))
         )
-        won = winners.select("id", "kind", "code").checkpoint()
-        accepted = won if accepted is None else accepted.unionByName(won).checkpoint()
-        pending = (
-            cand.join(won, ["id", "kind"], "left_anti")
-            .select("id", "kind", (F.col("salt") + 1).alias("salt"))
-            .checkpoint()
+        marked.write.parquet(f"{base}/round={r}")
+        pending = spark.read.parquet(f"{base}/round={r}").where(~F.col("_won")).select(
+            "id", "kind", (F.col("salt") + 1).alias("salt")
         )
         if pending.isEmpty():
-            return accepted
+            return _winners(spark, base)
     raise RuntimeError(f"codes still colliding after {max_rounds} rounds; use longer codes")
 
 
+def _winners(spark, base: str) -> DataFrame:
+    return spark.read.parquet(base).where("_won").select("id", "kind", "code")
+
+
 def minted_rows(staging: DataFrame, codes: DataFrame, cdate: str, ctime: str = "00:00:00",
                 final_message: str = "final_message") -> DataFrame:
     """Staging rows with their codes, shaped as outbox rows (status '1', send date ``cdate``)."""

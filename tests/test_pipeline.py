@@ -25,7 +25,7 @@ def test_codes_unique_repeatable_and_avoid_taken(spark):
     taken = mint.existing_codes(_existing(spark, ["00", "0a", "ff"]))
     # Two hex characters give 256 codes for 800 candidates: collisions in every round.
     with pytest.raises(RuntimeError):
-        mint.assign_codes(ids, taken, code_chars=2, max_rounds=64)
+        mint.assign_codes(ids, taken, code_chars=2, max_rounds=8)
     few = spark.range(0, 100)
     a = mint.assign_codes(few, taken, code_chars=2)
     rows = a.collect()
