@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkfunnel.functions.metrics import counts
 from linkfunnel.functions.order import level_order, order_key
 from linkfunnel.sources.tables import broadcast_if_small
 

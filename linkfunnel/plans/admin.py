@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkfunnel.functions.dates import present_date
+from linkfunnel.functions.dates import present_date, week_start
 from linkfunnel.functions.order import REGION_ORDER, ZONE_ORDER, order_key
 from linkfunnel.operators import changes, territory
 from linkfunnel.operators.drilldown import beside
@@ -88,7 +88,7 @@ def field_order_key(spark: SparkSession, folder: str) -> DataFrame:
 def date_window_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Week, fortnight and month bounds and the label of every present send date."""
     days = table(spark, folder, "campaign_fact").select(present_date("cdate").alias("d")).where("d IS NOT NULL").distinct()
-    wk = F.date_sub("d", F.weekday("d"))
+    wk = week_start(F.col("d"))
     return days.select(
         "d",
         F.weekday("d").cast("int").alias("weekday"),
@@ -120,6 +120,13 @@ ADHOC_VIEWS = ("campaign_fact", "dealer_dim", "user_territory", "app_users")
 # Statements that only read: a query, optionally with a WITH clause, and nothing after it.
 _READ_ONLY = re.compile(r"^\s*(select|with|values|table)\b", re.IGNORECASE)
 _COMMENTS = re.compile(r"--[^\n]*|/\*.*?\*/", re.DOTALL)
+_QUOTED = re.compile(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`")
+# Words that start a write or a session change anywhere in the statement (e.g. WITH ... INSERT).
+_WRITES = re.compile(
+    r"\b(insert|update|delete|merge|create|drop|alter|truncate|cache|uncache|refresh|msck|"
+    r"analyze|load|set|reset|use|add|grant|revoke)\b",
+    re.IGNORECASE,
+)
 
 DEFAULT_ADHOC = (
     "SELECT d.region, count(*) AS fact_rows, count(f.feedback_date) AS with_feedback "
@@ -134,7 +141,8 @@ def read_only_sql(spark: SparkSession, folder: str, text: str) -> DataFrame:
     it, since DDL and DML would run eagerly.
     """
     body = _COMMENTS.sub(" ", text).strip().rstrip(";").strip()
-    if ";" in body or not _READ_ONLY.match(body):
+    bare = _QUOTED.sub("''", body)
+    if ";" in bare or not _READ_ONLY.match(bare) or _WRITES.search(bare):
         raise ValueError("only a single read-only query is allowed")
     for name in ADHOC_VIEWS:
         table(spark, folder, name).createOrReplaceTempView(name)

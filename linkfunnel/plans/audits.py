@@ -165,3 +165,18 @@ def approx_click_delay_quantiles(spark: SparkSession, folder: str, accuracy: int
         F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy).alias("q")
     )
     return q.select("region", *[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
+
+
+def dealer_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per known dealer code: rows sent, video and feedback link clicks, feedback given, and the
+    feedback click rate, to compare dealers on response. Each fact row counts once per code."""
+    f = F.col
+    known = broadcast_if_small(table(spark, folder, "dealer_dim").select("dealer_code").distinct())
+    rows = _fact(spark, folder).join(known, "dealer_code", "left_semi")
+    out = rows.groupBy("dealer_code").agg(
+        F.count(F.lit(1)).alias("sent"),
+        F.count_if(f("v_click_date").isNotNull()).alias("video_clicked"),
+        F.count_if(f("f_click_date").isNotNull()).alias("feedback_clicked"),
+        F.count_if(f("feedback_date").isNotNull()).alias("feedback_given"),
+    )
+    return out.withColumn("feedback_click_rate", f("feedback_clicked").cast("double") / f("sent"))

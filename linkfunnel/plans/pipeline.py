@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkfunnel.functions.dates import utc_date
 from linkfunnel.operators import changes, ingest, mint, send
 from linkfunnel.sources.storage import run_dir, write_version
 from linkfunnel.sources.tables import table
@@ -169,3 +170,15 @@ def outbox_pending(spark: SparkSession, folder: str) -> DataFrame:
     return send.pending(table(spark, folder, "campaign_outbox"), table(spark, folder, "send_response")).select(
         "id", "feedback_code", "cdate"
     )
+
+
+def vendor_reply_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendor health per UTC day of the reply: replies, links answered, failed and ok replies
+    (every reply counts, retries included)."""
+    parsed = send.parsed_replies(table(spark, folder, "send_response"))
+    return parsed.groupBy(utc_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("replies"),
+        F.countDistinct("feedback_code").alias("links"),
+        F.count_if(~F.col("ok")).alias("failed"),
+        F.count_if(F.col("ok")).alias("ok"),
+    )
