@@ -126,3 +126,24 @@ def test_send_job_moves_answered_rows(spark, scratch):
     assert added.columns == table(spark, folder, "campaign_fact").columns
     assert added.where("feedback_count = 0 AND video_count = 0").count() == sent.count()
     assert spark.read.parquet(f"{out}/send_rejects").count() > 0
+
+
+def test_split_csv_keeps_line_numbers(spark, scratch):
+    landing = f"{scratch}/split"
+    os.makedirs(landing)
+    # Made-up rows whose first name encodes their line, in a file read in many small blocks.
+    for f in range(2):
+        with open(f"{landing}/CUST_2024010100000000{f:03d}.csv", "w", newline="") as fh:
+            fh.write('"Customer First name","Customer Last name","Customer mobile number","Frame No","Dealer_Code","MODEL_NAME"\n')
+            for line in range(2, 602):
+                fh.write(f'"n{line}","x","9876543210","F","D","M"\n')
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        rows = customer_csv.read_customer_files(spark, landing, multi_line=False)
+        assert rows.rdd.getNumPartitions() > 4
+        got = rows.select("filename", "line_no", "first_name").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(got) == 1200
+    assert all(r["first_name"] == f"n{r['line_no']}" for r in got)
