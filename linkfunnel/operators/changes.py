@@ -47,20 +47,25 @@ def click_changes_from(per_code: DataFrame, fact: DataFrame, ranges: DataFrame)
     return geo.locate(newest, "ip", ranges).drop("ip")
 
 
-def _apply_updates(fact: DataFrame, updates: DataFrame, values: dict[str, Column]) -> DataFrame:
+def _apply_updates(fact: DataFrame, updates: DataFrame, values: dict[str, Column], stage: str | None) -> DataFrame:
     """Join per-id updates to the fact once and replace the given columns; others unchanged.
 
     Only slim (id, code) projections of the fact met the changes, so the wide fact is joined a
-    single time, on id; the update set is broadcast when its checked size allows, and then the
-    fact is not shuffled at all.
+    single time, on id. With ``stage`` the update set is first written there and read back: it
+    is computed once, and its real file size decides the join. Below the broadcast limit the
+    wide fact is not shuffled at all; above it the join shuffles on id.
     """
+    if stage is not None:
+        updates.write.parquet(stage)
+        updates = fact.sparkSession.read.parquet(stage)
     out = fact.join(broadcast_if_small(updates), "id", "left").withColumns(values)
     return out.select(*fact.columns)
 
 
-def fold_clicks(fact: DataFrame, changes: DataFrame) -> DataFrame:
+def fold_clicks(fact: DataFrame, changes: DataFrame, stage: str | None = None) -> DataFrame:
     """Next fact version: counters grow by the link's distinct clicks; the newest click's date,
-    time and place replace the old ones when the link had clicks. Other columns unchanged."""
+    time and place replace the old ones when the link had clicks. Other columns unchanged.
+    ``stage`` is a new folder for the per-row update set (see ``_apply_updates``)."""
     hits = None
     values: dict[str, Column] = {}
     for kind, (code_col, count_col, date_col, time_col, city, state, country) in _CLICK_SIDES.items():
@@ -83,7 +88,7 @@ def fold_clicks(fact: DataFrame, changes: DataFrame) -> DataFrame:
             state: F.when(hit, c.state).otherwise(F.col(state)),
             country: F.when(hit, c.country).otherwise(F.col(country)),
         })
-    return _apply_updates(fact, hits, values)
+    return _apply_updates(fact, hits, values, stage)
 
 
 FEEDBACK_TARGETS = ("feedback_answer1", "feedback_answer2", "feedback_answer3", "feedback_answer4",
@@ -103,15 +108,18 @@ def newest_post_per_code(posts: DataFrame) -> DataFrame:
     ).groupBy("code").agg(F.max("p").alias("p"))
 
 
-def fold_feedback(fact: DataFrame, newest: DataFrame) -> DataFrame:
+def fold_feedback(fact: DataFrame, newest: DataFrame, stage: str | None = None) -> DataFrame:
     """Next fact version: the newest post through either of a row's codes replaces all five
-    answers (NULLs too) and the feedback date and time; rows without a post keep theirs."""
+    answers (NULLs too) and the feedback date and time; rows without a post keep theirs.
+    ``stage`` is a new folder for the per-row update set (see ``_apply_updates``)."""
     by_fb = fact.select("id", F.col("feedback_code").alias("code")).join(newest, "code")
     by_vd = fact.select("id", F.col("video_code").alias("code")).join(newest, "code")
     # The newest post over both codes of a row: a keyed max over at most two rows per id.
     updates = by_fb.unionByName(by_vd).groupBy("id").agg(F.max("p").alias("_p"))
     hit = F.col("_p").isNotNull()
-    return _apply_updates(fact, updates, {c: F.when(hit, F.col(f"_p.{c}")).otherwise(F.col(c)) for c in FEEDBACK_TARGETS})
+    return _apply_updates(
+        fact, updates, {c: F.when(hit, F.col(f"_p.{c}")).otherwise(F.col(c)) for c in FEEDBACK_TARGETS}, stage
+    )
 
 
 def unmatched_posts(posts: DataFrame, fact: DataFrame) -> DataFrame:

@@ -181,7 +181,8 @@ def sub_total_rows(fact: DataFrame, dealers: DataFrame, level: str, territories:
     )
     rows = matched.unionByName(lonely)
     sums = rows.groupBy("_level").agg(F.coalesce(F.sum("_points"), F.lit(0)).cast("long").alias("sub_total"))
-    return rows.join(broadcast_if_small(sums), "_level", "left").select(
+    # One row per listed territory, so bounded by the user's list.
+    return rows.join(F.broadcast(sums), "_level", "left").select(
         "id",
         F.col("dealer_code").alias("fact_dealer_code"),
         F.col("d_code").alias("dealer_code"),

@@ -99,7 +99,7 @@ def late_click_report(spark: SparkSession, folder: str, late_after_hours: float
 def fold_click_log(fact: DataFrame, clicks: DataFrame, ranges: DataFrame, out: str) -> DataFrame:
     """Write the next fact version with the click log folded in to ``out/campaign_fact`` and the
     clicks of unknown links to ``out/click_rejects``; return the new version."""
-    folded = changes.fold_clicks(fact, changes.click_changes(clicks, fact, ranges))
+    folded = changes.fold_clicks(fact, changes.click_changes(clicks, fact, ranges), stage=f"{out}/click_updates")
     links.unmatched_clicks(clicks, fact).write.mode("append").parquet(f"{out}/click_rejects")
     return write_version(folded, f"{out}/campaign_fact")
 
@@ -116,7 +116,7 @@ def click_upsert(spark: SparkSession, folder: str, out: str | None = None) -> Da
 def fold_feedback_log(fact: DataFrame, posts: DataFrame, out: str) -> DataFrame:
     """Write the next fact version with feedback posts applied to ``out/campaign_fact`` and the
     posts of unknown links to ``out/feedback_rejects``; return the new version."""
-    folded = changes.fold_feedback(fact, changes.newest_post_per_code(posts))
+    folded = changes.fold_feedback(fact, changes.newest_post_per_code(posts), stage=f"{out}/feedback_updates")
     changes.unmatched_posts(posts, fact).write.mode("append").parquet(f"{out}/feedback_rejects")
     return write_version(folded, f"{out}/campaign_fact")
 

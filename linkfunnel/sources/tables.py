@@ -58,7 +58,7 @@ def silver_fact(fact: DataFrame, columns: tuple[str, ...] = FACT_DATE_COLUMNS) -
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate of ``df`` (no job runs), or None when not available."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return None
 

@@ -19,7 +19,7 @@ from linkfunnel.functions.dates import hours_between, utc_date
 from linkfunnel.functions.text import strip_ws
 from linkfunnel.operators import changes, ingest, links, mint, send
 from linkfunnel.sources import customer_csv
-from linkfunnel.sources.storage import exists
+from linkfunnel.sources.storage import exists, run_dir
 from linkfunnel.sources.tables import broadcast_if_small
 from linkfunnel.streaming.partials import earlier, merged, read_partials, write_partial
 
@@ -105,7 +105,9 @@ def click_state(spark: SparkSession, out: str) -> DataFrame:
 
 def counters_result(spark: SparkSession, out: str, fact: DataFrame, ranges: DataFrame) -> DataFrame:
     """The fact folded with the click state: equal to the batch click fold over the same clicks."""
-    return changes.fold_clicks(fact, changes.click_changes_from(click_state(spark, out), fact, ranges))
+    return changes.fold_clicks(
+        fact, changes.click_changes_from(click_state(spark, out), fact, ranges), stage=run_dir(spark, "click-updates")
+    )
 
 
 def run_daily_clicks(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
@@ -153,7 +155,7 @@ def run_feedback_stream(spark: SparkSession, source: str, schema, fact: DataFram
 def feedback_result(spark: SparkSession, out: str, fact: DataFrame) -> DataFrame:
     """The fact with the newest post per link applied (newer posts win over older batches)."""
     newest = merged(read_partials(spark, f"{out}/feedback_partials"), ["code"], [F.max("p").alias("p")])
-    return changes.fold_feedback(fact, newest)
+    return changes.fold_feedback(fact, newest, stage=run_dir(spark, "feedback-updates"))
 
 
 # ---- sends -------------------------------------------------------------------------------------
