@@ -56,6 +56,11 @@ def hours_between(later: Column | str, earlier: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", utc(earlier), utc(later)) / F.lit(3_600_000_000.0)
 
 
+def shift_date_text(col: Column | str, days: int) -> Column:
+    """A yyyy-MM-dd text date moved by ``days``, zero-padded; NULL when the text is no date."""
+    return F.date_format(F.date_add(present_date(col), days), "yyyy-MM-dd")
+
+
 def week_start(d: Column) -> Column:
     """Monday on or before ``d`` (weekday 0 = Monday)."""
     return F.date_sub(d, F.weekday(d))
@@ -76,6 +81,21 @@ class DateWindow:
     def of(start: str | dt.date, end: str | dt.date | None) -> DateWindow:
         return DateWindow(as_date(start), None if end is None else as_date(end))
 
+    @staticmethod
+    def required(start: str | dt.date | None, end: str | dt.date | None) -> DateWindow:
+        """A report's inclusive range; both ends must be given (None, '' and 'null' are missing)."""
+        missing = [n for n, v in (("date_from", start), ("date_to", end)) if v in (None, "", "null")]
+        if missing:
+            raise ValueError(f"missing {' and '.join(missing)}")
+        return DateWindow.of(start, end)
+
+    @staticmethod
+    def optional(start: str | dt.date | None, end: str | dt.date | None) -> DateWindow | None:
+        """A range used only when both ends are given; otherwise no date filter."""
+        if start in (None, "", "null") or end in (None, "", "null"):
+            return None
+        return DateWindow.of(start, end)
+
     def contains(self, d: Column) -> Column:
         cond = d >= F.lit(self.start)
         if self.end is not None:

@@ -73,3 +73,8 @@ def split_list(col: Column | str) -> Column:
 def normalize_code(col: Column | str) -> Column:
     """Dealer code compared loosely: outer white space removed, upper case."""
     return F.upper(strip_ws(col))
+
+
+def shorter_than_bytes(col: Column | str, limit: int) -> Column:
+    """Text whose UTF-8 length is under ``limit`` bytes (byte length, as a database LENGTH counts)."""
+    return F.octet_length(_c(col)) < F.lit(limit)

@@ -34,7 +34,7 @@ def _user_names(spark: SparkSession, folder: str, level: str) -> DataFrame:
 
 def region_rollup_range(spark: SparkSession, folder: str, date_from: str = RANGE_FROM, date_to: str = RANGE_TO) -> DataFrame:
     """Funnel counts per dealer region, each metric on its own event date in [from, to]."""
-    preds = event_date_metrics(DateWindow.of(date_from, date_to))
+    preds = event_date_metrics(DateWindow.required(date_from, date_to))
     return rollup.funnel_rollup(_fact(spark, folder), _dealers(spark, folder), "region", preds)
 
 
@@ -55,7 +55,7 @@ def zone_rollup_range_paged(
     spark: SparkSession, folder: str, date_from: str = RANGE_FROM, date_to: str = RANGE_TO, page: int = 1, limit: int = 10
 ) -> DataFrame:
     """One page of funnel counts per dealer zone for [from, to], metrics on event dates."""
-    preds = event_date_metrics(DateWindow.of(date_from, date_to))
+    preds = event_date_metrics(DateWindow.required(date_from, date_to))
     out = rollup.funnel_rollup(_fact(spark, folder), _dealers(spark, folder), "zone", preds)
     return rollup.page(out, "zone", page, limit)
 
@@ -86,12 +86,12 @@ def user_region_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_zone_cohort(spark: SparkSession, folder: str, date_from: str = RANGE_FROM, date_to: str = RANGE_TO) -> DataFrame:
     """Funnel state counts per user zone over rows sent (cdate) in [from, to]."""
-    return _user_rollup(spark, folder, "zone", DateWindow.of(date_from, date_to))
+    return _user_rollup(spark, folder, "zone", DateWindow.required(date_from, date_to))
 
 
 def user_region_cohort(spark: SparkSession, folder: str, date_from: str = RANGE_FROM, date_to: str = RANGE_TO) -> DataFrame:
     """Funnel state counts per user region over rows sent (cdate) in [from, to]."""
-    return _user_rollup(spark, folder, "region", DateWindow.of(date_from, date_to))
+    return _user_rollup(spark, folder, "region", DateWindow.required(date_from, date_to))
 
 
 def admin_dashboard(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
@@ -109,15 +109,16 @@ def admin_zone_drilldown(
     folder: str,
     zone: str = "total",
     metric: str = "video_click_count",
-    date_from: str = "2024-12-01",
-    date_to: str = RANGE_TO,
+    date_from: str | None = "2024-12-01",
+    date_to: str | None = RANGE_TO,
     page: int = 3,
     limit: int = 10,
 ) -> DataFrame:
-    """A page of customer rows meeting ``metric`` by dealer zone, sent within [from, to]."""
+    """A page of customer rows meeting ``metric`` by dealer zone, sent within [from, to] when
+    both are given."""
     rows = drilldown.drill_rows(
         _fact(spark, folder), _dealers(spark, folder), "zone", metric, zone,
-        send_window=DateWindow.of(date_from, date_to),
+        send_window=DateWindow.optional(date_from, date_to),
     )
     return drilldown.drill_page(rows, "zone", page, limit)
 
@@ -135,16 +136,17 @@ def user_region_drilldown(
     folder: str,
     region: str = "total",
     metric: str = "video_send_count",
-    date_from: str = RANGE_FROM,
-    date_to: str = RANGE_TO,
+    date_from: str | None = RANGE_FROM,
+    date_to: str | None = RANGE_TO,
     page: int = 1,
     limit: int = 10,
 ) -> DataFrame:
-    """A page of customer rows meeting ``metric`` in the current user's regions, sent in [from, to]."""
+    """A page of customer rows meeting ``metric`` in the current user's regions, sent in
+    [from, to] when both are given."""
     rows = drilldown.drill_rows(
         _fact(spark, folder), _dealers(spark, folder), "region", metric, region,
         territories=_user_names(spark, folder, "region"),
-        send_window=DateWindow.of(date_from, date_to),
+        send_window=DateWindow.optional(date_from, date_to),
     )
     return drilldown.drill_page(rows, "region", page, limit)
 

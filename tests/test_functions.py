@@ -96,3 +96,24 @@ def test_windows():
     # A week crossing the new year is cut to the calendar year.
     assert DateWindow.week("2024-12-31") == DateWindow(dt.date(2024, 12, 30), dt.date(2024, 12, 31))
     assert DateWindow.month("2024-02-10") == DateWindow(dt.date(2024, 2, 1), dt.date(2024, 2, 29))
+
+
+def test_date_helpers(spark):
+    from linkfunnel.functions.dates import shift_date_text
+    from linkfunnel.functions.text import shorter_than_bytes
+
+    assert one_col(spark, ["2024-12-30", "2024-02-28", "", None], lambda c: shift_date_text(c, 2)) == [
+        "2025-01-01", "2024-03-01", None, None,
+    ]
+    assert one_col(spark, ["abc", "äbc", "abcd"], lambda c: shorter_than_bytes(c, 4)) == [True, False, False]
+
+
+def test_report_ranges_are_checked():
+    import pytest
+
+    with pytest.raises(ValueError):
+        DateWindow.required("2024-12-01", None)
+    with pytest.raises(ValueError):
+        DateWindow.required("null", "2024-12-01")
+    assert DateWindow.optional("", "2024-12-01") is None
+    assert DateWindow.optional("2024-12-01", "2024-12-02") == DateWindow(dt.date(2024, 12, 1), dt.date(2024, 12, 2))
