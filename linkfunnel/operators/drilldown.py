@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from linkfunnel.functions.dates import DateWindow
 from linkfunnel.functions.metrics import DRILL_METRICS, drill_metric
 from linkfunnel.functions.order import level_order, order_key
+from linkfunnel.sources.layout import prune_to_sends
 from linkfunnel.sources.tables import FACT_DATE_COLUMNS, broadcast_if_small, one_row
 
 # The other dealer columns used to break order ties at each level.
@@ -76,7 +77,7 @@ def drill_rows(
         dealers = dealers.join(names, level, "left_semi")
     if territory != ALL:
         dealers = dealers.where(F.col(level) == F.lit(territory))
-    rows = drill_pairs(fact, dealers).where(pred)
+    rows = drill_pairs(prune_to_sends(fact, send_window), dealers).where(pred)
     if send_window is not None:
         rows = rows.where(send_window.contains(F.col("cdate")))
     return rows.select(*_columns()).withColumn("_level", F.col(col))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from linkfunnel.functions.dates import DateWindow
 from linkfunnel.functions.metrics import event_date_metrics, state_metrics
 from linkfunnel.operators import dashboard, drilldown, rollup, territory
+from linkfunnel.sources.layout import prune_to_sends
 from linkfunnel.sources.tables import silver_fact, table
 
 AS_OF = "2024-12-18"
@@ -63,7 +64,7 @@ def zone_rollup_range_paged(
 def _user_rollup(spark: SparkSession, folder: str, level: str, cohort: DateWindow | None) -> DataFrame:
     fact = _fact(spark, folder)
     if cohort is not None:
-        fact = fact.where(cohort.contains(F.col("cdate")))
+        fact = prune_to_sends(fact, cohort).where(cohort.contains(F.col("cdate")))
     return rollup.funnel_rollup(
         fact,
         _dealers(spark, folder),

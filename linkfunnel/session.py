@@ -21,6 +21,23 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan sizing for a job reading ``input_bytes`` on ``cores`` executor cores.
+
+    The initial shuffle partition count is large enough for ~``target_partition_bytes`` per
+    partition and at least a few waves of tasks; adaptive execution then coalesces small
+    partitions and splits skewed ones, so the number only has to be an upper bound.
+    """
+    partitions = max(cores * 3, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 << 20),
+    }
+
+
 def build_session(master: str | None = None, app: str = "linkfunnel", **conf: str) -> SparkSession:
     builder = SparkSession.builder.appName(app)
     if master:
