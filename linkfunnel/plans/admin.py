@@ -1,4 +1,4 @@
-"""Portal users, territory grants, reference lists and ad-hoc read-only SQL."""
+"""Portal users, territory grants, report order lists and ad-hoc read-only SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL of the report jobs, one DuckDB statement per ``sql/<job>.sql`` file.
+"""Expected results of the report jobs as SQL, one DuckDB statement per ``sql/<job>.sql`` file.
 
 Each text states what its job returns, written in the plainest SQL form (correlated subqueries
 where the report reads that way) over the campaign tables registered under their own names,
@@ -10,6 +10,6 @@ from __future__ import annotations
 from importlib import resources
 
 
-def oracle_texts() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     folder = resources.files("linkfunnel.plans") / "sql"
     return {p.name[: -len(".sql")]: p.read_text() for p in folder.iterdir() if p.name.endswith(".sql")}

@@ -63,9 +63,10 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def committed(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    fs, p = _fs_path(spark, f"{path.rstrip('/')}/_SUCCESS")
-    return bool(fs.exists(p))
+    """True when some attempt of a batch output under ``path`` finished (has ``_SUCCESS``)."""
+    fs, p = _fs_path(spark, f"{path.rstrip('/')}/attempt=*/_SUCCESS")
+    found = fs.globStatus(p)
+    return found is not None and len(found) > 0
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -74,11 +75,11 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_batch_once(df: DataFrame, path: str) -> None:
-    """Idempotent micro-batch output: skip when already committed, else (re)write it.
+    """Idempotent micro-batch output under ``path``: each attempt writes its own folder.
 
-    A replayed batch after a failure finds either its committed output (skipped) or the
-    uncommitted leftovers of its own earlier attempt, which the rewrite replaces.
+    A replayed batch finds a committed attempt and skips; an attempt that failed before its
+    commit left only uncommitted temporary files, which readers never see. Nothing is deleted.
     """
     if committed(df.sparkSession, path):
         return
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/attempt={uuid.uuid4().hex}")

@@ -242,5 +242,5 @@ def ingested_result(spark: SparkSession, out: str) -> DataFrame:
     path = f"{out}/campaign_staging"
     if not exists(spark, path):
         raise RuntimeError("the intake stream has not committed any batch")
-    return spark.read.parquet(path).drop("batch")
+    return spark.read.parquet(path).drop("batch", "attempt")
 

@@ -1,4 +1,4 @@
-"""Each report job equals its reference SQL run by DuckDB over the same tables."""
+"""Each report job equals its expected-result SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -7,12 +7,12 @@ import os
 import pytest
 
 from linkfunnel.plans import admin, audits, clicks, pipeline, reports
-from linkfunnel.plans.oracles import oracle_texts
+from linkfunnel.plans.expected_sql import expected_sql
 from tests.conftest import data_root, duck_over
 from tests.helpers import duck_rows, rows_of
 
 MODULES = (reports, clicks, pipeline, admin, audits)
-TEXTS = oracle_texts()
+TEXTS = expected_sql()
 
 
 def job(name):
