@@ -1,4 +1,4 @@
-"""The campaign pipeline as batch jobs: customer files -> staging -> outbox -> fact.
+"""The campaign flow as batch jobs: customer files -> staging -> outbox -> fact.
 
 Each job reads the current tables, writes its outputs (appends, or a next table version in a
 new folder) and returns its main result read back from what it wrote. The ``(spark, folder)``

@@ -1,4 +1,4 @@
-"""Structured Streaming forms of the pipeline: file intake, minting, sends, clicks, feedback.
+"""Structured Streaming forms of the campaign flow: file intake, minting, sends, clicks, feedback.
 
 Every job is a checkpointed query whose micro-batches are written once per batch id (see
 ``partials``); a stop and restart resumes from the checkpoint without loss or repeats. Click

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkfunnel.operators import ingest, mint
-from linkfunnel.plans import pipeline
+from linkfunnel.plans import campaign_jobs
 from linkfunnel.sources import customer_csv
 from linkfunnel.sources.tables import table
 from tests.conftest import data_root
@@ -55,7 +55,7 @@ def test_mint_rows(spark):
 def test_mint_job_moves_rows(spark, scratch):
     folder = os.path.join(data_root(), "sf0.001")
     out = f"{scratch}/mint"
-    added = pipeline.mint_short_links(spark, folder, out=out)
+    added = campaign_jobs.mint_short_links(spark, folder, out=out)
     staging = table(spark, folder, "campaign_staging")
     assert added.count() == staging.count()
     assert spark.read.parquet(f"{out}/campaign_staging").count() == 0
@@ -102,7 +102,7 @@ def test_customer_csv_reader(spark, scratch):
 def test_ingest_job_skips_loaded_files(spark, scratch):
     folder = os.path.join(data_root(), "sf0.01")
     out = f"{scratch}/ingest"
-    staged = pipeline.ingest_files(table(spark, folder, "upload_rows"), table(spark, folder, "file_manifest"), out,
+    staged = campaign_jobs.ingest_files(table(spark, folder, "upload_rows"), table(spark, folder, "file_manifest"), out,
                                    load_ts=dt.datetime(2024, 12, 18, 6, 0, 0))
     loaded = {r["filename"] for r in table(spark, folder, "file_manifest").select("filename").collect()}
     files = {r["filename"] for r in staged.select("filename").distinct().collect()}
@@ -118,7 +118,7 @@ def test_ingest_job_skips_loaded_files(spark, scratch):
 def test_send_job_moves_answered_rows(spark, scratch):
     folder = os.path.join(data_root(), "sf0.01")
     out = f"{scratch}/send"
-    sent = pipeline.record_send_results(spark, folder, out=out)
+    sent = campaign_jobs.record_send_results(spark, folder, out=out)
     outbox = table(spark, folder, "campaign_outbox")
     left = spark.read.parquet(f"{out}/campaign_outbox")
     assert left.count() + sent.count() == outbox.count()

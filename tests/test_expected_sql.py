@@ -6,12 +6,12 @@ import os
 
 import pytest
 
-from linkfunnel.plans import admin, audits, clicks, pipeline, reports
+from linkfunnel.plans import admin, audits, campaign_jobs, clicks, reports
 from linkfunnel.plans.expected_sql import expected_sql
 from tests.conftest import data_root, duck_over
 from tests.helpers import duck_rows, rows_of
 
-MODULES = (reports, clicks, pipeline, admin, audits)
+MODULES = (reports, clicks, campaign_jobs, admin, audits)
 TEXTS = expected_sql()
 
 
