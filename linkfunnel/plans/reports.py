@@ -114,12 +114,13 @@ def admin_zone_drilldown(
     date_to: str | None = RANGE_TO,
     page: int = 3,
     limit: int = 10,
+    as_of: str = AS_OF,
 ) -> DataFrame:
-    """A page of customer rows meeting ``metric`` by dealer zone, sent within [from, to] when
-    both are given."""
+    """A page of customer rows meeting ``metric`` by dealer zone, sent within [from, to]; without
+    dates, sent within the calendar month of ``as_of``."""
+    window = DateWindow.optional(date_from, date_to) or DateWindow.month(as_of)
     rows = drilldown.drill_rows(
-        _fact(spark, folder), _dealers(spark, folder), "zone", metric, zone,
-        send_window=DateWindow.optional(date_from, date_to),
+        _fact(spark, folder), _dealers(spark, folder), "zone", metric, zone, send_window=window,
     )
     return drilldown.drill_page(rows, "zone", page, limit)
 

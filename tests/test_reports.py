@@ -117,3 +117,26 @@ def test_page_totals_zero_rows(fact, dealers):
     rows = drilldown.drill_rows(fact, dealers, "region", "video_send_count", "Nowhere")
     t = drilldown.page_totals(rows, 1, 10).collect()[0]
     assert (t["total_rows"], t["distinct_dealers"], t["total_pages"]) == (0, 0, 0)
+
+
+def test_window_edges(spark):
+    rows = [
+        # Made-up send dates around the report date 2024-12-18.
+        (1, "D1", "2024-12-03", "2024-12-03", None, None, "2024-12-03", None),   # as_of - 15: in
+        (2, "D1", "2024-12-02", "2024-12-02", None, None, "2024-12-02", None),   # as_of - 16: out
+        (3, "D1", "2024-12-19", "2024-12-19", None, None, "2024-12-19", None),   # after as_of
+        (4, "D1", "2023-12-18", "2023-12-18", None, None, "2023-12-18", None),   # same month, last year
+        (5, "D1", "2024-12-22", "2024-12-22", None, None, "2024-12-22", None),   # Sunday of the week
+    ]
+    schema = "id long, dealer_code string, " + ", ".join(f"{c} string" for c in FACT_COLS[2:])
+    fact = silver_fact(spark.createDataFrame(rows, schema))
+    dealers = spark.createDataFrame([("D1", "n", "North", "UP", "c")],
+                                    "dealer_code string, dealer_name string, region string, zone string, city string")
+    a = dashboard.admin_dashboard(fact, "2024-12-18").collect()[0]
+    assert a["last_15_days_video_send_count"] == 1        # upper end is as_of
+    assert a["week_video_send_count"] == 0               # Monday 16th to as_of only
+    assert a["month_video_send_count"] == 4              # whole December 2024
+    u = dashboard.user_dashboard(fact, dealers, "2024-12-18").collect()[0]
+    assert u["last_15_days_video_send_count"] == 3       # no upper end: 3rd, 19th, 22nd
+    assert u["week_video_send_count"] == 2               # 19th and Sunday 22nd
+    assert u["month_video_send_count"] == 4
