@@ -48,13 +48,29 @@ def _source(spark: SparkSession, path: str, schema, max_files: int | None) -> Da
     return reader.parquet(path)
 
 
-def _known_link_codes(batch_codes: DataFrame, fact: DataFrame) -> DataFrame:
-    """Link codes among a batch's codes: the big link table is filtered by the small batch side."""
-    codes = broadcast_if_small(batch_codes.select("code").where(F.col("code").isNotNull()).distinct())
-    return links.link_kinds(fact.join(
-        codes.select(F.col("code").alias("feedback_code")), "feedback_code", "left_semi"
-    ).unionByName(fact.join(codes.select(F.col("code").alias("video_code")), "video_code", "left_semi"))
-    ).join(codes, "code", "left_semi")
+# Link codes are lower-case hex, so an index partitioned by the first characters of the code has
+# at most 16 ** LINK_PREFIX_CHARS folders. Larger link tables want a longer prefix.
+LINK_PREFIX_CHARS = 2
+
+
+def write_link_index(fact: DataFrame, path: str, prefix_chars: int = LINK_PREFIX_CHARS) -> str:
+    """Write (code, kind) of every link, partitioned by code prefix, once per stream start."""
+    index = links.link_kinds(fact).withColumn("prefix", F.substring("code", 1, prefix_chars))
+    index.write.mode("errorifexists").partitionBy("prefix").parquet(path)
+    return path
+
+
+def _known_link_codes(batch_codes: DataFrame, index_path: str, prefix_chars: int) -> DataFrame:
+    """Link codes among a micro-batch's codes, reading only the index folders it touches.
+
+    The touched prefixes are at most 16 ** prefix_chars short strings, so listing them on the
+    driver is bounded whatever the batch size; the folders are then pruned at listing time.
+    """
+    spark = batch_codes.sparkSession
+    codes = batch_codes.select("code").where(F.col("code").isNotNull()).distinct()
+    touched = [r[0] for r in codes.select(F.substring("code", 1, prefix_chars)).distinct().collect()]
+    index = spark.read.parquet(index_path).where(F.col("prefix").isin(touched))
+    return index.join(broadcast_if_small(codes), "code", "left_semi").select("code")
 
 
 # ---- clicks ------------------------------------------------------------------------------------
@@ -80,9 +96,11 @@ def run_click_dedup(spark: SparkSession, source: str, schema, out: str, checkpoi
 
 
 def run_click_counters(spark: SparkSession, source: str, schema, fact: DataFrame, out: str, checkpoint: str,
-                       trigger: str | None = None, max_files: int | None = None) -> StreamingQuery:
+                       trigger: str | None = None, max_files: int | None = None,
+                       prefix_chars: int = LINK_PREFIX_CHARS) -> StreamingQuery:
     """Per batch: distinct clicks and newest click per code to ``out/click_partials``; clicks of
-    unknown links to ``out/click_rejects``."""
+    unknown links to ``out/click_rejects``. The link index is written once per start."""
+    index = write_link_index(fact, run_dir(spark, "link-index"), prefix_chars)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         coded = links.click_codes(batch)
@@ -90,7 +108,7 @@ def run_click_counters(spark: SparkSession, source: str, schema, fact: DataFrame
             F.count(F.lit(1)).alias("clicks"), F.max(F.struct("ts", "event_id", "ip")).alias("newest")
         )
         write_partial(per_code, f"{out}/click_partials", batch_id)
-        known = broadcast_if_small(_known_link_codes(coded, fact).select(F.col("code").alias("_k")))
+        known = broadcast_if_small(_known_link_codes(coded, index, prefix_chars).select(F.col("code").alias("_k")))
         rejects = coded.join(known, F.col("code") == F.col("_k"), "left_anti").select("event_id", "ts", "url", "ip", "code")
         write_partial(rejects, f"{out}/click_rejects", batch_id)
 
@@ -139,14 +157,16 @@ def daily_result(spark: SparkSession, out: str, fact: DataFrame) -> DataFrame:
 # ---- feedback ----------------------------------------------------------------------------------
 
 def run_feedback_stream(spark: SparkSession, source: str, schema, fact: DataFrame, out: str, checkpoint: str,
-                        trigger: str | None = None, max_files: int | None = None) -> StreamingQuery:
+                        trigger: str | None = None, max_files: int | None = None,
+                        prefix_chars: int = LINK_PREFIX_CHARS) -> StreamingQuery:
     """Per batch: the newest post per code to ``out/feedback_partials``; posts of unknown links
-    to ``out/feedback_rejects``."""
+    to ``out/feedback_rejects``. The link index is written once per start."""
+    index = write_link_index(fact, run_dir(spark, "link-index"), prefix_chars)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_partial(changes.newest_post_per_code(batch), f"{out}/feedback_partials", batch_id)
         coded = batch.withColumn("code", strip_ws("code"))
-        known = broadcast_if_small(_known_link_codes(coded, fact).select(F.col("code").alias("_k")))
+        known = broadcast_if_small(_known_link_codes(coded, index, prefix_chars).select(F.col("code").alias("_k")))
         write_partial(coded.join(known, F.col("code") == F.col("_k"), "left_anti"), f"{out}/feedback_rejects", batch_id)
 
     return _start(_source(spark, source, schema, max_files), checkpoint, handle, trigger)
