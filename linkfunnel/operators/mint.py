@@ -10,6 +10,8 @@ the losers, and the number of rounds is tiny (collisions shrink geometrically).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,10 +37,13 @@ def existing_codes(*tables: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def assign_codes(ids: DataFrame, taken: DataFrame, code_chars: int = CODE_CHARS,
+def assign_codes(ids: DataFrame, taken: DataFrame | Callable[[DataFrame], DataFrame], code_chars: int = CODE_CHARS,
                  max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(id, kind, code) for both kinds of every id: unique, and none of them in ``taken``.
 
+    ``taken`` is a frame of used codes, or a function giving the used codes among a frame of
+    candidate codes (for an index that can be read selectively).
+
     Each round is written to a run folder under the shared checkpoint folder and read back, so
     lineage and plan statistics stay one round deep and a lost executor recomputes one round
     at most. Codes accepted so far are all rounds' winners, read as one table.
@@ -48,13 +53,21 @@ def assign_codes(ids: DataFrame, taken: DataFrame, code_chars: int = CODE_CHARS,
     pending = ids.select(
         "id", F.explode(F.array(F.lit("feedback"), F.lit("video"))).alias("kind"), F.lit(0).alias("salt")
     )
-    taken = taken.select("code").distinct()
+    if not callable(taken):
+        fixed = taken.select("code").distinct()
+
+        def taken(candidates: DataFrame) -> DataFrame:
+            return fixed
+
     by_code = Window.partitionBy("code")
     for r in range(max_rounds):
-        used = taken if r == 0 else taken.unionByName(_winners(spark, base).select("code"))
+        cand = _candidates(pending, code_chars)
+        used = taken(cand).select("code")
+        if r > 0:
+            used = used.unionByName(_winners(spark, base).select("code"))
         # One shuffle by code per round: the window and the join with used codes share it.
         marked = (
-            _candidates(pending, code_chars)
+            cand
             .withColumn("_first", F.min(F.struct("id", "kind")).over(by_code))
             .join(used.select("code", F.lit(True).alias("_used")), "code", "left")
             .select("id", "kind", "salt", "code",

@@ -53,24 +53,35 @@ def _source(spark: SparkSession, path: str, schema, max_files: int | None) -> Da
 LINK_PREFIX_CHARS = 2
 
 
-def write_link_index(fact: DataFrame, path: str, prefix_chars: int = LINK_PREFIX_CHARS) -> str:
-    """Write (code, kind) of every link, partitioned by code prefix, once per stream start."""
-    index = links.link_kinds(fact).withColumn("prefix", F.substring("code", 1, prefix_chars))
-    index.write.mode("errorifexists").partitionBy("prefix").parquet(path)
+def write_code_index(codes: DataFrame, path: str, prefix_chars: int = LINK_PREFIX_CHARS) -> str:
+    """Write rows keyed by ``code`` partitioned by code prefix, once per stream start."""
+    codes.withColumn("prefix", F.substring("code", 1, prefix_chars)).write.mode("errorifexists").partitionBy(
+        "prefix"
+    ).parquet(path)
     return path
 
 
-def _known_link_codes(batch_codes: DataFrame, index_path: str, prefix_chars: int) -> DataFrame:
-    """Link codes among a micro-batch's codes, reading only the index folders it touches.
+def lookup_codes(wanted: DataFrame, index_path: str, prefix_chars: int) -> DataFrame:
+    """Index rows whose code is among ``wanted`` codes, reading only the folders they touch.
 
     The touched prefixes are at most 16 ** prefix_chars short strings, so listing them on the
     driver is bounded whatever the batch size; the folders are then pruned at listing time.
     """
-    spark = batch_codes.sparkSession
-    codes = batch_codes.select("code").where(F.col("code").isNotNull()).distinct()
+    spark = wanted.sparkSession
+    codes = wanted.select("code").where(F.col("code").isNotNull()).distinct()
     touched = [r[0] for r in codes.select(F.substring("code", 1, prefix_chars)).distinct().collect()]
-    index = spark.read.parquet(index_path).where(F.col("prefix").isin(touched))
-    return index.join(broadcast_if_small(codes), "code", "left_semi").select("code")
+    index = spark.read.parquet(index_path).where(F.col("prefix").isin(touched)).drop("prefix")
+    return index.join(broadcast_if_small(codes), "code", "left_semi")
+
+
+def write_link_index(fact: DataFrame, path: str, prefix_chars: int = LINK_PREFIX_CHARS) -> str:
+    """(code, kind) of every link of the fact as a prefix-partitioned index."""
+    return write_code_index(links.link_kinds(fact), path, prefix_chars)
+
+
+def _known_link_codes(batch_codes: DataFrame, index_path: str, prefix_chars: int) -> DataFrame:
+    """Link codes among a micro-batch's codes."""
+    return lookup_codes(batch_codes, index_path, prefix_chars).select("code")
 
 
 # ---- clicks ------------------------------------------------------------------------------------
@@ -211,19 +222,28 @@ def send_result(spark: SparkSession, out: str, outbox: DataFrame) -> DataFrame:
 
 def run_mint_stream(spark: SparkSession, source: str, schema, outbox: DataFrame, fact: DataFrame, out: str,
                     checkpoint: str, run_date: str, code_chars: int = mint.CODE_CHARS,
-                    trigger: str | None = None, max_files: int | None = None) -> StreamingQuery:
+                    trigger: str | None = None, max_files: int | None = None,
+                    prefix_chars: int = LINK_PREFIX_CHARS) -> StreamingQuery:
     """Per batch of staged rows: codes unique against outbox, fact and earlier batches, appended
-    to ``out/campaign_outbox``; minted ids to ``out/staging_removed`` (staging deletes)."""
-    base_taken = mint.existing_codes(outbox, fact)
+    to ``out/campaign_outbox``; minted ids to ``out/staging_removed`` (staging deletes).
+
+    Codes already used by outbox and fact go to a prefix-partitioned index once per start, so a
+    micro-batch checks its candidates against the index folders they touch, not every code.
+    """
+    index = write_code_index(mint.existing_codes(outbox, fact), run_dir(spark, "code-index"), prefix_chars)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         before = earlier(read_partials(s, f"{out}/campaign_outbox"), batch_id)
         rows = batch if before is None else batch.join(before.select("id"), "id", "left_anti")
-        taken = base_taken if before is None else base_taken.unionByName(
-            links.codes_of(before)
-        )
-        codes = mint.assign_codes(rows.select("id"), taken, code_chars)
+
+        def used_among(candidates: DataFrame) -> DataFrame:
+            used = lookup_codes(candidates, index, prefix_chars)
+            if before is not None:
+                used = used.unionByName(links.codes_of(before).join(candidates.select("code"), "code", "left_semi"))
+            return used
+
+        codes = mint.assign_codes(rows.select("id"), used_among, code_chars)
         write_partial(mint.minted_rows(rows, codes, run_date), f"{out}/campaign_outbox", batch_id)
         write_partial(rows.select("id"), f"{out}/staging_removed", batch_id)
 
