@@ -35,6 +35,16 @@ def utc(ts: Column | str) -> Column:
     return _c(ts).cast("timestamp_ntz")
 
 
+def utc_now() -> Column:
+    """The current time as a UTC wall clock (TIMESTAMP_NTZ), whatever the session zone."""
+    return F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()).cast("timestamp_ntz")
+
+
+def utc_literal(value: dt.datetime) -> Column:
+    """A naive datetime taken as a UTC wall clock (TIMESTAMP_NTZ)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def utc_date(ts: Column | str) -> Column:
     return F.to_date(utc(ts))
 

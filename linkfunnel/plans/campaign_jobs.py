@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkfunnel.functions.dates import utc_date
+from linkfunnel.functions.dates import utc_date, utc_literal, utc_now
 from linkfunnel.operators import changes, ingest, mint, send
 from linkfunnel.sources.storage import run_dir, write_version
 from linkfunnel.sources.tables import table
@@ -34,7 +34,7 @@ def ingest_files(landed: DataFrame, manifest: DataFrame, out: str, load_ts: dt.d
     ``out/file_manifest`` (written last, so a file is only recorded once its rows are in).
     Returns the staged rows.
     """
-    ts = F.lit(load_ts) if load_ts is not None else F.current_timestamp()
+    ts = utc_literal(load_ts) if load_ts is not None else utc_now()
     taken = ingest.taken_rows(landed, manifest)
     staged = ingest.staging_rows(ingest.accepted_rows(taken), ts)
     staged.write.mode("append").parquet(f"{out}/campaign_staging")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linkfunnel.functions.dates import hours_between, utc_date
+from linkfunnel.functions.dates import hours_between, utc_date, utc_now
 from linkfunnel.functions.text import strip_ws
 from linkfunnel.operators import changes, ingest, links, mint, send
 from linkfunnel.sources import customer_csv
@@ -270,7 +270,7 @@ def run_ingest_stream(spark: SparkSession, landing: str, manifest: DataFrame, ou
             before.select("filename")
         )
         taken = ingest.taken_rows(rows, loaded)
-        ts = F.current_timestamp()
+        ts = utc_now()
         write_partial(ingest.staging_rows(ingest.accepted_rows(taken), ts), f"{out}/campaign_staging", batch_id)
         write_partial(ingest.rejected_rows(taken), f"{out}/quarantine", batch_id)
         write_partial(ingest.manifest_rows(ingest.file_counters(taken), ts, landing), f"{out}/file_manifest", batch_id)

@@ -117,3 +117,18 @@ def test_report_ranges_are_checked():
         DateWindow.required("null", "2024-12-01")
     assert DateWindow.optional("", "2024-12-01") is None
     assert DateWindow.optional("2024-12-01", "2024-12-02") == DateWindow(dt.date(2024, 12, 1), dt.date(2024, 12, 2))
+
+
+def test_utc_now_ignores_session_zone(spark):
+    from linkfunnel.functions.dates import utc_literal, utc_now
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        row = spark.range(1).select(
+            utc_now().alias("now"), utc_literal(dt.datetime(2024, 12, 18, 6, 0, 0)).alias("lit")
+        ).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert abs((row["now"] - dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).total_seconds()) < 300
+    assert row["lit"] == dt.datetime(2024, 12, 18, 6, 0, 0)
