@@ -56,7 +56,7 @@ def write_version(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(path)
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -64,13 +64,13 @@ def _fs_path(spark: SparkSession, path: str):
 
 def committed(spark: SparkSession, path: str) -> bool:
     """True when some attempt of a batch output under ``path`` finished (has ``_SUCCESS``)."""
-    fs, p = _fs_path(spark, f"{path.rstrip('/')}/attempt=*/_SUCCESS")
+    fs, p = fs_path(spark, f"{path.rstrip('/')}/attempt=*/_SUCCESS")
     found = fs.globStatus(p)
     return found is not None and len(found) > 0
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     return bool(fs.exists(p))
 
 

@@ -21,7 +21,7 @@ from linkfunnel.operators import changes, ingest, links, mint, send
 from linkfunnel.sources import customer_csv
 from linkfunnel.sources.storage import exists, run_dir
 from linkfunnel.sources.tables import broadcast_if_small
-from linkfunnel.streaming.partials import earlier, merged, read_partials, write_partial
+from linkfunnel.streaming.partials import compact, earlier, merged, read_partials, write_partial
 
 # How long after a click's first arrival a redelivery may still arrive.
 REDELIVERY_WINDOW = "1 hour"
@@ -279,8 +279,43 @@ def run_ingest_stream(spark: SparkSession, landing: str, manifest: DataFrame, ou
 
 
 def ingested_result(spark: SparkSession, out: str) -> DataFrame:
-    path = f"{out}/campaign_staging"
-    if not exists(spark, path):
+    parts = read_partials(spark, f"{out}/campaign_staging")
+    if parts is None:
         raise RuntimeError("the intake stream has not committed any batch")
-    return spark.read.parquet(path).drop("batch", "attempt")
-
+    return parts.drop("batch")
+
+
+
+# How each partial folder of the stream jobs merges: keys and associative aggregates, or None
+# for row outputs that are only gathered.
+MERGES = {
+    "click_partials": (["code"], lambda: [F.sum("clicks").alias("clicks"), F.max("newest").alias("newest")]),
+    "daily_partials": (["code", "day"], lambda: [F.sum("clicks").alias("clicks")]),
+    "feedback_partials": (["code"], lambda: [F.max("p").alias("p")]),
+    "reply_partials": (["feedback_code"], lambda: [F.max("r").alias("r")]),
+    "campaign_outbox": None,
+    "staging_removed": None,
+    "campaign_fact_added": None,
+    "campaign_staging": None,
+    "quarantine": None,
+    "file_manifest": None,
+    "click_rejects": None,
+    "feedback_rejects": None,
+    "send_rejects": None,
+    "late_clicks": None,
+}
+
+
+def compact_outputs(spark: SparkSession, out: str) -> dict[str, int]:
+    """Compact every partial folder a stream job wrote under ``out`` (a maintenance step that
+    keeps readers from listing one folder per micro-batch); returns the batch each covers."""
+    done = {}
+    for name, merge in MERGES.items():
+        path = f"{out}/{name}"
+        if not exists(spark, path):
+            continue
+        keys, aggs = (None, None) if merge is None else (merge[0], merge[1]())
+        upto = compact(spark, path, keys, aggs)
+        if upto is not None:
+            done[name] = upto
+    return done

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from linkfunnel.operators import changes, links, send
 from linkfunnel.sources.tables import table
 from linkfunnel.streaming import jobs
+from linkfunnel.streaming.partials import read_partials
 from tests.conftest import data_root
 from tests.helpers import rows_of
 
@@ -91,3 +92,25 @@ def test_mint_stream_mints_each_row_once(spark, scratch):
     codes = links.codes_of(minted)
     assert codes.distinct().count() == 2 * staging.count()
     assert codes.join(links.codes_of(outbox).unionByName(links.codes_of(fact)), "code").count() == 0
+
+
+def test_compaction_keeps_results(spark, scratch):
+    clicks = table(spark, FOLDER, "click_log")
+    fact, ranges = table(spark, FOLDER, "campaign_fact"), table(spark, FOLDER, "ip_ranges")
+    out, source, checkpoint = f"{scratch}/out", f"{scratch}/source", f"{scratch}/checkpoint"
+    halves = clicks.withColumn("_h", F.ntile(2).over(Window.orderBy("received_at", "event_id")))
+
+    def start():
+        jobs.run_click_counters(spark, source, clicks.schema, fact, out, checkpoint, max_files=1).awaitTermination()
+
+    land(halves.where("_h = 1").drop("_h"), ["received_at", "event_id"], 3, source)
+    start()
+    covered = jobs.compact_outputs(spark, out)
+    assert covered["click_partials"] == 1 and covered["click_rejects"] == 1
+    land(halves.where("_h = 2").drop("_h"), ["received_at", "event_id"], 3, source, start=3)
+    start()
+    jobs.compact_outputs(spark, out)
+    streamed = jobs.counters_result(spark, out, fact, ranges).select(*changes.CLICK_COLUMNS)
+    batch = changes.fold_clicks(fact, changes.click_changes(clicks, fact, ranges)).select(*changes.CLICK_COLUMNS)
+    assert rows_of(streamed) == rows_of(batch)
+    assert read_partials(spark, f"{out}/click_rejects").count() == links.unmatched_clicks(clicks, fact).count()
