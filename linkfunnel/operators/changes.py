@@ -33,9 +33,12 @@ def click_changes(clicks: DataFrame, fact: DataFrame, ranges: DataFrame) -> Data
     return click_changes_from(links.clicks_per_code(clicks), fact, ranges)
 
 
-def click_changes_from(per_code: DataFrame, fact: DataFrame, ranges: DataFrame) -> DataFrame:
-    """``click_changes`` from per-code aggregates (code, clicks, newest struct(ts, event_id, ip))."""
-    per_code = per_code.join(links.link_kinds(fact), "code")
+def click_changes_from(per_code: DataFrame, fact: DataFrame, ranges: DataFrame,
+                       kinds: DataFrame | None = None) -> DataFrame:
+    """``click_changes`` from per-code aggregates (code, clicks, newest struct(ts, event_id, ip)).
+
+    ``kinds`` is the fact's (code, kind) link table when already computed."""
+    per_code = per_code.join(kinds if kinds is not None else links.link_kinds(fact), "code")
     newest = per_code.select(
         "code",
         "kind",
@@ -123,9 +126,15 @@ def fold_feedback(fact: DataFrame, newest: DataFrame, stage: str | None = None)
 
 
 def unmatched_posts(posts: DataFrame, fact: DataFrame) -> DataFrame:
-    """Posts whose trimmed code is no link of the fact: the rejects of the feedback fold."""
-    codes = links.link_rows(fact).select(F.col("code").alias("_link")).distinct()
-    return posts.join(codes, strip_ws("code") == F.col("_link"), "left_anti")
+    """Posts whose trimmed code is no link of the fact: the rejects of the feedback fold.
+
+    The link codes are first cut to the posted codes (broadcast when small), so the anti join
+    meets only codes that were posted.
+    """
+    posted = posts.select(strip_ws("code").alias("code")).distinct()
+    known = links.codes_of(fact).join(broadcast_if_small(posted), "code", "left_semi").distinct()
+    return posts.join(broadcast_if_small(known.select(F.col("code").alias("_link"))),
+                      strip_ws("code") == F.col("_link"), "left_anti").drop("_link")
 
 
 def newest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:

@@ -93,7 +93,7 @@ def click_counts(clicks: DataFrame, fact: DataFrame) -> DataFrame:
     return per_code.join(link_kinds(fact), "code").select("code", "kind", "clicks")
 
 
-def unmatched_clicks(clicks: DataFrame, fact: DataFrame) -> DataFrame:
+def unmatched_clicks(clicks: DataFrame, fact: DataFrame, kinds: DataFrame | None = None) -> DataFrame:
     """Distinct click events whose code is NULL or no link: the rejects of click counting.
 
     The anti join runs on the distinct clicked codes (the hot link collapses to one row), and
@@ -101,7 +101,7 @@ def unmatched_clicks(clicks: DataFrame, fact: DataFrame) -> DataFrame:
     """
     events = click_codes(distinct_events(clicks).select("event_id", "url"))
     clicked = events.select("code").distinct()
-    known = link_kinds(fact).select(F.col("code").alias("_link"))
+    known = (kinds if kinds is not None else link_kinds(fact)).select(F.col("code").alias("_link"))
     unknown = clicked.join(known, F.col("code") == F.col("_link"), "left_anti").select(F.col("code").alias("_bad"))
     return events.join(broadcast_if_small(unknown), F.col("code").eqNullSafe(F.col("_bad")), "left_semi").select(
         "event_id", "url", "code"

@@ -117,11 +117,13 @@ def mint_short_links(spark: SparkSession, folder: str, out: str | None = None, r
     )
 
 
-def remove_moved_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Staging rows that have not moved on to the outbox or the fact."""
+def remove_moved_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Staging without the rows that moved on to the outbox or the fact, written as the next
+    staging version to ``out/campaign_staging``."""
+    out = out or run_dir(spark, "remove_moved_rows")
     staging = table(spark, folder, "campaign_staging")
     kept = changes.remove_by_id(staging, table(spark, folder, "campaign_outbox"), table(spark, folder, "campaign_fact"))
-    return kept.select("id", "filename", "create_date")
+    return write_version(kept, f"{out}/campaign_staging").select("id", "filename", "create_date")
 
 
 # ---- sending ---------------------------------------------------------------------------------

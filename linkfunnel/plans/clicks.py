@@ -10,7 +10,7 @@ from linkfunnel.functions.ip import strip_mapped_prefix
 from linkfunnel.functions.text import strip_ws
 from linkfunnel.operators import changes, geo, links
 from linkfunnel.sources.storage import run_dir, write_version
-from linkfunnel.sources.tables import table
+from linkfunnel.sources.tables import broadcast_if_small, table
 
 
 def link_resolve(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,9 +98,15 @@ def late_click_report(spark: SparkSession, folder: str, late_after_hours: float
 
 def fold_click_log(fact: DataFrame, clicks: DataFrame, ranges: DataFrame, out: str) -> DataFrame:
     """Write the next fact version with the click log folded in to ``out/campaign_fact`` and the
-    clicks of unknown links to ``out/click_rejects``; return the new version."""
-    folded = changes.fold_clicks(fact, changes.click_changes(clicks, fact, ranges), stage=f"{out}/click_updates")
-    links.unmatched_clicks(clicks, fact).write.mode("append").parquet(f"{out}/click_rejects")
+    clicks of unknown links to ``out/click_rejects``; return the new version.
+
+    The link kinds are computed once into ``out/link_kinds`` and shared by both outputs.
+    """
+    kinds = write_version(links.link_kinds(fact), f"{out}/link_kinds")
+    per_code = links.clicks_per_code(clicks)
+    folded = changes.fold_clicks(fact, changes.click_changes_from(per_code, fact, ranges, kinds),
+                                 stage=f"{out}/click_updates")
+    links.unmatched_clicks(clicks, fact, kinds).write.mode("append").parquet(f"{out}/click_rejects")
     return write_version(folded, f"{out}/campaign_fact")
 
 
@@ -132,7 +138,8 @@ def customer_card(spark: SparkSession, folder: str) -> DataFrame:
     """Customer and dealer behind each short link that received feedback."""
     codes = table(spark, folder, "feedback_log").select(strip_ws("code").alias("code")).distinct()
     fact = table(spark, folder, "campaign_fact")
-    rows = links.link_rows(fact).select("code", "fact_id").distinct()
+    # Link rows are cut to the posted codes before the distinct, so only matches are shuffled.
+    rows = links.link_rows(fact).join(broadcast_if_small(codes), "code", "left_semi").select("code", "fact_id").distinct()
     matched = codes.join(rows, "code").join(
         fact.select(F.col("id").alias("fact_id"), "cust_name", "mobile", "frame_no", "model_name", "dealer_code"),
         "fact_id",
