@@ -46,18 +46,22 @@ def utc_literal(value: dt.datetime) -> Column:
 
 
 def utc_date(ts: Column | str) -> Column:
+    """UTC calendar date of an event time."""
     return F.to_date(utc(ts))
 
 
 def utc_date_text(ts: Column | str) -> Column:
+    """UTC date of an event time as yyyy-MM-dd text."""
     return F.date_format(utc(ts), "yyyy-MM-dd")
 
 
 def utc_time_text(ts: Column | str) -> Column:
+    """UTC time of day of an event time as HH:mm:ss text."""
     return F.date_format(utc(ts), "HH:mm:ss")
 
 
 def utc_hour(ts: Column | str) -> Column:
+    """UTC hour of day (0-23) of an event time."""
     return F.hour(utc(ts))
 
 
@@ -77,6 +81,7 @@ def week_start(d: Column) -> Column:
 
 
 def as_date(value: str | dt.date) -> dt.date:
+    """A date from a date or yyyy-MM-dd text."""
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 

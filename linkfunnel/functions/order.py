@@ -29,6 +29,7 @@ def order_key(col: Column | str, names: tuple[str, ...]) -> Column:
 
 
 def level_order(level: str) -> tuple[str, ...]:
+    """The fixed name order of a territory level ('region' or 'zone')."""
     try:
         return ORDER_BY_LEVEL[level]
     except KeyError:

@@ -84,6 +84,7 @@ def drill_rows(
 
 
 def drill_order(level: str) -> list[Column]:
+    """Report order of drill rows: fixed territory order, territory, fact id, dealer columns."""
     col = f"dealer_{level}"
     return [
         order_key(col, level_order(level)),

@@ -11,5 +11,6 @@ from importlib import resources
 
 
 def expected_sql() -> dict[str, str]:
+    """Job name to the SQL text of its expected result."""
     folder = resources.files("linkfunnel.plans") / "sql"
     return {p.name[: -len(".sql")]: p.read_text() for p in folder.iterdir() if p.name.endswith(".sql")}

@@ -39,6 +39,7 @@ def cluster_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256
 
 
 def build_session(master: str | None = None, app: str = "linkfunnel", **conf: str) -> SparkSession:
+    """A session with the library defaults; keyword arguments override or add settings."""
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)

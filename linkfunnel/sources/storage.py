@@ -57,6 +57,7 @@ def write_version(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def fs_path(spark: SparkSession, path: str):
+    """Hadoop file system and path object for ``path`` (works for any scheme the cluster mounts)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -70,6 +71,7 @@ def committed(spark: SparkSession, path: str) -> bool:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists."""
     fs, p = fs_path(spark, path)
     return bool(fs.exists(p))
 

@@ -251,6 +251,7 @@ def run_mint_stream(spark: SparkSession, source: str, schema, outbox: DataFrame,
 
 
 def minted_result(spark: SparkSession, out: str) -> DataFrame:
+    """All rows the mint stream appended to the outbox."""
     return read_partials(spark, f"{out}/campaign_outbox").drop("batch")
 
 
@@ -279,6 +280,7 @@ def run_ingest_stream(spark: SparkSession, landing: str, manifest: DataFrame, ou
 
 
 def ingested_result(spark: SparkSession, out: str) -> DataFrame:
+    """All rows the intake stream staged."""
     parts = read_partials(spark, f"{out}/campaign_staging")
     if parts is None:
         raise RuntimeError("the intake stream has not committed any batch")
