@@ -25,18 +25,18 @@ ACCEPTED_COLUMNS = ("filename", "line_no", "cust_name", "mobile", "frame_no", "d
 
 # ---- customer files ------------------------------------------------------------------------
 
-def ingest_files(landed: DataFrame, manifest: DataFrame, out: str, load_ts: dt.datetime | None = None,
-                 landing_path: str = LANDING_PATH) -> DataFrame:
+def ingest_files(landed: DataFrame, manifest: DataFrame, out: str, id_base: int = 1,
+                 load_ts: dt.datetime | None = None, landing_path: str = LANDING_PATH) -> DataFrame:
     """Load customer files not loaded before.
 
-    Appends accepted rows (new id, load date/time) to ``out/campaign_staging``, rejected rows
-    with their reason to ``out/quarantine``, then one row per taken file with its counts to
-    ``out/file_manifest`` (written last, so a file is only recorded once its rows are in).
-    Returns the staged rows.
+    Appends accepted rows (new ids from ``id_base`` up, load date/time) to
+    ``out/campaign_staging``, rejected rows with their reason to ``out/quarantine``, then one
+    row per taken file with its counts to ``out/file_manifest`` (written last, so a file is only
+    recorded once its rows are in). Returns the staged rows.
     """
     ts = utc_literal(load_ts) if load_ts is not None else utc_now()
     taken = ingest.taken_rows(landed, manifest)
-    staged = ingest.staging_rows(ingest.accepted_rows(taken), ts)
+    staged = ingest.staging_rows(ingest.with_staging_ids(ingest.accepted_rows(taken), id_base), ts)
     staged.write.mode("append").parquet(f"{out}/campaign_staging")
     ingest.rejected_rows(taken).write.mode("append").parquet(f"{out}/quarantine")
     ingest.manifest_rows(ingest.file_counters(taken), ts, landing_path).write.mode("append").parquet(
@@ -48,7 +48,8 @@ def ingest_files(landed: DataFrame, manifest: DataFrame, out: str, load_ts: dt.d
 def customer_file_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Accepted rows of the landed customer files not loaded before."""
     out = out or run_dir(spark, "customer_file_ingest")
-    staged = ingest_files(table(spark, folder, "upload_rows"), table(spark, folder, "file_manifest"), out)
+    base = ingest.next_id(*[table(spark, folder, t) for t in ("campaign_staging", "campaign_outbox", "campaign_fact")])
+    staged = ingest_files(table(spark, folder, "upload_rows"), table(spark, folder, "file_manifest"), out, base)
     return staged.select(*ACCEPTED_COLUMNS)
 
 

@@ -258,9 +258,12 @@ def minted_result(spark: SparkSession, out: str) -> DataFrame:
 # ---- customer files ----------------------------------------------------------------------------
 
 def run_ingest_stream(spark: SparkSession, landing: str, manifest: DataFrame, out: str, checkpoint: str,
-                      trigger: str | None = None, max_files: int | None = None) -> StreamingQuery:
+                      id_base: int = 1, trigger: str | None = None, max_files: int | None = None) -> StreamingQuery:
     """Take every new customer file once: accepted rows to ``out/campaign_staging``, rejected
-    rows to ``out/quarantine``, then the file's manifest row to ``out/file_manifest``."""
+    rows to ``out/quarantine``, then the file's manifest row to ``out/file_manifest``.
+
+    Staging ids start at ``id_base`` (see ``ingest.next_id``) and continue after the ids of
+    earlier batches."""
     stream = customer_csv.stream_customer_files(spark, landing, "*.csv", max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -271,8 +274,11 @@ def run_ingest_stream(spark: SparkSession, landing: str, manifest: DataFrame, ou
             before.select("filename")
         )
         taken = ingest.taken_rows(rows, loaded)
+        staged_before = earlier(read_partials(s, f"{out}/campaign_staging"), batch_id)
+        base = id_base if staged_before is None else max(id_base, ingest.next_id(staged_before))
         ts = utc_now()
-        write_partial(ingest.staging_rows(ingest.accepted_rows(taken), ts), f"{out}/campaign_staging", batch_id)
+        accepted = ingest.with_staging_ids(ingest.accepted_rows(taken), base)
+        write_partial(ingest.staging_rows(accepted, ts), f"{out}/campaign_staging", batch_id)
         write_partial(ingest.rejected_rows(taken), f"{out}/quarantine", batch_id)
         write_partial(ingest.manifest_rows(ingest.file_counters(taken), ts, landing), f"{out}/file_manifest", batch_id)
 

@@ -147,3 +147,21 @@ def test_split_csv_keeps_line_numbers(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert len(got) == 1200
     assert all(r["first_name"] == f"n{r['line_no']}" for r in got)
+
+
+def test_staging_ids_unique_across_files_and_batches(spark, scratch):
+    from linkfunnel.streaming import jobs
+    from linkfunnel.streaming.partials import read_partials
+
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    for f in range(3):
+        with open(f"{landing}/CUST_2024010100000000{f:03d}.csv", "w", newline="") as fh:
+            fh.write(CSV_TEXT)
+    manifest = spark.createDataFrame([], "filename string")
+    out, checkpoint = f"{scratch}/out", f"{scratch}/checkpoint"
+    jobs.run_ingest_stream(spark, landing, manifest, out, checkpoint, id_base=1000, max_files=1).awaitTermination()
+    staged = read_partials(spark, f"{out}/campaign_staging")
+    ids = [r["id"] for r in staged.select("id").collect()]
+    assert len(ids) == 9 and len(set(ids)) == 9 and min(ids) >= 1000
+    assert staged.select("batch").distinct().count() == 3
