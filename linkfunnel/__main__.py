@@ -1,7 +1,7 @@
 """Run one job from the command line (also under spark-submit).
 
     python -m linkfunnel region_rollup_range /data/campaign date_from=2024-12-03 date_to=2024-12-18
-    spark-submit --master yarn -m ... linkfunnel/__main__.py click_upsert /data/campaign --write /shared/out/clicks
+    spark-submit --py-files linkfunnel.zip linkfunnel/__main__.py click_upsert /data/campaign
 
 Jobs are the ``(spark, folder)`` functions of ``linkfunnel.plans``; ``key=value`` arguments
 become keyword parameters (integers are converted). Without ``--write`` the result is shown.
