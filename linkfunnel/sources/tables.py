@@ -76,6 +76,6 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT,
 
 
 def one_row(df: DataFrame) -> DataFrame:
-    """Mark a global-aggregate result (always exactly one row) for a broadcast cross join."""
+    """Mark a global-aggregate result (always exactly one row) for broadcast beside other rows."""
     return F.broadcast(df)
 
