@@ -151,7 +151,7 @@ def test_newest_reply_tie_breaks_on_body(spark):
 def test_keyed_deletes(spark):
     carts = spark.createDataFrame([(1, 10), (1, 11), (2, 10), (3, None)], "customer_id long, product_id long")
     gone = spark.createDataFrame([(10,), (10,), (None,)], "product_id long")
-    left = sorted(tuple(r) for r in changes.remove_keys(carts, gone, ["product_id"]).collect())
+    left = sorted((tuple(r) for r in changes.remove_keys(carts, gone, ["product_id"]).collect()), key=repr)
     assert left == [(1, 11), (3, None)]
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id long, f string")
     moved = spark.createDataFrame([(2,), (2,)], "id long")
