@@ -156,4 +156,4 @@ def remove_by_id(rows: DataFrame, *moved: DataFrame) -> DataFrame:
 def remove_keys(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     """Rows whose ``on`` columns match no row of ``keys``: a keyed delete (e.g. a product taken
     off every cart) as an anti join; NULL keys never match, so such rows stay."""
-    return rows.join(keys.select(*on).distinct(), on, "left_anti")
+    return rows.join(keys.select(*on).distinct(), on, "left_anti").select(*rows.columns)
