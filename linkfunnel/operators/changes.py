@@ -150,7 +150,7 @@ def remove_by_id(rows: DataFrame, *moved: DataFrame) -> DataFrame:
     out = rows
     for m in moved:
         out = out.join(m.select("id").distinct(), "id", "left_anti")
-    return out
+    return out.select(*rows.columns)
 
 
 def remove_keys(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:

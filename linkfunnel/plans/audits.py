@@ -180,3 +180,22 @@ def dealer_funnel(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(f("feedback_date").isNotNull()).alias("feedback_given"),
     )
     return out.withColumn("feedback_click_rate", f("feedback_clicked").cast("double") / f("sent"))
+
+
+def feedback_answers_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers to each feedback question tallied per dealer region, for regional follow-up.
+
+    Rows with a present feedback date count once per region of their dealer (a dealer listed
+    under two regions counts in both, a repeated dealer row never twice); answers exactly as
+    stored, NULL its own group.
+    """
+    fact = _fact(spark, folder).where(F.col("feedback_date").isNotNull())
+    tagged = rollup.facts_by_territory(
+        fact.select("dealer_code", *[f"feedback_answer{q}" for q in range(1, 6)]), table(spark, folder, "dealer_dim"), "region"
+    )
+    answers = F.array(*[
+        F.struct(F.lit(q).alias("question"), F.col(f"feedback_answer{q}").alias("answer")) for q in range(1, 6)
+    ])
+    return tagged.select("region", F.explode(answers).alias("a")).groupBy(
+        "region", F.col("a.question").cast("int").alias("question"), F.col("a.answer").alias("answer")
+    ).agg(F.count(F.lit(1)).alias("rows"))
