@@ -76,7 +76,7 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_batch_once(df: DataFrame, path: str) -> None:
+def write_batch_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Idempotent micro-batch output under ``path``: each attempt writes its own folder.
 
     A replayed batch finds a committed attempt and skips; an attempt that failed before its
@@ -84,4 +84,7 @@ def write_batch_once(df: DataFrame, path: str) -> None:
     """
     if committed(df.sparkSession, path):
         return
-    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/attempt={uuid.uuid4().hex}")
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path.rstrip('/')}/attempt={uuid.uuid4().hex}")

@@ -19,7 +19,7 @@ from linkfunnel.functions.dates import hours_between, utc_date, utc_now
 from linkfunnel.functions.text import strip_ws
 from linkfunnel.operators import changes, ingest, links, mint, send
 from linkfunnel.sources import customer_csv
-from linkfunnel.sources.storage import exists, run_dir
+from linkfunnel.sources.storage import exists, run_dir, write_batch_once
 from linkfunnel.sources.tables import broadcast_if_small
 from linkfunnel.streaming.partials import compact, earlier, merged, read_partials, write_partial
 
@@ -67,11 +67,14 @@ def lookup_codes(wanted: DataFrame, index_path: str, prefix_chars: int) -> DataF
     The touched prefixes are at most 16 ** prefix_chars short strings, so listing them on the
     driver is bounded whatever the batch size; the folders are then pruned at listing time.
     """
-    spark = wanted.sparkSession
+    return _lookup(wanted, wanted.sparkSession.read.parquet(index_path), prefix_chars)
+
+
+def _lookup(wanted: DataFrame, index: DataFrame, prefix_chars: int) -> DataFrame:
     codes = wanted.select("code").where(F.col("code").isNotNull()).distinct()
     touched = [r[0] for r in codes.select(F.substring("code", 1, prefix_chars)).distinct().collect()]
-    index = spark.read.parquet(index_path).where(F.col("prefix").isin(touched)).drop("prefix")
-    return index.join(broadcast_if_small(codes), "code", "left_semi")
+    pruned = index.where(F.col("prefix").isin(touched)).drop("prefix")
+    return pruned.join(broadcast_if_small(codes), "code", "left_semi")
 
 
 def write_link_index(fact: DataFrame, path: str, prefix_chars: int = LINK_PREFIX_CHARS) -> str:
@@ -227,10 +230,12 @@ def run_mint_stream(spark: SparkSession, source: str, schema, outbox: DataFrame,
     """Per batch of staged rows: codes unique against outbox, fact and earlier batches, appended
     to ``out/campaign_outbox``; minted ids to ``out/staging_removed`` (staging deletes).
 
-    Codes already used by outbox and fact go to a prefix-partitioned index once per start, so a
-    micro-batch checks its candidates against the index folders they touch, not every code.
+    Codes already used by outbox and fact go to a prefix-partitioned index once per start, and
+    each batch adds its minted codes to a second one (``out/minted_codes``, one folder per
+    batch); a micro-batch checks its candidates against the index folders they touch only.
     """
     index = write_code_index(mint.existing_codes(outbox, fact), run_dir(spark, "code-index"), prefix_chars)
+    minted_index = f"{out}/minted_codes"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -239,12 +244,21 @@ def run_mint_stream(spark: SparkSession, source: str, schema, outbox: DataFrame,
 
         def used_among(candidates: DataFrame) -> DataFrame:
             used = lookup_codes(candidates, index, prefix_chars)
-            if before is not None:
-                used = used.unionByName(links.codes_of(before).join(candidates.select("code"), "code", "left_semi"))
+            if exists(s, minted_index):
+                minted = earlier(s.read.parquet(minted_index).drop("attempt"), batch_id)
+                used = used.unionByName(_lookup(candidates, minted, prefix_chars).select("code"))
             return used
 
         codes = mint.assign_codes(rows.select("id"), used_among, code_chars)
-        write_partial(mint.minted_rows(rows, codes, run_date), f"{out}/campaign_outbox", batch_id)
+        minted_rows = mint.minted_rows(rows, codes, run_date)
+        write_partial(minted_rows, f"{out}/campaign_outbox", batch_id)
+        write_batch_once(
+            links.codes_of(s.read.parquet(f"{out}/campaign_outbox/batch={batch_id}")).withColumn(
+                "prefix", F.substring("code", 1, prefix_chars)
+            ),
+            f"{minted_index}/batch={batch_id}",
+            partition_by=["prefix"],
+        )
         write_partial(rows.select("id"), f"{out}/staging_removed", batch_id)
 
     return _start(_source(spark, source, schema, max_files), checkpoint, handle, trigger)
