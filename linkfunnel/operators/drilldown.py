@@ -8,7 +8,7 @@ overlap or skip rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from linkfunnel.functions.dates import DateWindow
@@ -23,10 +23,13 @@ _TIE_BREAK = {"region": ("dealer_zone", "dealer_city"), "zone": ("dealer_region"
 ALL = "total"
 
 
-def drill_pairs(fact: DataFrame, dealers: DataFrame) -> DataFrame:
+def drill_pairs(fact: DataFrame, dealers: DataFrame, with_copy: bool = False) -> DataFrame:
     """(d, f) pairs with the drill-down projection: fact names and dates, dealer attributes.
 
-    The dealer code appears twice under two names (fact side and dealer side)."""
+    The dealer code appears twice under two names (fact side and dealer side). ``with_copy``
+    numbers identical dealer rows (``_copy``) on the dealer side, before the join, so pairs get
+    a unique key without ordering the fact rows.
+    """
     d = dealers.select(
         F.col("dealer_code").alias("d_code"),
         "dealer_name",
@@ -34,11 +37,14 @@ def drill_pairs(fact: DataFrame, dealers: DataFrame) -> DataFrame:
         F.col("zone").alias("dealer_zone"),
         F.col("city").alias("dealer_city"),
     )
+    if with_copy:
+        same = Window.partitionBy(*[F.col(c) for c in d.columns]).orderBy(F.lit(1))
+        d = d.withColumn("_copy", F.row_number().over(same))
     f = fact.select("id", "dealer_code", "cust_name", "mobile", "model_name", *FACT_DATE_COLUMNS)
     return f.join(broadcast_if_small(d), F.col("dealer_code") == F.col("d_code"))
 
 
-def _columns() -> list[Column]:
+def _columns(with_copy: bool = False) -> list[Column]:
     return [
         F.col("id"),
         F.col("dealer_code").alias("fact_dealer_code"),
@@ -51,6 +57,7 @@ def _columns() -> list[Column]:
         "dealer_region",
         "dealer_zone",
         "dealer_city",
+        *(["_copy"] if with_copy else []),
     ]
 
 
@@ -62,11 +69,13 @@ def drill_rows(
     territory: str = ALL,
     territories: DataFrame | None = None,
     send_window: DateWindow | None = None,
+    with_copy: bool = False,
 ) -> DataFrame:
     """Unordered drill-down rows meeting ``metric``.
 
     ``territory`` is one name at ``level`` or 'total' for all; ``territories`` (column ``name``)
-    further limits them to a user's list; ``send_window`` keeps facts whose cdate is in it.
+    further limits them to a user's list; ``send_window`` keeps facts whose cdate is in it;
+    ``with_copy`` adds the dealer copy number used by key-set paging.
     """
     pred = drill_metric(metric)
     col = f"dealer_{level}"
@@ -77,10 +86,10 @@ def drill_rows(
         dealers = dealers.join(names, level, "left_semi")
     if territory != ALL:
         dealers = dealers.where(F.col(level) == F.lit(territory))
-    rows = drill_pairs(prune_to_sends(fact, send_window), dealers).where(pred)
+    rows = drill_pairs(prune_to_sends(fact, send_window), dealers, with_copy).where(pred)
     if send_window is not None:
         rows = rows.where(send_window.contains(F.col("cdate")))
-    return rows.select(*_columns()).withColumn("_level", F.col(col))
+    return rows.select(*_columns(with_copy)).withColumn("_level", F.col(col))
 
 
 def drill_order(level: str) -> list[Column]:
@@ -192,3 +201,32 @@ def sub_total_rows(fact: DataFrame, dealers: DataFrame, level: str, territories:
         "dealer_zone",
         "sub_total",
     )
+
+
+def keyed_rows(rows: DataFrame, level: str) -> DataFrame:
+    """Drill rows (from ``drill_rows(..., with_copy=True)``) with a unique sort key ``page_key``
+    for key-set paging: report order, then the dealer copy number for identical rows."""
+    col = f"dealer_{level}"
+    key = F.struct(
+        order_key(col, level_order(level)).alias("_order"),
+        F.col(col), F.col("id"), *[F.col(c) for c in _TIE_BREAK[level]], F.col("_copy"),
+    )
+    return rows.withColumn("page_key", key).drop("_copy", "_level")
+
+
+def drill_page_after(keyed: DataFrame, after: Row | None, limit: int) -> DataFrame:
+    """The ``limit`` rows following the row whose ``page_key`` is ``after`` (None: first page).
+
+    Every task keeps only ``limit`` rows however deep the page, unlike an offset, which keeps
+    offset + limit. NULLs sort first, as in the offset pages.
+    """
+    if limit < 1:
+        raise ValueError("limit starts at 1")
+    page = keyed
+    if after is not None:
+        bound = F.struct(*[
+            F.lit(after[i]).cast(keyed.schema["page_key"].dataType[i].dataType).alias(f.name)
+            for i, f in enumerate(keyed.schema["page_key"].dataType.fields)
+        ])
+        page = keyed.where(F.col("page_key") > bound)
+    return page.orderBy("page_key").limit(limit)

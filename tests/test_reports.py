@@ -140,3 +140,19 @@ def test_window_edges(spark):
     assert u["last_15_days_video_send_count"] == 3       # no upper end: 3rd, 19th, 22nd
     assert u["week_video_send_count"] == 2               # 19th and Sunday 22nd
     assert u["month_video_send_count"] == 4
+
+
+def test_key_set_pages_equal_offset_pages(fact, dealers):
+    rows = drilldown.drill_rows(fact, dealers, "region", "video_send_count")
+    by_offset = [tuple(r) for p in range(1, 6) for r in drilldown.drill_page(rows, "region", p, 2).collect()]
+    keyed = drilldown.keyed_rows(drilldown.drill_rows(fact, dealers, "region", "video_send_count", with_copy=True),
+                                 "region")
+    pages, after = [], None
+    while True:
+        page = drilldown.drill_page_after(keyed, after, 2).collect()
+        if not page:
+            break
+        pages += [tuple(r)[:-1] for r in page]
+        after = page[-1]["page_key"]
+    # The repeated dealer row D2 makes two identical rows; neither is lost at a page boundary.
+    assert pages == by_offset and len(pages) == rows.count()
