@@ -156,3 +156,12 @@ def test_keyed_deletes(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id long, f string")
     moved = spark.createDataFrame([(2,), (2,)], "id long")
     assert sorted(r["id"] for r in changes.remove_by_id(rows, moved).collect()) == [1, 3]
+
+
+def test_reply_parsing_json_kinds(spark):
+    # Made-up vendor replies: a numeric id, a null error member, an array and a bare string.
+    bodies = ['{"data":{"mid":123}}', '{"error":null}', "[1,2]", '"text"']
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    p = send.parse_reply("body")
+    out = [(r["msg_id"], r["ok"]) for r in df.select(p["msg_id"].alias("msg_id"), p["ok"].alias("ok")).collect()]
+    assert out == [("ms101", True), ("", False), ("ms101", True), ("ms101", True)]
