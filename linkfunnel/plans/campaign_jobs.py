@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkfunnel.functions.dates import utc_date, utc_literal, utc_now
+from linkfunnel.functions.dates import utc_date, utc_literal
 from linkfunnel.operators import changes, ingest, mint, send
 from linkfunnel.sources.storage import run_dir, write_version
 from linkfunnel.sources.tables import table
@@ -34,7 +34,8 @@ def ingest_files(landed: DataFrame, manifest: DataFrame, out: str, id_base: int
     row per taken file with its counts to ``out/file_manifest`` (written last, so a file is only
     recorded once its rows are in). Returns the staged rows.
     """
-    ts = utc_literal(load_ts) if load_ts is not None else utc_now()
+    # One load time for all three outputs of the job.
+    ts = utc_literal(load_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     taken = ingest.taken_rows(landed, manifest)
     staged = ingest.staging_rows(ingest.with_staging_ids(ingest.accepted_rows(taken), id_base), ts)
     staged.write.mode("append").parquet(f"{out}/campaign_staging")

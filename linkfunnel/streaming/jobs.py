@@ -9,13 +9,14 @@ reader that turns its outputs into the same result as the batch job over the who
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linkfunnel.functions.dates import hours_between, utc_date, utc_now
+from linkfunnel.functions.dates import hours_between, utc_date, utc_literal
 from linkfunnel.functions.text import strip_ws
 from linkfunnel.operators import changes, ingest, links, mint, send
 from linkfunnel.sources import customer_csv
@@ -290,7 +291,7 @@ def run_ingest_stream(spark: SparkSession, landing: str, manifest: DataFrame, ou
         taken = ingest.taken_rows(rows, loaded)
         staged_before = earlier(read_partials(s, f"{out}/campaign_staging"), batch_id)
         base = id_base if staged_before is None else max(id_base, ingest.next_id(staged_before))
-        ts = utc_now()
+        ts = utc_literal(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
         accepted = ingest.with_staging_ids(ingest.accepted_rows(taken), base)
         write_partial(ingest.staging_rows(accepted, ts), f"{out}/campaign_staging", batch_id)
         write_partial(ingest.rejected_rows(taken), f"{out}/quarantine", batch_id)
