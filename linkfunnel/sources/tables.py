@@ -28,8 +28,10 @@ FACT_DATE_COLUMNS = ("cdate", "v_c_date", "v_click_date", "f_click_date", "click
 # Dimension-sized sides (dealers, territories, IP ranges) are broadcast only when the optimizer's
 # size estimate is below this many bytes; beyond it the join stays a shuffle join, with AQE
 # splitting skewed partitions. The estimate of an aggregate or filter is an upper bound of its
-# input, so a side that passes is truly small.
-BROADCAST_BYTE_LIMIT = 64 << 20
+# input, so a side that passes is truly small; Parquet sizes are compressed, so the limit is
+# kept well below what executors could hold. The session setting below overrides it.
+BROADCAST_BYTE_LIMIT = 32 << 20
+BROADCAST_SETTING = "spark.linkfunnel.broadcastBytes"
 # Without a plan estimate (e.g. a remote session) the check counts at most this many rows.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -63,13 +65,16 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT,
+def broadcast_if_small(df: DataFrame, max_bytes: int | None = None,
                        max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast hint for ``df`` only when its size is checked to be small.
 
-    The check uses the plan's size estimate; without one it reads at most ``max_rows + 1``
-    rows. A larger side is left to a shuffle join.
+    The check uses the plan's size estimate against ``max_bytes`` (default: the session's
+    ``spark.linkfunnel.broadcastBytes`` or 32 MB); without an estimate it reads at most
+    ``max_rows + 1`` rows. A larger side is left to a shuffle join.
     """
+    if max_bytes is None:
+        max_bytes = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTE_LIMIT)))
     size = estimated_bytes(df)
     small = size <= max_bytes if size is not None else df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if small else df

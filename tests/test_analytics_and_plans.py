@@ -99,3 +99,22 @@ def test_drill_page_is_a_top_k(spark):
     folder = os.path.join(data_root(), "sf0.01")
     plan = _plan(reports.admin_region_drilldown(spark, folder))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_broadcast_limit_is_a_session_setting(spark):
+    from linkfunnel.sources.tables import BROADCAST_SETTING, broadcast_if_small
+
+    folder = os.path.join(data_root(), "sf0.01")
+    dealers = table(spark, folder, "dealer_dim")
+    fact = table(spark, folder, "campaign_fact")
+
+    def join_kind():
+        plan = fact.join(broadcast_if_small(dealers), "dealer_code")._jdf.queryExecution().optimizedPlan().toString()
+        return "strategy=broadcast" in plan
+
+    assert join_kind()
+    spark.conf.set(BROADCAST_SETTING, "1")
+    try:
+        assert not join_kind()
+    finally:
+        spark.conf.unset(BROADCAST_SETTING)
