@@ -114,3 +114,15 @@ def test_compaction_keeps_results(spark, scratch):
     batch = changes.fold_clicks(fact, changes.click_changes(clicks, fact, ranges)).select(*changes.CLICK_COLUMNS)
     assert rows_of(streamed) == rows_of(batch)
     assert read_partials(spark, f"{out}/click_rejects").count() == links.unmatched_clicks(clicks, fact).count()
+
+
+def test_compacted_row_outputs_read_the_same(spark, scratch):
+    staging = table(spark, FOLDER, "campaign_staging")
+    outbox, fact = table(spark, FOLDER, "campaign_outbox"), table(spark, FOLDER, "campaign_fact")
+    out = f"{scratch}/out"
+    run_twice(staging, ["id"], lambda s, c: jobs.run_mint_stream(
+        spark, s, staging.schema, outbox, fact, out, c, "2024-12-18", max_files=1), scratch)
+    before = rows_of(jobs.minted_result(spark, out))
+    covered = jobs.compact_outputs(spark, out)
+    assert covered["campaign_outbox"] >= 1
+    assert rows_of(jobs.minted_result(spark, out)) == before
