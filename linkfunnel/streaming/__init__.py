@@ -1 +1,2 @@
-
+"""Checkpointed Structured Streaming jobs with exactly-once per-batch outputs, their readers
+and compaction."""
