@@ -79,3 +79,24 @@ def page(df: DataFrame, level: str, page_no: int, limit: int) -> DataFrame:
     if page_no < 1 or limit < 1:
         raise ValueError("page and limit start at 1")
     return df.orderBy(*report_order(df, level)).offset((page_no - 1) * limit).limit(limit)
+
+
+def funnel_rollup_windows(
+    fact: DataFrame, dealers: DataFrame, level: str, windows: dict[str, dict[str, Column]]
+) -> DataFrame:
+    """Several rollups in one pass: one row per (window name, territory).
+
+    ``windows`` maps a window name to its metric predicates (all windows with the same metric
+    names). The fact is scanned and aggregated once with every window's counts side by side;
+    the result is then unfolded into one row per window, so adding a window adds columns to
+    the aggregate, not another scan.
+    """
+    flat = {f"{w}__{m}": p for w, preds in windows.items() for m, p in preds.items()}
+    names = list(next(iter(windows.values())))
+    wide = funnel_rollup(fact, dealers, level, flat)
+    per_window = F.array(*[
+        F.struct(F.lit(w).alias("window"), *[F.col(f"{w}__{m}").alias(m) for m in names]) for w in windows
+    ])
+    return wide.select(level, "dealer_count", F.explode(per_window).alias("_w")).select(
+        F.col("_w.window").alias("window"), level, "dealer_count", *[F.col(f"_w.{m}").alias(m) for m in names]
+    )

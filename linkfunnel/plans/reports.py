@@ -39,6 +39,17 @@ def region_rollup_range(spark: SparkSession, folder: str, date_from: str = RANGE
     return rollup.funnel_rollup(_fact(spark, folder), _dealers(spark, folder), "region", preds)
 
 
+def region_rollup_windows(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    """Funnel counts per dealer region for the report day, the last 15 days and the calendar
+    month of ``as_of``, each metric on its own event date, from a single scan of the fact."""
+    windows = {
+        "today": event_date_metrics(DateWindow.day(as_of)),
+        "last_15_days": event_date_metrics(DateWindow.last_days(as_of, 15)),
+        "month": event_date_metrics(DateWindow.month(as_of)),
+    }
+    return rollup.funnel_rollup_windows(_fact(spark, folder), _dealers(spark, folder), "region", windows)
+
+
 def region_rollup_15d(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     """Funnel counts per dealer region over as_of minus 15 days through as_of."""
     preds = event_date_metrics(DateWindow.last_days(as_of, 15))

@@ -118,3 +118,13 @@ def test_broadcast_limit_is_a_session_setting(spark):
         assert not join_kind()
     finally:
         spark.conf.unset(BROADCAST_SETTING)
+
+
+def test_window_rollups_share_one_scan(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    df = reports.region_rollup_windows(spark, folder)
+    assert _final_plan(df).count("campaign_fact.parquet") == 1
+    rows = {(r["window"], r["region"]): r for r in df.collect()}
+    single = {r["region"]: r for r in reports.region_rollup_15d(spark, folder).collect()}
+    for region, r in single.items():
+        assert rows[("last_15_days", region)]["video_click_count"] == r["video_click_count"]
