@@ -15,7 +15,7 @@ from linkfunnel.functions.dates import DateWindow
 from linkfunnel.functions.metrics import DRILL_METRICS, drill_metric
 from linkfunnel.functions.order import level_order, order_key
 from linkfunnel.sources.layout import prune_to_sends
-from linkfunnel.sources.tables import FACT_DATE_COLUMNS, broadcast_if_small, one_row
+from linkfunnel.sources.tables import FACT_DATE_COLUMNS, broadcast_if_small
 
 # The other dealer columns used to break order ties at each level.
 _TIE_BREAK = {"region": ("dealer_zone", "dealer_city"), "zone": ("dealer_region", "dealer_city")}
@@ -137,12 +137,15 @@ def with_territory_metrics(page_rows: DataFrame, metrics: DataFrame) -> DataFram
 
 
 def beside(rows: DataFrame, single: DataFrame) -> DataFrame:
-    """Append the columns of a one-row frame (a global aggregate) to every row of ``rows``.
+    """Append the values of a one-row frame (a global aggregate) to every row of ``rows``.
 
-    An equi-join on a constant key with the one-row side broadcast: n x 1, never a pair product.
+    The aggregate is computed first (exactly one row, a handful of numbers) and its values
+    become literal columns, so the rows need no join at all.
     """
-    key = "_beside"
-    return rows.withColumn(key, F.lit(1)).join(one_row(single.withColumn(key, F.lit(1))), key).drop(key)
+    values = single.first()
+    return rows.select(
+        "*", *[F.lit(values[f.name]).cast(f.dataType).alias(f.name) for f in single.schema.fields]
+    )
 
 
 def metric_count_by(fact: DataFrame, dealers: DataFrame, level: str, metric: str) -> DataFrame:

@@ -79,8 +79,3 @@ def broadcast_if_small(df: DataFrame, max_bytes: int | None = None,
     small = size <= max_bytes if size is not None else df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if small else df
 
-
-def one_row(df: DataFrame) -> DataFrame:
-    """Mark a global-aggregate result (always exactly one row) for broadcast beside other rows."""
-    return F.broadcast(df)
-

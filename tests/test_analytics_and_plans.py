@@ -128,3 +128,10 @@ def test_window_rollups_share_one_scan(spark):
     single = {r["region"]: r for r in reports.region_rollup_15d(spark, folder).collect()}
     for region, r in single.items():
         assert rows[("last_15_days", region)]["video_click_count"] == r["video_click_count"]
+
+
+def test_totals_beside_rows_need_no_join(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    for df in (admin.users_page(spark, folder), reports.drill_with_territory_metrics(spark, folder)):
+        plan = _final_plan(df)
+        assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
