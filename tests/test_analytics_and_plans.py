@@ -135,3 +135,13 @@ def test_totals_beside_rows_need_no_join(spark):
     for df in (admin.users_page(spark, folder), reports.drill_with_territory_metrics(spark, folder)):
         plan = _final_plan(df)
         assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+@pytest.mark.parametrize("job", [
+    reports.region_rollup_range, reports.user_zone_drilldown, clicks.last_touch, clicks.click_geo,
+    audits.monthly_region_trend, audits.approx_distinct_mobiles, admin.territory_upsert,
+])
+def test_jobs_stay_in_the_jvm(spark, job):
+    folder = os.path.join(data_root(), "sf0.01")
+    plan = _final_plan(job(spark, folder))
+    assert "EvalPython" not in plan and "InPandas" not in plan
