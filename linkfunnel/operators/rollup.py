@@ -27,7 +27,12 @@ def territory_pairs(dealers: DataFrame, level: str) -> DataFrame:
 
 
 def facts_by_territory(fact: DataFrame, dealers: DataFrame, level: str) -> DataFrame:
-    """Fact rows tagged with each territory they belong to (column named ``level``)."""
+    """Fact rows tagged with each territory they belong to (column named ``level``).
+
+    The pairs are broadcast when small, so a hot dealer holding a large share of the fact is
+    never gathered in one task; beyond the size limit the join shuffles on dealer_code and
+    adaptive execution splits the hot dealer's partition.
+    """
     pairs = broadcast_if_small(territory_pairs(dealers, level))
     return fact.join(pairs, "dealer_code")
 
