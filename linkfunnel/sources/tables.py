@@ -36,7 +36,7 @@ BROADCAST_SETTING = "spark.linkfunnel.broadcastBytes"
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-_READ_CACHE: dict[tuple[int, str], DataFrame] = {}
+_READ_CACHE: dict[tuple[str, str], DataFrame] = {}
 
 
 def table(spark: SparkSession, folder: str, name: str, refresh: bool = False) -> DataFrame:
@@ -46,10 +46,11 @@ def table(spark: SparkSession, folder: str, name: str, refresh: bool = False) ->
     within a session instead of reading the footers again; ``refresh`` forces a new read.
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    key = (id(spark), path)
-    if refresh or key not in _READ_CACHE:
-        _READ_CACHE[key] = spark.read.parquet(path)
-    return _READ_CACHE[key]
+    key = (spark.sparkContext.applicationId, path)
+    cached = _READ_CACHE.get(key)
+    if refresh or cached is None or cached.sparkSession is not spark:
+        cached = _READ_CACHE[key] = spark.read.parquet(path)
+    return cached
 
 
 def silver_fact(fact: DataFrame, columns: tuple[str, ...] = FACT_DATE_COLUMNS) -> DataFrame:
