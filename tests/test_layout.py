@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from linkfunnel.functions.dates import present_date
 from linkfunnel.plans import reports
 from linkfunnel.sources import layout
 from linkfunnel.sources.tables import CAMPAIGN_TABLES, table
@@ -42,3 +43,20 @@ def test_cohort_reports_prune_months(spark, partitioned, name):
     formatted = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     scans = [line for line in formatted.splitlines() if line.startswith("PartitionFilters") and "send_month" in line]
     assert scans, formatted
+
+
+def test_rows_without_send_date_keep_their_folder(spark, partitioned):
+    src, folder = partitioned
+    fact = table(spark, folder, "campaign_fact")
+    flat = table(spark, src, "campaign_fact")
+    assert fact.count() == flat.count()
+    assert fact.where("send_month IS NULL").count() == flat.where(present_date("cdate").isNull()).count()
+
+
+def test_cluster_sizing():
+    from linkfunnel.session import cluster_conf
+
+    conf = cluster_conf(100 * (1 << 40), cores=4000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 4 * 1024
+    small = cluster_conf(1 << 20, cores=8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
