@@ -133,16 +133,27 @@ def without_repeats(rows: DataFrame) -> DataFrame:
     return found.filter("removed_words > 0")
 
 
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with their columns, text without passages that an earlier row has, and two more columns:
+    _removed (start and length in code points of the whole text) and _removed_words.
+
+    Earlier means earlier in the table, or further up in the same text. A row that is all repeats stays with
+    the text ''; NULL texts stay NULL.
+    """
+    rows = with_row_id(docs, "substring-rows", "_row")
+    changed = without_repeats(rows.select(F.col("_row").alias("row_id"), "text")).select(
+        F.col("row_id").alias("_row"), F.col("text").alias("_left"), F.col("removed").alias("_removed"),
+        F.col("removed_words").alias("_removed_words"))
+    return (rows.join(changed, "_row", "left").withColumn("text", F.coalesce("_left", "text"))
+            .drop("_row", "_left"))
+
+
 def substring_dedup(docs: DataFrame) -> DataFrame:
-    """Every document (doc_id, text) without passages that an earlier one has: doc_id, text, removed,
-    removed_words.
+    """Every document (doc_id, text) without repeated passages: doc_id, text, removed, removed_words.
 
-    Earlier means earlier in the table, or further up in the same text. A document that is all repeats keeps
-    its row with the text ''; NULL texts count as empty.
+    NULL texts come out empty; see :func:`remove_repeats`.
     """
-    rows = with_row_id(docs.select("doc_id", "text"), "substring-rows")
-    changed = without_repeats(rows).withColumnRenamed("text", "left")
     none = F.array().cast("array<struct<start:bigint,length:bigint>>")
-    return rows.join(changed, "row_id", "left").select(
-        "doc_id", F.coalesce("left", "text", F.lit("")).alias("text"),
-        F.coalesce("removed", none).alias("removed"), F.coalesce("removed_words", F.lit(0)).alias("removed_words"))
+    return remove_repeats(docs.select("doc_id", "text")).select(
+        "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("_removed", none).alias("removed"),
+        F.coalesce("_removed_words", F.lit(0).cast("long")).alias("removed_words"))

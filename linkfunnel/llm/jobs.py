@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from linkfunnel.llm import (
-    bpe, chunks, html_text, packing, quality_model, repetition, simhash, toxicity)
+    bpe, chunks, html_text, packing, quality_model, repetition, simhash, toxicity,
+    vectors)
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +62,8 @@ def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier one has."""
     return chunks.substring_dedup(corpus_table(spark, folder, "documents"))
+
+
+def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate links and groups of every embedding vector."""
+    return vectors.near_duplicate_vectors(corpus_table(spark, folder, "embeddings"))

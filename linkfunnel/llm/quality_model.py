@@ -14,11 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkfunnel.llm.labels import fold, labelled_sample
-from linkfunnel.llm.text import map_rows, word_blocks
+from linkfunnel.llm.text import map_rows, of_text, word_blocks
 
 BUCKETS = 1 << 18
 SAMPLE_ROWS = 12_000
@@ -120,23 +120,27 @@ def fit_quality(sample: DataFrame) -> np.ndarray:
     return np.frombuffer(counted.repartition(1).mapInArrow(learn, "weights binary").first()[0], "<f4")
 
 
-def quality_scores(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Score of every text (doc_id, text): near 1 for good quality; an empty text has the bias alone."""
+def quality_score(docs: DataFrame, weights: np.ndarray) -> Column:
+    """Score of the column text: near 1 for good quality; an empty or NULL text has the bias alone."""
     model = docs.sparkSession.sparkContext.broadcast(weights)
 
     def make():
         hasher, w = NgramHasher(), model.value
 
-        def each(doc_id, text):
+        def score(text):
             total = n = 0
             for seen in hasher.features(text):
                 total, n = total + float(w[seen].sum(dtype=np.float64)), n + len(seen)
-            return [(doc_id, _chance(SCALE * total / max(n, 1) + float(w[-1])))]
+            return _chance(SCALE * total / max(n, 1) + float(w[-1]))
+
+        return lambda texts: [score(t) for t in texts]
+
+    return of_text(make, "double")
 
-        return each
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return map_rows(rows, make, pa.schema([("doc_id", pa.int64()), ("score", pa.float64())]))
+def learnt_weights(docs: DataFrame, labels: DataFrame, folds: int = 5) -> np.ndarray:
+    """Weights from labelled documents outside fold 0 of ``folds``."""
+    return fit_quality(labelled_sample(docs, labels, "quality", fold(folds) != 0, SAMPLE_ROWS))
 
 
 def document_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, folds: int = 5) -> DataFrame:
@@ -145,7 +149,14 @@ def document_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
     Fold 0 of ``folds`` is held out: its labels are never learnt from. Repeated rows are scored each;
     NULL texts count as empty. Without any usable label all scores are 0.5.
     """
-    weights = fit_quality(labelled_sample(docs, labels, "quality", fold(folds) != 0, SAMPLE_ROWS))
-    return quality_scores(docs, weights).select(
+    scored = docs.select(F.col("doc_id").cast("long"),
+                         quality_score(docs, learnt_weights(docs, labels, folds)).alias("score"))
+    return scored.select(
         "doc_id", (fold(folds) == 0).alias("held_out"), "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` that score ``threshold`` or more, with their columns as they are."""
+    score = quality_score(docs, learnt_weights(docs, labels))
+    return docs.withColumn("_score", score).filter(F.col("_score") >= threshold).drop("_score")

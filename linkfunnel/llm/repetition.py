@@ -8,15 +8,12 @@ how much of the text is repetition. Texts are sorted many at a time; passages ne
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from linkfunnel.llm.text import word_blocks
+from linkfunnel.llm.text import of_text, word_blocks
 
 SYMBOLS = b"#*$%&|<>"
 #: Words sorted at a time; a longer text is sorted alone.
@@ -87,48 +84,54 @@ def line_repeats(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-MEASURES = pa.schema([("doc_id", pa.int64()), *(
-    (name, pa.int64()) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                                    "n_covered_words", "longest_repeat"))])
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_covered_words",
+            "longest_repeat")
 
 
-def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[tuple] = []
-    codes: list[np.ndarray] = []
+def text_measures(texts: list[bytes | None]) -> list[tuple]:
+    """MEASURES of every text."""
+    rows, held, waiting = [], [], 0
     known: dict[bytes, int] = {}
-
-    def flush() -> pa.RecordBatch:
-        sizes = [len(c) for c in codes]
-        texts = np.repeat(np.arange(len(codes)), sizes)
-        words = np.concatenate([*codes, np.zeros(0, np.int64)]).astype(np.int64)
-        lengths = longest_repeats(texts * (len(known) + 1) + words) if len(words) else words
-        windows, repeats = (np.r_[0, np.cumsum(covered(np.where(lengths >= least, lengths, 0)))]
-                            for least in (WINDOW, SHORTEST))
-        rows = [(*row, int(windows[b] - windows[b - n]), int(repeats[b] - repeats[b - n]),
-                 int(lengths[b - n:b].max(initial=0))) for row, n, b in zip(held, sizes, np.cumsum(sizes))]
-        held.clear(), codes.clear(), known.clear()
-        return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), MEASURES)], schema=MEASURES)
-
-    waiting = 0
-    for batch in batches:
-        for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-            text = text or b""
-            parts = [np.array([known.setdefault(w, len(known)) for w in words], np.int64)
-                     for words in word_blocks(text)]
-            n = sum(map(len, parts))
-            # Code points of words: bytes that begin one, less white space.
-            raw = np.frombuffer(text, np.uint8)
-            chars = int(np.count_nonzero((raw & 0xC0) != 0x80)) - len(text) + len(
-                text.translate(None, b" \t\n\v\f\r"))
-            symbols = len(text) - len(text.translate(None, SYMBOLS))
-            held.append((doc_id, n, chars, symbols, line_repeats(text)))
-            codes.append(np.concatenate(parts) if parts else np.zeros(0, np.int64))
-            waiting += n
-            if waiting >= SORTED_WORDS or len(held) >= 5000:
-                yield flush()
-                waiting = 0
-    if held:
-        yield flush()
+    for text in texts:
+        text = text or b""
+        codes = [np.array([known.setdefault(w, len(known)) for w in words], np.int64)
+                 for words in word_blocks(text)]
+        held.append((text, np.concatenate([*codes, np.zeros(0, np.int64)])))
+        waiting += len(held[-1][1])
+        if waiting >= SORTED_WORDS:
+            rows += _measured(held, len(known))
+            held, waiting, known = [], 0, {}
+    return rows + _measured(held, len(known))
+
+
+def _measured(held: list[tuple[bytes, np.ndarray]], distinct: int) -> list[tuple]:
+    sizes = [len(codes) for _, codes in held]
+    if not sum(sizes):
+        lengths = np.zeros(0, np.int64)
+    else:
+        of_text = np.repeat(np.arange(len(held)), sizes)
+        lengths = longest_repeats(of_text * distinct + np.concatenate([codes for _, codes in held]))
+    windows, repeats = (np.r_[0, np.cumsum(covered(np.where(lengths >= least, lengths, 0)))]
+                        for least in (WINDOW, SHORTEST))
+    rows = []
+    for (text, _), n, b in zip(held, sizes, np.cumsum(sizes).tolist()):
+        # Code points of words: bytes that begin one, less white space.
+        begun = int(np.count_nonzero((np.frombuffer(text, np.uint8) & 0xC0) != 0x80))
+        blank = len(text) - len(text.translate(None, b" \t\n\v\f\r"))
+        symbols = len(text) - len(text.translate(None, SYMBOLS))
+        rows.append((n, begun - blank, symbols, line_repeats(text), int(windows[b] - windows[b - n]),
+                     int(repeats[b] - repeats[b - n]), int(lengths[b - n:b].max(initial=0))))
+    return rows
+
+
+def _with_rules(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column _rules: the measures, base_failed and kept."""
+    measures = of_text(lambda: text_measures, ", ".join(f"{name} long" for name in MEASURES))
+    m = lambda name: F.col(f"_measures.{name}")
+    failed = (m("n_words") < MIN_WORDS) | (100 * m("n_repeat_words") > MAX_REPEATED * m("n_words"))
+    good = (m("n_covered_words") <= MAX_COVERED * m("n_words")) & (m("longest_repeat") <= MAX_LONGEST)
+    rules = F.struct("_measures.*", failed.alias("base_failed"), (~failed & good).alias("kept"))
+    return docs.withColumn("_measures", measures).withColumn("_rules", rules).drop("_measures")
 
 
 def quality_rules(docs: DataFrame) -> DataFrame:
@@ -137,12 +140,10 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept,
     n_covered_words and longest_repeat. NULL and empty texts have no words and fail.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    found = rows.mapInArrow(_measured, from_arrow_schema(MEASURES))
-    base = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    good = ((F.col("n_covered_words") <= MAX_COVERED * F.col("n_words"))
-            & (F.col("longest_repeat") <= MAX_LONGEST))
-    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                        base.alias("base_failed"), (~base & good).alias("kept"),
-                        "n_covered_words", "longest_repeat")
+    return _with_rules(docs.select(F.col("doc_id").cast("long"), "text")).select("doc_id", *(
+        f"_rules.{name}" for name in (*MEASURES[:5], "base_failed", "kept", *MEASURES[5:])))
+
+
+def documents_within_rules(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with their columns as they are."""
+    return _with_rules(docs).filter("_rules.kept").drop("_rules")

@@ -83,8 +83,16 @@ def linked_fingerprints(prints: DataFrame, crowded: int = CROWDED) -> DataFrame:
         index.groupBy("entry").agg(F.count("*").alias("n"), F.min("bits").alias("a"),
                                    F.max("bits").alias("b")).filter("n > 1"), "index-sizes")
     pairs = sizes.filter("n = 2").select("a", "b")
-    shared = index.join(sizes.filter("n > 2").select("entry", "n"), "entry")
-    shared = stored(shared, "index-shared")
+    # The members of larger entries are looked up by the two values a half can have there, so that
+    # this takes two rows a fingerprint and not one for every entry again.
+    low6 = F.col("entry").bitwiseAND(63)
+    value, half = F.shiftright("entry", 6), F.shiftright(low6, 5)
+    bit = F.expr("shiftleft(1L, CAST(entry & 31 AS INT))")
+    wanted = sizes.filter("n > 2").select("entry", "n", F.explode(F.array(
+        value * 2 + half, value.bitwiseOR(bit) * 2 + half)).alias("half"))
+    low, high = _halves(F.col("bits"))
+    halves = prints.select("bits", F.explode(F.array(low * 2, high * 2 + 1)).alias("half"))
+    shared = stored(halves.join(wanted, "half").select("entry", "n", "bits"), "index-shared")
     some = shared.filter(F.col("n") <= crowded)
     more = (some.select("entry", F.col("bits").alias("a"))
             .join(some.select("entry", F.col("bits").alias("b")), "entry").filter("a < b")
@@ -97,11 +105,14 @@ def linked_fingerprints(prints: DataFrame, crowded: int = CROWDED) -> DataFrame:
     return near.union(around.join(first, "spot").select("a", F.col("bits").alias("b")))
 
 
+def _halves(bits: Column) -> tuple[Column, Column]:
+    return bits.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(bits, 32)
+
+
 def _index_entries(bits: Column) -> Column:
     """Each half with one bit left out; the entry's number also tells the half and the bit."""
-    low, high = bits.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(bits, 32)
     entries = [F.shiftleft(half.bitwiseAND(0xFFFFFFFF ^ (1 << i)), 6) + F.lit(32 * k + i)
-               for k, half in enumerate((low, high)) for i in range(32)]
+               for k, half in enumerate(_halves(bits)) for i in range(32)]
     return F.array(*entries)
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.functions import PandasUDFType
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from linkfunnel.sources.storage import run_dir, write_version
@@ -65,3 +67,21 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[..., list[tuple]]], sche
                         [pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
     return df.mapInArrow(run, from_arrow_schema(schema))
+
+
+def of_text(make: Callable[[], Callable[[list], list]], kind: str) -> Column:
+    """A column computed from the column text, as bytes, in Arrow batches.
+
+    ``make`` runs once per task and returns the function, which gets a list of texts and returns as many
+    values; for a struct type, tuples of its fields.
+    """
+
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series | pd.DataFrame]:
+        each = make()
+        for texts in batches:
+            found = each(texts.tolist())
+            yield pd.DataFrame(found, columns=names) if names else pd.Series(found, dtype="float64")
+
+    names = [f.split()[0] for f in kind.split(",")] if "," in kind else None
+    udf = F.pandas_udf(run, kind, PandasUDFType.SCALAR_ITER)
+    return udf.asNondeterministic()(F.col("text").cast("binary"))  # so that it runs once per row
