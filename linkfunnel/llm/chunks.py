@@ -9,6 +9,7 @@ not a phrase, is taken out; the first copy of it in the corpus stays.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,44 +94,29 @@ def repeated_chunks(chunks: DataFrame) -> DataFrame:
     return later.groupBy("row_id").agg(F.collect_list("place").alias("places"))
 
 
-def _without():
-    def each(row_id, text, places):
-        text = text or b""
-        starts, words = chunk_text(text)
-        seen = np.zeros(len(starts) + 2, np.int8)
-        seen[np.array(places, np.int64) + 1] = 1
-        edges = np.flatnonzero(np.diff(seen)).reshape(-1, 2)
-        total, ends = np.r_[0, np.cumsum(words)], np.r_[starts, len(text)]
-        cut = [(int(ends[a]), int(ends[b]), int(total[b] - total[a])) for a, b in edges
-               if total[b] - total[a] >= PASSAGE_WORDS]
-        kept, at = [], 0
-        for a, b, _ in cut:
-            kept.append(text[at:a])
-            at = b
-        kept.append(text[at:])
-        spans = [{"start": len(text[:a].decode()), "length": len(text[a:b].decode())} for a, b, _ in cut]
-        left = b"".join(kept).decode() if cut else text.decode()
-        return [(row_id, left, spans, sum(n for _, _, n in cut))]
-
-    return each
+def cut_repeats(text: bytes | None, places: list[int]) -> tuple[str, list[int], list[int], int]:
+    """A text without its runs of repeated chunks that are long enough; starts and lengths of what went, in
+    code points, and its number of words."""
+    text = text or b""
+    starts, words = chunk_text(text)
+    seen = np.zeros(len(starts) + 2, np.int8)
+    seen[np.array(places, np.int64) + 1] = 1
+    edges = np.flatnonzero(np.diff(seen)).reshape(-1, 2)
+    total, ends = np.r_[0, np.cumsum(words)], np.r_[starts, len(text)]
+    cut = [(int(ends[a]), int(ends[b])) for a, b in edges if total[b] - total[a] >= PASSAGE_WORDS]
+    n_words = sum(int(total[b] - total[a]) for a, b in edges if total[b] - total[a] >= PASSAGE_WORDS)
+    kept, begins, sizes, at, place = [], [], [], 0, 0
+    for a, b in cut:
+        kept.append(text[at:a].decode())
+        begins.append(place + len(kept[-1]))
+        sizes.append(len(text[a:b].decode()))
+        at, place = b, begins[-1] + sizes[-1]
+    return "".join([*kept, text[at:].decode()]), begins, sizes, n_words
 
 
-_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
-
-
-def without_repeats(rows: DataFrame) -> DataFrame:
-    """Texts of ``rows`` (row_id unique, text) that hold repeated passages, without those.
-
-    Columns: row_id, text, removed (start and length in code points of the whole text) and removed_words.
-    Rows without a repeated passage are left out.
-    """
-    texts = rows.select("row_id", F.col("text").cast("binary").alias("text"))
-    chunks = stored(map_rows(texts, _chunked, pa.schema(
-        [("row_id", pa.int64()), ("digests", pa.list_(pa.int64()))])), "chunks")
-    found = map_rows(texts.join(repeated_chunks(chunks), "row_id").select("row_id", "text", "places"), _without,
-                     pa.schema([("row_id", pa.int64()), ("text", pa.string()), ("removed", _SPANS),
-                                ("removed_words", pa.int64())]))
-    return found.filter("removed_words > 0")
+def _cut(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
+    rows = [(None, None, None, 0) if p is None else cut_repeats(t, p) for t, p in zip(texts, places)]
+    return pd.DataFrame(rows, columns=["left", "begins", "sizes", "n_words"], dtype=object)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -141,11 +127,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     the text ''; NULL texts stay NULL.
     """
     rows = with_row_id(docs, "substring-rows", "_row")
-    changed = without_repeats(rows.select(F.col("_row").alias("row_id"), "text")).select(
-        F.col("row_id").alias("_row"), F.col("text").alias("_left"), F.col("removed").alias("_removed"),
-        F.col("removed_words").alias("_removed_words"))
-    return (rows.join(changed, "_row", "left").withColumn("text", F.coalesce("_left", "text"))
-            .drop("_row", "_left"))
+    chunks = stored(map_rows(rows.select("_row", F.col("text").cast("binary")), _chunked, pa.schema(
+        [("row_id", pa.int64()), ("digests", pa.list_(pa.int64()))])), "chunks")
+    places = repeated_chunks(chunks).withColumnsRenamed({"row_id": "_row", "places": "_places"})
+    cut = F.pandas_udf(_cut, "left string, begins array<bigint>, sizes array<bigint>, n_words bigint")
+    cut = cut.asNondeterministic()(F.col("text").cast("binary"), F.col("_places"))
+    # The texts are shuffled once, to meet the places of their repeats.
+    found = rows.join(places, "_row", "left").withColumn("_cut", cut)
+    spans = F.zip_with("_cut.begins", "_cut.sizes", lambda a, n: F.struct(a.alias("start"), n.alias("length")))
+    return (found.withColumn("text", F.when(F.col("_cut.n_words") > 0, F.col("_cut.left")).otherwise(F.col("text")))
+            .withColumn("_removed", spans).withColumn("_removed_words", F.col("_cut.n_words"))
+            .drop("_row", "_places", "_cut"))
 
 
 def substring_dedup(docs: DataFrame) -> DataFrame:

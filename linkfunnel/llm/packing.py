@@ -147,7 +147,7 @@ class Solution:
 
 def cross(into: Solution, donor: Solution, rng: np.random.Generator) -> Solution:
     """A child of two solutions, by the injection of well-filled sequences of ``donor``."""
-    order = np.argsort(np.array(donor.free) + rng.integers(0, donor.capacity // 16, len(donor.free)))
+    order = np.argsort(np.array(donor.free) + rng.integers(0, 1 + donor.capacity // 16, len(donor.free)))
     picked = order[: max(1, int(len(order) * rng.uniform(0.2, 0.6)))].tolist()
     taken = {i for k in picked for i in donor.bins[k]}
     child = Solution(into.sizes, into.capacity)
