@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from linkfunnel.llm.text import map_rows, stored, with_row_id, word_blocks
 
+#: Solutions on an island.
+PEOPLE = 6
 #: Pieces per block, islands per block, and crossovers per island and after migration.
 BLOCK_PIECES = 2000
 ISLANDS = 2
@@ -123,10 +125,13 @@ class Solution:
         self.bins: list[list[int]] = []
         self.free: list[int] = []
 
-    def best_fit(self, items: list[int]) -> "Solution":
-        """Put every item, longest first, where it leaves the least room."""
+    def best_fit(self, items: list[int], shuffle: np.random.Generator | None = None) -> "Solution":
+        """Put every item, longest first or in random order, where it leaves the least room."""
         room = sorted((f, k) for k, f in enumerate(self.free))
-        for i in sorted(items, key=self.sizes.__getitem__, reverse=True):
+        order = sorted(items, key=self.sizes.__getitem__, reverse=True)
+        if shuffle is not None:
+            shuffle.shuffle(order)
+        for i in order:
             size = self.sizes[i]
             at = bisect_left(room, (size, -1))
             if at < len(room):
@@ -160,7 +165,12 @@ def cross(into: Solution, donor: Solution, rng: np.random.Generator) -> Solution
             child.free.append(free)
         else:
             displaced += [i for i in items if i not in taken]
-    return child.best_fit(displaced)
+    # The emptiest sequence and a random one are dissolved too, so that single pieces get to move.
+    for k in sorted({int(np.argmax(child.free)), int(rng.integers(len(child.free)))}, reverse=True):
+        displaced += child.bins.pop(k)
+        child.free.pop(k)
+    # Every other time in random order: longest first alone leads back to the same places.
+    return child.best_fit(displaced, rng if rng.random() < 0.5 else None)
 
 
 def evolve(sizes: list[int], capacity: int, seed: int, start: list[Solution] = (),
@@ -168,7 +178,7 @@ def evolve(sizes: list[int], capacity: int, seed: int, start: list[Solution] = (
     """The best solution found from ``start`` and new ones; stops where none can be better."""
     rng, least = np.random.default_rng(seed), -(-sum(sizes) // capacity)
     people = list(start) or [Solution(sizes, capacity).best_fit(range(len(sizes)))]
-    while len(people) < 4 and len(max(people, key=Solution.worth).bins) > least:
+    while len(people) < PEOPLE and len(max(people, key=Solution.worth).bins) > least:
         random = Solution(sizes, capacity)
         order = rng.permutation(len(sizes)).tolist()
         random.best_fit(order[: len(order) // 3]).best_fit(order[len(order) // 3:])
