@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from linkfunnel.functions.text import strip_ws
 
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _c(col: Column | str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 _OUTER_WS = r"^\s+|\s+$"
 
 # A valid customer phone: ten ASCII digits, the first one 5 to 9.
-PHONE_PATTERN = r"^[5-9][0-9]{9}$"
+PHONE_PATTERN = r"^[5-9][0-9]{9}\z"
 
 # Short link urls look like scheme://host/<code>[?query][#fragment][/...].
 _CODE_AFTER_THIRD_SLASH = r"^[^/]*/[^/]*/[^/]*/([^?#/]*)"

@@ -125,8 +125,10 @@ def page_totals(rows: DataFrame, page_no: int, limit: int) -> DataFrame:
 
 
 def territory_metric_counts(fact: DataFrame, dealers: DataFrame, level: str, territory: str) -> DataFrame:
-    """One row: the four drill metrics counted over distinct fact rows of one territory."""
-    codes = broadcast_if_small(dealers.where(F.col(level) == F.lit(territory)).select("dealer_code").distinct())
+    """One row: the four drill metrics counted over distinct fact rows of one territory, or of every
+    known dealer for 'total'."""
+    inside = F.lit(True) if territory == "total" else F.col(level) == F.lit(territory)
+    codes = broadcast_if_small(dealers.where(inside).select("dealer_code").distinct())
     rows = fact.join(codes, "dealer_code", "left_semi")
     return rows.agg(*[F.count_if(F.coalesce(drill_metric(m), F.lit(False))).alias(m) for m in DRILL_METRICS])
 

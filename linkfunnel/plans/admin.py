@@ -115,16 +115,17 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- ad-hoc SQL --------------------------------------------------------------------------------
 
-ADHOC_VIEWS = ("campaign_fact", "dealer_dim", "user_territory", "app_users")
-
 # Statements that only read: a query, optionally with a WITH clause, and nothing after it.
-_READ_ONLY = re.compile(r"^\s*(select|with|values|table)\b", re.IGNORECASE)
-_COMMENTS = re.compile(r"--[^\n]*|/\*.*?\*/", re.DOTALL)
-_QUOTED = re.compile(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`")
-# Words that start a write or a session change anywhere in the statement (e.g. WITH ... INSERT).
-_WRITES = re.compile(
-    r"\b(insert|update|delete|merge|create|drop|alter|truncate|cache|uncache|refresh|msck|"
-    r"analyze|load|set|reset|use|add|grant|revoke)\b",
+_READ_ONLY = re.compile(r"^\s*\(*\s*(select|with|values|table)\b", re.IGNORECASE)
+# Comments, raw texts, texts and quoted names, whichever begins first.
+_PARTS = re.compile(
+    r"--[^\n]*|/\*.*?\*/|\br'[^']*'|\br\"[^\"]*\"|'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`",
+    re.DOTALL | re.IGNORECASE)
+# Words that start a write or a session change anywhere in the statement (e.g. WITH ... INSERT), call
+# Java methods, or name a table by a text.
+_REFUSED = re.compile(
+    r"\b(insert|update|delete|merge|create|drop|alter|truncate|cache|uncache|refresh|msck|analyze|load|set|"
+    r"reset|use|add|grant|revoke|reflect|try_reflect|java_method|identifier)\b|/\*",
     re.IGNORECASE,
 )
 
@@ -137,16 +138,22 @@ DEFAULT_ADHOC = (
 def read_only_sql(spark: SparkSession, folder: str, text: str) -> DataFrame:
     """Run one read-only SQL statement over the campaign tables registered as temporary views.
 
-    Anything but a single SELECT / WITH / VALUES / TABLE statement is refused before Spark sees
-    it, since DDL and DML would run eagerly.
+    Spark gets the text as it is. Before that, anything but a single SELECT / WITH / VALUES / TABLE statement
+    is refused, since other statements would run at once; so are calls of Java methods, and quoted names
+    other than plain words, which could be paths of files.
     """
-    body = _COMMENTS.sub(" ", text).strip().rstrip(";").strip()
-    bare = _QUOTED.sub("''", body)
-    if ";" in bare or not _READ_ONLY.match(bare) or _WRITES.search(bare):
-        raise ValueError("only a single read-only query is allowed")
-    for name in ADHOC_VIEWS:
+
+    def bare(part: re.Match) -> str:
+        if part[0][0] == "`":
+            return part[0][1:-1] if re.fullmatch(r"`\w+`", part[0]) else "/*"  # refused below
+        return " " if part[0][:2] in ("--", "/*") else "''"
+
+    code = _PARTS.sub(bare, text).strip().removesuffix(";")
+    if ";" in code or not _READ_ONLY.match(code) or _REFUSED.search(code):
+        raise ValueError("only a single read-only query over the campaign tables is allowed")
+    for name in CAMPAIGN_TABLES:
         table(spark, folder, name).createOrReplaceTempView(name)
-    return spark.sql(body)
+    return spark.sql(text)
 
 
 def adhoc_sql(spark: SparkSession, folder: str, text: str = DEFAULT_ADHOC) -> DataFrame:

@@ -15,42 +15,45 @@ from pyspark.sql import functions as F
 
 from linkfunnel.functions.dates import utc_date, utc_literal
 from linkfunnel.operators import changes, ingest, mint, send
-from linkfunnel.sources.storage import run_dir, write_version
+from linkfunnel.sources.storage import run_dir, write_once, write_version
 from linkfunnel.sources.tables import table
 
 RUN_DATE = "2024-12-18"
 LANDING_PATH = "landing/customer"
+# Loads without a campaign of their own use this one.
+EXAMPLE_CAMPAIGN = ingest.Campaign("admin", "admin", "https://s.example.net/", "https://s.example.net/")
 ACCEPTED_COLUMNS = ("filename", "line_no", "cust_name", "mobile", "frame_no", "dealer_code", "model_name")
 
 
 # ---- customer files ------------------------------------------------------------------------
 
-def ingest_files(landed: DataFrame, manifest: DataFrame, out: str, id_base: int = 1,
+def ingest_files(landed: DataFrame, manifest: DataFrame, out: str, campaign: ingest.Campaign, id_base: int = 1,
                  load_ts: dt.datetime | None = None, landing_path: str = LANDING_PATH) -> DataFrame:
     """Load customer files not loaded before.
 
-    Appends accepted rows (new ids from ``id_base`` up, load date/time) to
+    Writes accepted rows (new ids from ``id_base`` up, load date/time) to
     ``out/campaign_staging``, rejected rows with their reason to ``out/quarantine``, then one
     row per taken file with its counts to ``out/file_manifest`` (written last, so a file is only
-    recorded once its rows are in). Returns the staged rows.
+    recorded once its rows are in). Returns the staged rows. ``out`` is the folder of one run: the same run
+    repeated after a stop keeps what it finished and adds the rest.
     """
     # One load time for all three outputs of the job.
     ts = utc_literal(load_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     taken = ingest.taken_rows(landed, manifest)
-    staged = ingest.staging_rows(ingest.with_staging_ids(ingest.accepted_rows(taken), id_base), ts)
-    staged.write.mode("append").parquet(f"{out}/campaign_staging")
-    ingest.rejected_rows(taken).write.mode("append").parquet(f"{out}/quarantine")
-    ingest.manifest_rows(ingest.file_counters(taken), ts, landing_path).write.mode("append").parquet(
-        f"{out}/file_manifest"
-    )
-    return landed.sparkSession.read.parquet(f"{out}/campaign_staging")
+    staged = ingest.staging_rows(ingest.with_staging_ids(ingest.accepted_rows(taken), id_base), ts, campaign)
+    staged = write_once(staged, f"{out}/campaign_staging")
+    write_once(ingest.rejected_rows(taken), f"{out}/quarantine")
+    write_once(ingest.manifest_rows(ingest.file_counters(taken), ts, landing_path), f"{out}/file_manifest")
+    return staged
 
 
-def customer_file_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def customer_file_ingest(spark: SparkSession, folder: str, out: str | None = None,
+                         campaign: ingest.Campaign = EXAMPLE_CAMPAIGN) -> DataFrame:
     """Accepted rows of the landed customer files not loaded before."""
     out = out or run_dir(spark, "customer_file_ingest")
     base = ingest.next_id(*[table(spark, folder, t) for t in ("campaign_staging", "campaign_outbox", "campaign_fact")])
-    staged = ingest_files(table(spark, folder, "upload_rows"), table(spark, folder, "file_manifest"), out, base)
+    staged = ingest_files(table(spark, folder, "upload_rows"), table(spark, folder, "file_manifest"), out,
+                          campaign, base)
     return staged.select(*ACCEPTED_COLUMNS)
 
 
@@ -96,12 +99,12 @@ def pending_mint_batch(spark: SparkSession, folder: str, n: int = 2000) -> DataF
 
 def mint_links(staging: DataFrame, outbox: DataFrame, fact: DataFrame, out: str, run_date: str = RUN_DATE,
                code_chars: int = mint.CODE_CHARS) -> DataFrame:
-    """Mint codes for every staged row; append them to ``out/campaign_outbox`` and write the
-    next staging version without them to ``out/campaign_staging``. Returns the minted rows."""
+    """Mint codes for every staged row; write them to ``out/campaign_outbox`` and the next staging
+    version without them to ``out/campaign_staging``. Returns the minted rows. The same run repeated after
+    a stop mints no row again."""
     minted = mint.mint(staging, outbox, fact, run_date, code_chars)
-    minted.write.mode("append").parquet(f"{out}/campaign_outbox")
-    added = staging.sparkSession.read.parquet(f"{out}/campaign_outbox")
-    write_version(changes.remove_by_id(staging, added), f"{out}/campaign_staging")
+    added = write_once(minted, f"{out}/campaign_outbox")
+    write_once(changes.remove_by_id(staging, added), f"{out}/campaign_staging")
     return added
 
 
@@ -133,17 +136,15 @@ def remove_moved_rows(spark: SparkSession, folder: str, out: str | None = None)
 def record_sends(outbox: DataFrame, replies: DataFrame, fact: DataFrame, out: str) -> DataFrame:
     """Move answered outbox rows to the fact.
 
-    Appends the sent rows as new fact rows to ``out/campaign_fact_added``, writes the next
+    Writes the sent rows as new fact rows to ``out/campaign_fact_added``, writes the next
     outbox version without them to ``out/campaign_outbox`` and replies of unknown rows to
     ``out/send_rejects``. Returns the sent rows with their parsed reply.
     """
-    spark = outbox.sparkSession
     sent = send.send_results(outbox, replies)
-    sent.write.mode("append").parquet(f"{out}/sent")
-    sent = spark.read.parquet(f"{out}/sent")
-    send.as_fact_rows(sent, fact.columns).write.mode("append").parquet(f"{out}/campaign_fact_added")
-    write_version(outbox.join(sent.select("id"), "id", "left_anti"), f"{out}/campaign_outbox")
-    send.unmatched_replies(replies, outbox).write.mode("append").parquet(f"{out}/send_rejects")
+    sent = write_once(sent, f"{out}/sent")
+    write_once(send.as_fact_rows(sent, fact.columns), f"{out}/campaign_fact_added")
+    write_once(outbox.join(sent.select("id"), "id", "left_anti"), f"{out}/campaign_outbox")
+    write_once(send.unmatched_replies(replies, outbox), f"{out}/send_rejects")
     return sent
 
 

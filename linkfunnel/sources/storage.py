@@ -63,24 +63,39 @@ def fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when some attempt of a batch output under ``path`` finished (has ``_SUCCESS``)."""
-    fs, p = fs_path(spark, f"{path.rstrip('/')}/attempt=*/_SUCCESS")
-    found = fs.globStatus(p)
-    return found is not None and len(found) > 0
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists."""
     fs, p = fs_path(spark, path)
     return bool(fs.exists(p))
 
 
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write one output of a run at ``path`` unless the run has finished it before, and read it back.
+
+    A run repeated after a stop so neither doubles nor changes what is there. A write that stopped halfway
+    has no ``_SUCCESS`` mark; it stays as it is and the next free name beside it is used.
+    """
+    spark, at, tries = df.sparkSession, path, 0
+    while exists(spark, at) and not exists(spark, f"{at}/_SUCCESS"):
+        tries += 1
+        at = f"{path}-retry{tries}"
+    if not exists(spark, at):
+        df.write.parquet(at)
+    return spark.read.parquet(at)
+
+
+def committed(spark: SparkSession, path: str) -> dict[str, str]:
+    """Finished outputs below ``path``: for every folder matching it, one attempt with a ``_SUCCESS`` mark."""
+    fs, p = fs_path(spark, f"{path.rstrip('/')}/attempt=*/_SUCCESS")
+    attempts = sorted((status.getPath().getParent() for status in fs.globStatus(p) or []), key=str, reverse=True)
+    return {str(a.getParent()): str(a) for a in attempts}
+
+
 def write_batch_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Idempotent micro-batch output under ``path``: each attempt writes its own folder.
 
-    A replayed batch finds a committed attempt and skips; an attempt that failed before its
-    commit left only uncommitted temporary files, which readers never see. Nothing is deleted.
+    A replayed batch finds a finished attempt and skips. Readers take finished attempts only, one for each
+    batch, so files that a stopped attempt left are never counted. Nothing is deleted.
     """
     if committed(df.sparkSession, path):
         return

@@ -36,21 +36,9 @@ BROADCAST_SETTING = "spark.linkfunnel.broadcastBytes"
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-_READ_CACHE: dict[tuple[str, str], DataFrame] = {}
-
-
-def table(spark: SparkSession, folder: str, name: str, refresh: bool = False) -> DataFrame:
-    """One campaign table stored as ``<folder>/<name>.parquet``.
-
-    Tables are immutable versions (jobs write new folders), so the resolved DataFrame is reused
-    within a session instead of reading the footers again; ``refresh`` forces a new read.
-    """
-    path = f"{folder.rstrip('/')}/{name}.parquet"
-    key = (spark.sparkContext.applicationId, path)
-    cached = _READ_CACHE.get(key)
-    if refresh or cached is None or cached.sparkSession is not spark:
-        cached = _READ_CACHE[key] = spark.read.parquet(path)
-    return cached
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One campaign table stored as ``<folder>/<name>.parquet``, with the files it has now."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def silver_fact(fact: DataFrame, columns: tuple[str, ...] = FACT_DATE_COLUMNS) -> DataFrame:

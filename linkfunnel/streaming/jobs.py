@@ -2,9 +2,10 @@
 
 Every job is a checkpointed query whose micro-batches are written once per batch id (see
 ``partials``); a stop and restart resumes from the checkpoint without loss or repeats. Click
-redeliveries are identical rows, so de-duplication keys on event_id with a watermark on the
-arrival time: the state holds only recent arrivals, not every event ever seen. Each job has a
-reader that turns its outputs into the same result as the batch job over the whole input.
+redeliveries are identical rows, arrival time included. The ids of taken events are therefore kept
+by day of arrival, and a micro-batch is checked against the days it holds: however late an event
+comes, it counts once. Each job has a reader that turns its outputs into the same result as the
+batch job over the whole input.
 """
 
 from __future__ import annotations
@@ -20,12 +21,12 @@ from linkfunnel.functions.dates import hours_between, utc_date, utc_literal
 from linkfunnel.functions.text import strip_ws
 from linkfunnel.operators import changes, ingest, links, mint, send
 from linkfunnel.sources import customer_csv
-from linkfunnel.sources.storage import exists, run_dir, write_batch_once
+from linkfunnel.sources.storage import exists, run_dir
 from linkfunnel.sources.tables import broadcast_if_small
 from linkfunnel.streaming.partials import compact, earlier, merged, read_partials, write_partial
 
-# How long after a click's first arrival a redelivery may still arrive.
-REDELIVERY_WINDOW = "1 hour"
+# Ids of click events already taken, by the day they arrived.
+SEEN_EVENTS = "event_id long, arrival_day string"
 
 
 def _start(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
@@ -50,13 +51,20 @@ def _source(spark: SparkSession, path: str, schema, max_files: int | None) -> Da
 
 
 # Link codes are lower-case hex, so an index partitioned by the first characters of the code has
-# at most 16 ** LINK_PREFIX_CHARS folders. Larger link tables want a longer prefix.
+# at most 16 ** LINK_PREFIX_CHARS folders, and one for texts that are no such code. Larger link
+# tables want a longer prefix.
 LINK_PREFIX_CHARS = 2
+CODE_INDEX = "code string, prefix string"
+
+
+def _prefix(prefix_chars: int):
+    start = F.substring("code", 1, prefix_chars)
+    return F.when(start.rlike(rf"^[0-9a-f]{{{prefix_chars}}}\z"), start).otherwise(F.lit("other"))
 
 
 def write_code_index(codes: DataFrame, path: str, prefix_chars: int = LINK_PREFIX_CHARS) -> str:
     """Write rows keyed by ``code`` partitioned by code prefix, once per stream start."""
-    codes.withColumn("prefix", F.substring("code", 1, prefix_chars)).write.mode("errorifexists").partitionBy(
+    codes.select("code", _prefix(prefix_chars).alias("prefix")).write.mode("errorifexists").partitionBy(
         "prefix"
     ).parquet(path)
     return path
@@ -65,15 +73,15 @@ def write_code_index(codes: DataFrame, path: str, prefix_chars: int = LINK_PREFI
 def lookup_codes(wanted: DataFrame, index_path: str, prefix_chars: int) -> DataFrame:
     """Index rows whose code is among ``wanted`` codes, reading only the folders they touch.
 
-    The touched prefixes are at most 16 ** prefix_chars short strings, so listing them on the
+    The touched prefixes are at most 16 ** prefix_chars + 1 short strings, so listing them on the
     driver is bounded whatever the batch size; the folders are then pruned at listing time.
     """
-    return _lookup(wanted, wanted.sparkSession.read.parquet(index_path), prefix_chars)
+    return _lookup(wanted, wanted.sparkSession.read.schema(CODE_INDEX).parquet(index_path), prefix_chars)
 
 
 def _lookup(wanted: DataFrame, index: DataFrame, prefix_chars: int) -> DataFrame:
     codes = wanted.select("code").where(F.col("code").isNotNull()).distinct()
-    touched = [r[0] for r in codes.select(F.substring("code", 1, prefix_chars)).distinct().collect()]
+    touched = [r[0] for r in codes.select(_prefix(prefix_chars)).distinct().collect()]
     pruned = index.where(F.col("prefix").isin(touched)).drop("prefix")
     return pruned.join(broadcast_if_small(codes), "code", "left_semi")
 
@@ -90,24 +98,45 @@ def _known_link_codes(batch_codes: DataFrame, index_path: str, prefix_chars: int
 
 # ---- clicks ------------------------------------------------------------------------------------
 
-def distinct_click_stream(spark: SparkSession, source: str, schema, max_files: int | None = None) -> DataFrame:
-    """Click stream without redeliveries (identical copies share event_id and arrival time)."""
-    return (
-        _source(spark, source, schema, max_files)
-        .withColumn("_arrival", F.col("received_at").cast("timestamp"))
-        .withWatermark("_arrival", REDELIVERY_WINDOW)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .drop("_arrival")
-    )
+def new_clicks(batch: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """Events of a micro-batch that no earlier one had, each once; their ids go to ``out/seen_events``."""
+    day = F.coalesce(F.date_format("received_at", "yyyy-MM-dd"), F.lit("none"))
+    events = batch.dropDuplicates(["event_id"]).withColumn("arrival_day", day)
+    seen = earlier(read_partials(batch.sparkSession, f"{out}/seen_events", SEEN_EVENTS), batch_id)
+    if seen is not None:
+        days = [r[0] for r in events.select("arrival_day").distinct().collect()]  # one a day at most
+        taken = seen.where(F.col("arrival_day").isin(days)).select("event_id")
+        events = events.join(taken, "event_id", "left_anti")
+    ids = events.select("event_id", "arrival_day").repartition("arrival_day")
+    write_partial(ids, f"{out}/seen_events", batch_id, ["arrival_day"])
+    return events.select(*batch.columns)
+
+
+def _start_clicks(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
+                  handler: Callable[[DataFrame, int], None], trigger: str | None,
+                  max_files: int | None) -> StreamingQuery:
+    """Run ``handler`` on the new events of every micro-batch."""
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        events = new_clicks(batch, out, batch_id).persist()
+        try:
+            handler(events, batch_id)
+        finally:
+            events.unpersist()
+
+    return _start(_source(spark, source, schema, max_files), checkpoint, each, trigger)
 
 
 def run_click_dedup(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
                     trigger: str | None = None, max_files: int | None = None) -> StreamingQuery:
-    """Append each click event once to ``out/events`` (exactly-once file sink)."""
-    events = distinct_click_stream(spark, source, schema, max_files)
-    writer = events.writeStream.format("parquet").option("path", f"{out}/events").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-    return writer.start()
+    """Write each click event once to ``out/events``; :func:`distinct_clicks` reads them."""
+    write = lambda events, batch_id: write_partial(events, f"{out}/events", batch_id)
+    return _start_clicks(spark, source, schema, out, checkpoint, write, trigger, max_files)
+
+
+def distinct_clicks(spark: SparkSession, out: str) -> DataFrame:
+    """All click events that the stream has taken, each once."""
+    return read_partials(spark, f"{out}/events").drop("batch")
 
 
 def run_click_counters(spark: SparkSession, source: str, schema, fact: DataFrame, out: str, checkpoint: str,
@@ -127,7 +156,7 @@ def run_click_counters(spark: SparkSession, source: str, schema, fact: DataFrame
         rejects = coded.join(known, F.col("code") == F.col("_k"), "left_anti").select("event_id", "ts", "url", "ip", "code")
         write_partial(rejects, f"{out}/click_rejects", batch_id)
 
-    return _start(distinct_click_stream(spark, source, schema, max_files), checkpoint, handle, trigger)
+    return _start_clicks(spark, source, schema, out, checkpoint, handle, trigger, max_files)
 
 
 def click_state(spark: SparkSession, out: str) -> DataFrame:
@@ -158,7 +187,7 @@ def run_daily_clicks(spark: SparkSession, source: str, schema, out: str, checkpo
         write_partial(counts, f"{out}/daily_partials", batch_id)
         write_partial(batch.where(~on_time), f"{out}/late_clicks", batch_id)
 
-    return _start(distinct_click_stream(spark, source, schema, max_files), checkpoint, handle, trigger)
+    return _start_clicks(spark, source, schema, out, checkpoint, handle, trigger, max_files)
 
 
 def daily_result(spark: SparkSession, out: str, fact: DataFrame) -> DataFrame:
@@ -198,24 +227,29 @@ def feedback_result(spark: SparkSession, out: str, fact: DataFrame) -> DataFrame
 def run_send_stream(spark: SparkSession, source: str, schema, outbox: DataFrame, fact_columns: list[str],
                     out: str, checkpoint: str, trigger: str | None = None,
                     max_files: int | None = None) -> StreamingQuery:
-    """Per batch: newest reply per code to ``out/reply_partials``; outbox rows answered for the
-    first time appended once as fact rows to ``out/campaign_fact_added``; replies of unknown
+    """Per batch: newest reply per code to ``out/reply_partials``; the fact rows of its answered outbox
+    rows to ``out/campaign_fact_added`` (:func:`sent_facts` reads the newest of each); replies of unknown
     rows to ``out/send_rejects``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        newest = send.newest_replies(batch).select("feedback_code", F.struct("ts", "body").alias("r"))
-        before = earlier(read_partials(s, f"{out}/reply_partials"), batch_id)
-        write_partial(newest, f"{out}/reply_partials", batch_id)
-        first = newest if before is None else newest.join(before.select("feedback_code"), "feedback_code", "left_anti")
-        replies = first.select("feedback_code", "r.ts", "r.body")
-        sent = send.send_results(outbox, replies)
-        write_partial(send.as_fact_rows(sent, fact_columns), f"{out}/campaign_fact_added", batch_id)
+        newest = send.newest_replies(batch).select("feedback_code", "ts", "body")
+        write_partial(newest.select("feedback_code", F.struct("ts", "body").alias("r")), f"{out}/reply_partials", batch_id)
+        facts = send.as_fact_rows(send.send_results(outbox, newest), fact_columns)
+        reply = newest.select("feedback_code", F.struct("ts", "body").alias("_reply"))
+        write_partial(facts.join(reply, "feedback_code").select(*fact_columns, "_reply"),
+                      f"{out}/campaign_fact_added", batch_id)
         write_partial(send.unmatched_replies(batch, outbox), f"{out}/send_rejects", batch_id)
 
     return _start(_source(spark, source, schema, max_files), checkpoint, handle, trigger)
 
 
+def sent_facts(spark: SparkSession, out: str) -> DataFrame:
+    """One new fact row per answered outbox row, with its newest reply over all batches."""
+    rows = read_partials(spark, f"{out}/campaign_fact_added").drop("batch")
+    columns = [c for c in rows.columns if c != "_reply"]
+    return rows.groupBy("id").agg(F.max_by(F.struct(*columns), "_reply").alias("row")).select("row.*")
+
+
 def send_result(spark: SparkSession, out: str, outbox: DataFrame) -> DataFrame:
     """Answered outbox rows with their newest reply over all batches."""
     newest = merged(read_partials(spark, f"{out}/reply_partials"), ["feedback_code"], [F.max("r").alias("r")])
@@ -245,21 +279,17 @@ def run_mint_stream(spark: SparkSession, source: str, schema, outbox: DataFrame,
 
         def used_among(candidates: DataFrame) -> DataFrame:
             used = lookup_codes(candidates, index, prefix_chars)
-            if exists(s, minted_index):
-                minted = earlier(s.read.parquet(minted_index).drop("attempt"), batch_id)
+            minted = earlier(read_partials(s, minted_index, CODE_INDEX), batch_id)
+            if minted is not None:
                 used = used.unionByName(_lookup(candidates, minted, prefix_chars).select("code"))
             return used
 
         codes = mint.assign_codes(rows.select("id"), used_among, code_chars)
         minted_rows = mint.minted_rows(rows, codes, run_date)
         write_partial(minted_rows, f"{out}/campaign_outbox", batch_id)
-        write_batch_once(
-            links.codes_of(s.read.parquet(f"{out}/campaign_outbox/batch={batch_id}")).withColumn(
-                "prefix", F.substring("code", 1, prefix_chars)
-            ),
-            f"{minted_index}/batch={batch_id}",
-            partition_by=["prefix"],
-        )
+        written = read_partials(s, f"{out}/campaign_outbox").where(F.col("batch") == batch_id)
+        write_partial(links.codes_of(written).select("code", _prefix(prefix_chars).alias("prefix")),
+                      minted_index, batch_id, ["prefix"])
         write_partial(rows.select("id"), f"{out}/staging_removed", batch_id)
 
     return _start(_source(spark, source, schema, max_files), checkpoint, handle, trigger)
@@ -273,7 +303,7 @@ def minted_result(spark: SparkSession, out: str) -> DataFrame:
 # ---- customer files ----------------------------------------------------------------------------
 
 def run_ingest_stream(spark: SparkSession, landing: str, manifest: DataFrame, out: str, checkpoint: str,
-                      id_base: int = 1, trigger: str | None = None, max_files: int | None = None) -> StreamingQuery:
+                      campaign: ingest.Campaign, id_base: int = 1, trigger: str | None = None, max_files: int | None = None) -> StreamingQuery:
     """Take every new customer file once: accepted rows to ``out/campaign_staging``, rejected
     rows to ``out/quarantine``, then the file's manifest row to ``out/file_manifest``.
 
@@ -293,7 +323,7 @@ def run_ingest_stream(spark: SparkSession, landing: str, manifest: DataFrame, ou
         base = id_base if staged_before is None else max(id_base, ingest.next_id(staged_before))
         ts = utc_literal(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
         accepted = ingest.with_staging_ids(ingest.accepted_rows(taken), base)
-        write_partial(ingest.staging_rows(accepted, ts), f"{out}/campaign_staging", batch_id)
+        write_partial(ingest.staging_rows(accepted, ts, campaign), f"{out}/campaign_staging", batch_id)
         write_partial(ingest.rejected_rows(taken), f"{out}/quarantine", batch_id)
         write_partial(ingest.manifest_rows(ingest.file_counters(taken), ts, landing), f"{out}/file_manifest", batch_id)
 

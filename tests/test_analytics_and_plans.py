@@ -54,7 +54,12 @@ def test_approx_quantiles_within_rank_tolerance(spark):
 def test_adhoc_sql_is_read_only(spark):
     folder = os.path.join(data_root(), "sf0.001")
     assert admin.read_only_sql(spark, folder, "-- regions\nSELECT count(*) AS n FROM dealer_dim;").collect()[0]["n"] > 0
-    assert admin.read_only_sql(spark, folder, "SELECT 'insert; drop' AS s").collect()[0]["s"] == "insert; drop"
+    for text in ("insert; drop", "/*a*/b", "a--b"):
+        assert admin.read_only_sql(spark, folder, f"SELECT '{text}' AS s").collect()[0]["s"] == text
+    for text in ("SELECT * FROM text.`/etc/hosts`", "SELECT reflect('java.lang.System', 'getenv', 'HOME')",
+                 "SELECT `reflect`('java.lang.System', 'getenv', 'HOME')", "SELECT * FROM identifier('text.`/etc/hosts`')"):
+        with pytest.raises(ValueError):
+            admin.read_only_sql(spark, folder, text)
     for text in ("DROP TABLE dealer_dim", "SELECT 1; DROP TABLE x", "INSERT INTO t SELECT 1", "CREATE VIEW v AS SELECT 1",
                  "WITH t AS (SELECT 1 AS a) INSERT INTO x SELECT * FROM t", "SET spark.sql.ansi.enabled=false"):
         with pytest.raises(ValueError):

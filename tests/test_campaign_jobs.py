@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from linkfunnel.operators import ingest, mint
 from linkfunnel.plans import campaign_jobs
 from linkfunnel.sources import customer_csv
+from linkfunnel.sources.storage import write_once
 from linkfunnel.sources.tables import table
 from tests.conftest import data_root
 
@@ -103,7 +104,7 @@ def test_ingest_job_skips_loaded_files(spark, scratch):
     folder = os.path.join(data_root(), "sf0.01")
     out = f"{scratch}/ingest"
     staged = campaign_jobs.ingest_files(table(spark, folder, "upload_rows"), table(spark, folder, "file_manifest"), out,
-                                   load_ts=dt.datetime(2024, 12, 18, 6, 0, 0))
+                                        ingest.Campaign("a1", "u1", "https://f.example/", "https://v.example/"), load_ts=dt.datetime(2024, 12, 18, 6, 0, 0))
     loaded = {r["filename"] for r in table(spark, folder, "file_manifest").select("filename").collect()}
     files = {r["filename"] for r in staged.select("filename").distinct().collect()}
     assert files and not files & loaded
@@ -113,6 +114,33 @@ def test_ingest_job_skips_loaded_files(spark, scratch):
     rejected = spark.read.parquet(f"{out}/quarantine")
     assert sum(r["rejected"] for r in manifest) == rejected.count()
     assert staged.select("id").distinct().count() == staged.count()
+    assert staged.where("feedback_url = 'https://f.example/' AND admin_id = 'a1'").count() == staged.count()
+
+
+def test_repeated_runs_double_and_lose_nothing(spark, scratch):
+    folder = os.path.join(data_root(), "sf0.001")
+    for job, outputs in ((campaign_jobs.customer_file_ingest, ("campaign_staging", "quarantine", "file_manifest")),
+                         (campaign_jobs.mint_short_links, ("campaign_outbox", "campaign_staging")),
+                         (campaign_jobs.record_send_results, ("campaign_fact_added", "campaign_outbox", "send_rejects"))):
+        out = f"{scratch}/{job.__name__}"
+        first = sorted(map(str, job(spark, folder, out=out).collect()))
+        counts = [spark.read.parquet(f"{out}/{name}").count() for name in outputs]
+        assert sorted(map(str, job(spark, folder, out=out).collect())) == first
+        assert [spark.read.parquet(f"{out}/{name}").count() for name in outputs] == counts
+
+
+def test_a_write_that_stopped_halfway_is_not_read(spark, scratch):
+    spark.range(5).write.parquet(f"{scratch}/t")
+    os.remove(f"{scratch}/t/_SUCCESS")
+    assert write_once(spark.range(3), f"{scratch}/t").count() == 3
+    assert write_once(spark.range(9), f"{scratch}/t").count() == 3
+
+
+def test_tables_are_read_as_they_are_now(spark, scratch):
+    spark.range(5).write.parquet(f"{scratch}/dealer_dim.parquet")
+    assert table(spark, scratch, "dealer_dim").count() == 5
+    spark.range(7).write.mode("append").parquet(f"{scratch}/dealer_dim.parquet")
+    assert table(spark, scratch, "dealer_dim").count() == 12
 
 
 def test_send_job_moves_answered_rows(spark, scratch):
@@ -160,7 +188,7 @@ def test_staging_ids_unique_across_files_and_batches(spark, scratch):
             fh.write(CSV_TEXT)
     manifest = spark.createDataFrame([], "filename string")
     out, checkpoint = f"{scratch}/out", f"{scratch}/checkpoint"
-    jobs.run_ingest_stream(spark, landing, manifest, out, checkpoint, id_base=1000, max_files=1).awaitTermination()
+    jobs.run_ingest_stream(spark, landing, manifest, out, checkpoint, campaign_jobs.EXAMPLE_CAMPAIGN, id_base=1000, max_files=1).awaitTermination()
     staged = read_partials(spark, f"{out}/campaign_staging")
     ids = [r["id"] for r in staged.select("id").collect()]
     assert len(ids) == 9 and len(set(ids)) == 9 and min(ids) >= 1000

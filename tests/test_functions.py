@@ -10,6 +10,7 @@ from linkfunnel.functions.dates import DateWindow, present_date
 from linkfunnel.functions.ip import ipv4_number, strip_mapped_prefix
 from linkfunnel.functions.order import REGION_ORDER, ZONE_ORDER, order_key
 from linkfunnel.functions.text import (
+    PHONE_PATTERN,
     clean_name,
     join_name,
     link_code,
@@ -132,3 +133,10 @@ def test_utc_now_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert abs((row["now"] - dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).total_seconds()) < 300
     assert row["lit"] == dt.datetime(2024, 12, 18, 6, 0, 0)
+
+
+def test_patterns_take_no_line_end(spark):
+    texts = ["9876543210\n", "9876543210\u0085", "10.0.0.1\n", "10.0.0.1\u0085", "2024-01-01\u0085"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert df.where(F.col("t").rlike(PHONE_PATTERN)).count() == 0
+    assert df.where(ipv4_number("t").isNotNull() | present_date("t").isNotNull()).count() == 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -60,6 +61,31 @@ def test_click_dedup_and_daily_stream(spark, scratch):
     assert late.select("event_id").distinct().count() == late.count()
 
 
+def test_clicks_out_of_order_count_once(spark, scratch):
+    # Made-up events that arrive days apart in any order, some delivered again much later.
+    day = lambda k: dt.datetime(2024, 5, 1 + k * 7 % 20, 12)
+    events = [(k, day(k), day(k), f"https://s.example.net/{k:010x}", None) for k in range(40)]
+    schema = "event_id long, ts timestamp_ntz, received_at timestamp_ntz, url string, ip string"
+    out, source = f"{scratch}/out", f"{scratch}/source"
+    for n, rows in enumerate((events[20:], events[:20] + events[25:30], events[5:8])):
+        spark.createDataFrame(rows, schema).repartition(4).write.parquet(f"{source}/part-{n}")
+        jobs.run_click_dedup(spark, source, spark.createDataFrame(rows, schema).schema, out, f"{scratch}/checkpoint",
+                             max_files=3).awaitTermination()
+    assert sorted(r.event_id for r in jobs.distinct_clicks(spark, out).collect()) == list(range(40))
+
+
+def test_minting_with_few_and_only_digit_codes(spark, scratch):
+    staging = table(spark, FOLDER, "campaign_staging").limit(3)
+    outbox, fact = table(spark, FOLDER, "campaign_outbox"), table(spark, FOLDER, "campaign_fact")
+    digits = fact.limit(1).withColumn("feedback_code", F.lit("0123456789")).withColumn("video_code", F.lit("1123456789"))
+    staging.write.parquet(f"{scratch}/source/part-0")
+    for name, known in (("empty", fact.limit(0)), ("digits", digits)):
+        out = f"{scratch}/{name}"
+        jobs.run_mint_stream(spark, f"{scratch}/source", staging.schema, outbox.limit(0), known, out, f"{out}-checkpoint",
+                             "2024-12-18").awaitTermination()
+        assert jobs.minted_result(spark, out).count() == 3
+
+
 def test_feedback_stream_equals_batch(spark, scratch):
     posts, fact = table(spark, FOLDER, "feedback_log"), table(spark, FOLDER, "campaign_fact")
     out = f"{scratch}/out"
@@ -77,8 +103,10 @@ def test_send_stream_equals_batch(spark, scratch):
               lambda s, c: jobs.run_send_stream(spark, s, replies.schema, outbox, fact_columns, out, c, max_files=1),
               scratch)
     assert rows_of(jobs.send_result(spark, out, outbox)) == rows_of(send.send_results(outbox, replies))
-    added = spark.read.parquet(f"{out}/campaign_fact_added")
-    assert added.select("id").distinct().count() == added.count() == send.send_results(outbox, replies).count()
+    added = jobs.sent_facts(spark, out)
+    assert added.columns == fact_columns
+    # Failed first replies included: the fact has the newest one.
+    assert rows_of(added.select("id", "response")) == rows_of(send.send_results(outbox, replies).select("id", "response"))
 
 
 def test_mint_stream_mints_each_row_once(spark, scratch):
