@@ -31,18 +31,16 @@ CROSSOVERS = 24
 #: Sequences filled less than this share are packed once more across blocks.
 WELL_FILLED = 0.995
 #: Bytes of remembered words per Python worker; beyond them it starts anew.
-CACHE_BYTES = 250 << 20
+CACHE_BYTES = 330 << 20
 
 
 class WordTokenizer:
-    """Token ids of texts by a tokenizer that never joins text across white space.
+    """Token ids of texts by a tokenizer that ignores case and never joins text across white space, nor
+    letters with punctuation.
 
     Ids of a word are kept, so each worker runs the tokenizer once per distinct word.
     """
 
-    #: A special token of the file, put between words to encode many at once.
-    MARK = "<|startoftext|>"
-
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
@@ -50,7 +48,8 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.mark = self.tokenizer.token_to_id(self.MARK)
+        self.word_end = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.word_end[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
         self.held = 0
 
@@ -69,18 +68,27 @@ class WordTokenizer:
         if self.held > CACHE_BYTES:
             self.known.clear()
             self.held = 0
-        new = [w for w in set(words).difference(self.known)]
-        plain = [w for w in new if self.MARK.encode() not in w]
-        if self.mark is None:
-            plain = []
-        for w in set(new).difference(plain):
+        new = {w: self._parts(w.lower()) for w in set(words).difference(self.known)}
+        asked = {part for parts in new.values() for part in parts}.difference(self.known)
+        letters = [w for w in asked if w.decode().lower().isalpha()]
+        ids = np.frombuffer(self._ids(b" ".join(letters).decode()), "<u4")
+        ends = np.flatnonzero(self.word_end[ids]).tolist()
+        if len(ends) != len(letters):  # rare letters that come apart: each word on its own
+            letters = ends = []
+        for w, a, b in zip(letters, [0, *(e + 1 for e in ends)], ends):
+            self.known[w] = ids[a:b + 1].tobytes()
+        for w in asked.difference(letters):
             self.known[w] = self._ids(w.decode())
-        if plain:
-            ids = np.frombuffer(self._ids(f" {self.MARK} ".join(map(bytes.decode, plain))), "<u4")
-            ends = np.flatnonzero(ids == self.mark).tolist()
-            for w, a, b in zip(plain, [0, *(e + 1 for e in ends)], [*ends, len(ids)]):
-                self.known[w] = ids[a:b].tobytes()
-        self.held += sum(200 + 5 * len(w) for w in new)
+        for w, parts in new.items():
+            self.known[w] = self.known[parts[0]] if len(parts) == 1 else b"".join([self.known[p] for p in parts])
+        self.held += sum(180 + 3 * len(w) for w in new)
+
+    @staticmethod
+    def _parts(word: bytes) -> tuple[bytes, ...]:
+        """A word in lower case, without the full stop or comma that follows its letters, and that."""
+        if word[-1:] in (b".", b",") and word[:-1].decode().lower().isalpha():
+            return word[:-1], word[-1:]
+        return (word,)
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
