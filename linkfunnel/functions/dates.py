@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from linkfunnel.functions.text import strip_ws
 
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIME_TEXT = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])(?: ([AP]M))?\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -70,6 +71,16 @@ def hours_between(later: Column | str, earlier: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", utc(earlier), utc(later)) / F.lit(3_600_000_000.0)
 
 
+def seconds_of_day(col: Column | str) -> Column:
+    """Seconds since midnight of a time text, 'HH:mm:ss' or 'h:mm:ss AM' / 'h:mm:ss PM'; NULL when it is neither."""
+    t = strip_ws(col)
+    part = lambda k: F.regexp_extract(t, _TIME_TEXT, k)
+    hour, half = F.nullif(part(1), F.lit("")).cast("int"), part(4)
+    hour24 = F.when((half == "") & (F.length(part(1)) == 2) & (hour < 24), hour).when(
+        (half != "") & hour.between(1, 12), hour % 12 + F.when(half == "PM", 12).otherwise(0))
+    return F.when(t.rlike(_TIME_TEXT), hour24 * 3600 + part(2).try_cast("int") * 60 + part(3).try_cast("int"))
+
+
 def shift_date_text(col: Column | str, days: int) -> Column:
     """A yyyy-MM-dd text date moved by ``days``, zero-padded; NULL when the text is no date."""
     return F.date_format(F.date_add(present_date(col), days), "yyyy-MM-dd")

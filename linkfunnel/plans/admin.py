@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linkfunnel.functions.dates import present_date, week_start
 from linkfunnel.functions.order import REGION_ORDER, ZONE_ORDER, order_key
+from linkfunnel.functions.text import strip_ws
 from linkfunnel.operators import changes, territory
 from linkfunnel.operators.drilldown import beside
 from linkfunnel.sources.storage import run_dir, write_version
@@ -113,6 +114,14 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def form_choice_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Departments, regions and zones that forms offer to choose from: list_name, value."""
+    users, dealers = table(spark, folder, "app_users"), table(spark, folder, "dealer_dim")
+    lists = [rows.select(F.lit(name).alias("list_name"), strip_ws(name).alias("value"))
+             for rows, name in ((users, "department"), (dealers, "region"), (dealers, "zone"))]
+    return lists[0].union(lists[1]).union(lists[2]).where("value <> ''").distinct()
+
+
 # ---- ad-hoc SQL --------------------------------------------------------------------------------
 
 # Statements that only read: a query, optionally with a WITH clause, and nothing after it.

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkfunnel.functions.dates import DateWindow
-from linkfunnel.functions.text import normalize_code, strip_ws
+from linkfunnel.functions.dates import DateWindow, as_date, present_date, seconds_of_day, utc, week_start
+from linkfunnel.functions.text import normalize_code, shorter_than_bytes, strip_ws
 from linkfunnel.operators import links, rollup
 from linkfunnel.sources.tables import broadcast_if_small, silver_fact, table
 
@@ -54,6 +54,23 @@ def dealer_code_normalized_match(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def short_text_audit(spark: SparkSession, folder: str, limit: int = 60) -> DataFrame:
+    """Per feedback question: answers given, those under ``limit`` bytes and longer ones, and the
+    longest, to find where customers write freely. Blank answers don't count."""
+    measures = []
+    for q in range(1, 6):
+        answer = F.col(f"answer{q}")
+        given, short = strip_ws(answer) != "", shorter_than_bytes(answer, limit)
+        measures.append(F.struct(
+            F.lit(q).alias("question"),
+            F.count_if(given).alias("answers_given"),
+            F.count_if(given & short).alias("short_answers"),
+            F.count_if(given & ~short).alias("long_answers"),
+            F.coalesce(F.max(F.when(given, F.octet_length(answer))), F.lit(0)).cast("long").alias("longest_bytes"),
+        ))
+    return table(spark, folder, "feedback_log").agg(F.array(*measures).alias("m")).select(F.inline("m"))
+
+
 # ---- funnel analytics --------------------------------------------------------------------------
 
 def file_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,3 +216,53 @@ def feedback_answers_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return tagged.select("region", F.explode(answers).alias("a")).groupBy(
         "region", F.col("a.question").cast("int").alias("question"), F.col("a.answer").alias("answer")
     ).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def send_latency_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per outbox day: rows, rows the vendor answered, and the average, median and greatest seconds
+    from a row's date and time to its newest reply.
+
+    Rows without a valid time count as answered but have no delay.
+    """
+    newest = table(spark, folder, "send_response").groupBy("feedback_code").agg(F.max(utc("ts")).alias("replied"))
+    rows = table(spark, folder, "campaign_outbox").select(
+        present_date("cdate").alias("day"), seconds_of_day("ctime").alias("at"), "feedback_code"
+    ).where(F.col("day").isNotNull())
+    since_midnight = F.timestamp_diff("MICROSECOND", F.col("day").cast("timestamp_ntz"), F.col("replied"))
+    delay = since_midnight - F.col("at") * F.lit(1_000_000).cast("long")  # whole microseconds add up exactly
+    return rows.join(newest, "feedback_code", "left").withColumn("delay", delay).groupBy("day").agg(
+        F.count(F.lit(1)).alias("outbox_rows"),
+        F.count("replied").alias("answered"),
+        (F.avg("delay") / 1e6).alias("avg_seconds"),
+        (F.median("delay") / 1e6).alias("median_seconds"),
+        (F.max("delay") / 1e6).alias("max_seconds"),
+    )
+
+
+def weekly_cohort_response(spark: SparkSession, folder: str, as_of: str = "2024-12-18") -> DataFrame:
+    """Per week of sending and week since: rows sent, and how many had clicked or answered by then, so
+    that campaigns of different age compare.
+
+    Rows are first counted by the week of each event; only those counts are spread over later weeks.
+    """
+    today = F.lit(as_date(as_of))
+    week = F.col("send_week")
+
+    def weeks_after(event: str):
+        late = F.floor(F.datediff(F.col(event), week) / 7).cast("int")
+        return F.when(F.col(event) <= today, F.greatest(late, F.lit(0)))
+
+    sent = _fact(spark, folder).where(F.col("cdate") <= today).withColumn("send_week", week_start(F.col("cdate")))
+    counted = sent.groupBy("send_week", weeks_after("f_click_date").alias("click"),
+                           weeks_after("feedback_date").alias("answer")).agg(F.count(F.lit(1)).alias("n"))
+    names = ("sent", "clicked", "answered")
+    events = F.array(*[
+        F.struct(at.alias("since"), *[(F.col("n") if m == name else F.lit(0).cast("long")).alias(m) for m in names])
+        for name, at in zip(names, (F.lit(0), F.col("click"), F.col("answer")))
+    ])
+    sums = [F.sum(m).alias(m) for m in names]
+    by_week = counted.select("send_week", F.inline(events)).where("since IS NOT NULL").groupBy("send_week", "since").agg(*sums)
+    last = F.floor(F.datediff(today, week) / 7).cast("int")
+    spread = by_week.select("send_week", F.explode(F.sequence("since", last)).alias("week_no"), *names)
+    out = spread.groupBy("send_week", "week_no").agg(*sums)
+    return out.withColumn("click_rate", F.col("clicked").cast("double") / F.col("sent"))

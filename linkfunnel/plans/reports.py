@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linkfunnel.functions.dates import DateWindow
 from linkfunnel.functions.metrics import event_date_metrics, state_metrics
+from linkfunnel.functions.order import REGION_ORDER, order_key
 from linkfunnel.operators import dashboard, drilldown, rollup, territory
 from linkfunnel.sources.layout import prune_to_sends
 from linkfunnel.sources.tables import silver_fact, table
@@ -204,3 +205,48 @@ def drill_with_territory_metrics(
 def region_metric_count(spark: SparkSession, folder: str, metric: str = "video_click_count") -> DataFrame:
     """Drill rows meeting ``metric`` counted per dealer region."""
     return drilldown.metric_count_by(_fact(spark, folder), _dealers(spark, folder), "region", metric)
+
+
+def drill_page_after(
+    spark: SparkSession,
+    folder: str,
+    region: str = "total",
+    metric: str = "total_feedback_click_count",
+    date_from: str | None = "2024-06-01",
+    date_to: str | None = RANGE_TO,
+    after: tuple | None = ("North", 10000000150, None, None, None),
+    limit: int = 10,
+) -> DataFrame:
+    """The region drill-down page after a given row, which may be gone by now; None starts at the top.
+
+    ``after`` is the last row seen: dealer_region, id, dealer_zone, dealer_city, dealer_name. Identical
+    rows show once, so pages that follow each other give every row exactly once.
+    """
+    rows = drilldown.drill_rows(
+        _fact(spark, folder), _dealers(spark, folder).distinct(), "region", metric, region,
+        send_window=DateWindow.optional(date_from, date_to),
+    ).drop("_level")
+    place = order_key("dealer_region", REGION_ORDER)
+    names = ("dealer_region", "id", "dealer_zone", "dealer_city", "dealer_name")
+    keyed = rows.withColumn("page_key", F.struct(place.alias("place"), *names))
+    if after is not None:
+        after = (REGION_ORDER.index(after[0]) + 1 if after[0] in REGION_ORDER else 0, *after)
+        kinds = keyed.schema["page_key"].dataType.fields
+        bound = F.struct(*[F.lit(v).cast(k.dataType).alias(k.name) for v, k in zip(after, kinds)])
+        keyed = keyed.where(F.col("page_key") > bound)
+    return keyed.distinct().orderBy("page_key").limit(limit).drop("page_key")
+
+
+def user_territory_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time funnel state counts of every user's regions and zones: user_id, kind, name and the counts.
+
+    Each region and zone is counted once, then given to all users who may see it.
+    """
+    grants = territory.current_grants(table(spark, folder, "user_territory").where("user_id IS NOT NULL"))
+    names = territory.explode_territories(grants).select("user_id", "kind", "name").distinct()
+    counts = [
+        rollup.funnel_rollup(_fact(spark, folder), _dealers(spark, folder), level, state_metrics(), with_dealer_count=False)
+        .withColumnRenamed(level, "name").withColumn("kind", F.lit(level))
+        for level in ("region", "zone")
+    ]
+    return names.join(counts[0].unionByName(counts[1]), ["kind", "name"]).select("user_id", "kind", "name", *state_metrics())

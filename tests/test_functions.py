@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from linkfunnel.functions.dates import DateWindow, present_date
+from linkfunnel.functions.dates import DateWindow, present_date, seconds_of_day
 from linkfunnel.functions.ip import ipv4_number, strip_mapped_prefix
 from linkfunnel.functions.order import REGION_ORDER, ZONE_ORDER, order_key
 from linkfunnel.functions.text import (
@@ -140,3 +140,10 @@ def test_patterns_take_no_line_end(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert df.where(F.col("t").rlike(PHONE_PATTERN)).count() == 0
     assert df.where(ipv4_number("t").isNotNull() | present_date("t").isNotNull()).count() == 0
+
+
+def test_seconds_of_day(spark):
+    cases = {"00:00:00": 0, " 23:59:59 ": 86399, "12:05:00 AM": 300, "12:05:00 PM": 43500, "1:00:01 PM": 46801,
+             "24:00:00": None, "13:00:00 PM": None, "9:00:00": None, "": None, None: None, "10:60:00": None}
+    df = spark.createDataFrame([(k, v) for k, v in cases.items()], "t string, want int")
+    assert df.where(~seconds_of_day("t").eqNullSafe(F.col("want"))).collect() == []

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from linkfunnel.functions.dates import DateWindow
 from linkfunnel.functions.metrics import event_date_metrics, state_metrics
 from linkfunnel.operators import dashboard, drilldown, rollup
+from linkfunnel.plans import reports
 from linkfunnel.sources.tables import silver_fact
+from tests.conftest import data_root
 
 DEALERS = [
     # code, region, zone, city
@@ -156,3 +160,14 @@ def test_key_set_pages_equal_offset_pages(fact, dealers):
         after = page[-1]["page_key"]
     # The repeated dealer row D2 makes two identical rows; neither is lost at a page boundary.
     assert pages == by_offset and len(pages) == rows.count()
+
+
+def test_pages_after_a_row_give_every_row_once(spark):
+    folder, seen, after = os.path.join(data_root(), "odd"), [], None
+    columns = ["dealer_region", "id", "dealer_zone", "dealer_city", "dealer_name"]
+    whole = reports.drill_page_after(spark, folder, after=None, limit=100_000).collect()
+    step = max(1, len(whole) // 3)
+    while rows := reports.drill_page_after(spark, folder, after=after, limit=step).collect():
+        seen += rows
+        after = tuple(rows[-1][c] for c in columns)
+    assert seen == whole and len(seen) == len(set(seen)) > 0
