@@ -50,12 +50,14 @@ def territory_names(grant_rows: DataFrame, level: str) -> DataFrame:
     )
 
 
-def user_names(grants: DataFrame, level: str) -> DataFrame:
-    """Names granted at ``level`` by the newest grant of the log, marked for broadcast.
+def user_names(grants: DataFrame, level: str, user_id: str | None = None) -> DataFrame:
+    """Names granted at ``level`` by the newest grant of ``user_id``, or of the whole log without one,
+    marked for broadcast.
 
     They come from a single grant row, so their size is bounded by that row's list text.
     """
-    return F.broadcast(territory_names(latest_grant(grants), level))
+    own = grants if user_id is None else grants.where(F.col("user_id") == F.lit(user_id))
+    return F.broadcast(territory_names(latest_grant(own), level))
 
 
 def explode_territories(current: DataFrame) -> DataFrame:

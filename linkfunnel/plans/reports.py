@@ -1,7 +1,8 @@
 """Territory reports: rollups, dashboards and drill-downs over the campaign tables in a folder.
 
 Each job takes (spark, folder) plus keyword parameters; the defaults are the standing report
-configuration (report date 2024-12-18, the fortnight up to it, default page sizes).
+configuration (report date 2024-12-18, the fortnight up to it, default page sizes). User reports
+take a ``user_id``; without one they serve the user of the newest grant.
 """
 
 from __future__ import annotations
@@ -29,9 +30,15 @@ def _dealers(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "dealer_dim")
 
 
-def _user_names(spark: SparkSession, folder: str, level: str) -> DataFrame:
-    """Names granted to the user of the newest grant in the log."""
-    return territory.user_names(table(spark, folder, "user_territory"), level)
+def _sent_fact(spark: SparkSession, folder: str, date_from: str | None, date_to: str | None) -> DataFrame:
+    """Fact rows sent in [from, to], or all of them unless both dates are given."""
+    fact, window = _fact(spark, folder), DateWindow.optional(date_from, date_to)
+    return fact if window is None else prune_to_sends(fact, window).where(window.contains(F.col("cdate")))
+
+
+def _user_names(spark: SparkSession, folder: str, level: str, user_id: str | None) -> DataFrame:
+    """Names granted to ``user_id``, or to the user of the newest grant in the log without one."""
+    return territory.user_names(table(spark, folder, "user_territory"), level, user_id)
 
 
 def region_rollup_range(spark: SparkSession, folder: str, date_from: str = RANGE_FROM, date_to: str = RANGE_TO) -> DataFrame:
@@ -73,7 +80,9 @@ def zone_rollup_range_paged(
     return rollup.page(out, "zone", page, limit)
 
 
-def _user_rollup(spark: SparkSession, folder: str, level: str, cohort: DateWindow | None) -> DataFrame:
+def _user_rollup(
+    spark: SparkSession, folder: str, level: str, cohort: DateWindow | None, user_id: str | None
+) -> DataFrame:
     fact = _fact(spark, folder)
     if cohort is not None:
         fact = prune_to_sends(fact, cohort).where(cohort.contains(F.col("cdate")))
@@ -82,29 +91,33 @@ def _user_rollup(spark: SparkSession, folder: str, level: str, cohort: DateWindo
         _dealers(spark, folder),
         level,
         state_metrics(),
-        territories=_user_names(spark, folder, level),
+        territories=_user_names(spark, folder, level, user_id),
         with_dealer_count=False,
     )
 
 
-def user_zone_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def user_zone_rollup(spark: SparkSession, folder: str, user_id: str | None = None) -> DataFrame:
     """All-time funnel state counts per zone of the current user's zones."""
-    return _user_rollup(spark, folder, "zone", None)
+    return _user_rollup(spark, folder, "zone", None, user_id)
 
 
-def user_region_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def user_region_rollup(spark: SparkSession, folder: str, user_id: str | None = None) -> DataFrame:
     """All-time funnel state counts per region of the current user's regions."""
-    return _user_rollup(spark, folder, "region", None)
+    return _user_rollup(spark, folder, "region", None, user_id)
 
 
-def user_zone_cohort(spark: SparkSession, folder: str, date_from: str = RANGE_FROM, date_to: str = RANGE_TO) -> DataFrame:
+def user_zone_cohort(
+    spark: SparkSession, folder: str, date_from: str = RANGE_FROM, date_to: str = RANGE_TO, user_id: str | None = None
+) -> DataFrame:
     """Funnel state counts per user zone over rows sent (cdate) in [from, to]."""
-    return _user_rollup(spark, folder, "zone", DateWindow.required(date_from, date_to))
+    return _user_rollup(spark, folder, "zone", DateWindow.required(date_from, date_to), user_id)
 
 
-def user_region_cohort(spark: SparkSession, folder: str, date_from: str = RANGE_FROM, date_to: str = RANGE_TO) -> DataFrame:
+def user_region_cohort(
+    spark: SparkSession, folder: str, date_from: str = RANGE_FROM, date_to: str = RANGE_TO, user_id: str | None = None
+) -> DataFrame:
     """Funnel state counts per user region over rows sent (cdate) in [from, to]."""
-    return _user_rollup(spark, folder, "region", DateWindow.required(date_from, date_to))
+    return _user_rollup(spark, folder, "region", DateWindow.required(date_from, date_to), user_id)
 
 
 def admin_dashboard(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
@@ -138,10 +151,18 @@ def admin_zone_drilldown(
 
 
 def admin_region_drilldown(
-    spark: SparkSession, folder: str, region: str = "North", metric: str = "total_feedback_click_count", page: int = 1, limit: int = 10
+    spark: SparkSession,
+    folder: str,
+    region: str = "North",
+    metric: str = "total_feedback_click_count",
+    page: int = 1,
+    limit: int = 10,
+    date_from: str | None = None,
+    date_to: str | None = None,
 ) -> DataFrame:
-    """A page of customer rows meeting ``metric`` in one dealer region, all time."""
-    rows = drilldown.drill_rows(_fact(spark, folder), _dealers(spark, folder), "region", metric, region)
+    """A page of customer rows meeting ``metric`` in one dealer region, sent in
+    [from, to] when both are given."""
+    rows = drilldown.drill_rows(_sent_fact(spark, folder, date_from, date_to), _dealers(spark, folder), "region", metric, region)
     return drilldown.drill_page(rows, "region", page, limit)
 
 
@@ -154,57 +175,87 @@ def user_region_drilldown(
     date_to: str | None = RANGE_TO,
     page: int = 1,
     limit: int = 10,
+    user_id: str | None = None,
 ) -> DataFrame:
     """A page of customer rows meeting ``metric`` in the current user's regions, sent in
     [from, to] when both are given."""
     rows = drilldown.drill_rows(
         _fact(spark, folder), _dealers(spark, folder), "region", metric, region,
-        territories=_user_names(spark, folder, "region"),
+        territories=_user_names(spark, folder, "region", user_id),
         send_window=DateWindow.optional(date_from, date_to),
     )
     return drilldown.drill_page(rows, "region", page, limit)
 
 
 def user_zone_drilldown(
-    spark: SparkSession, folder: str, zone: str = "total", metric: str = "feedback_sms_video_count", page: int = 1, limit: int = 10
+    spark: SparkSession,
+    folder: str,
+    zone: str = "total",
+    metric: str = "feedback_sms_video_count",
+    page: int = 1,
+    limit: int = 10,
+    date_from: str | None = None,
+    date_to: str | None = None,
+    user_id: str | None = None,
 ) -> DataFrame:
-    """A page of customer rows meeting ``metric`` in the current user's zones, all time."""
+    """A page of customer rows meeting ``metric`` in the current user's zones, sent in
+    [from, to] when both are given."""
     rows = drilldown.drill_rows(
-        _fact(spark, folder), _dealers(spark, folder), "zone", metric, zone,
-        territories=_user_names(spark, folder, "zone"),
+        _sent_fact(spark, folder, date_from, date_to), _dealers(spark, folder), "zone", metric, zone,
+        territories=_user_names(spark, folder, "zone", user_id),
     )
     return drilldown.drill_page(rows, "zone", page, limit)
 
 
-def drilldown_sub_total(spark: SparkSession, folder: str) -> DataFrame:
+def drilldown_sub_total(spark: SparkSession, folder: str, user_id: str | None = None) -> DataFrame:
     """All dealers of the current user's regions with their rows and each region's metric sum."""
     return drilldown.sub_total_rows(
-        _fact(spark, folder), _dealers(spark, folder), "region", _user_names(spark, folder, "region")
+        _fact(spark, folder), _dealers(spark, folder), "region", _user_names(spark, folder, "region", user_id)
     )
 
 
 def drilldown_page_totals(
-    spark: SparkSession, folder: str, region: str = "North", metric: str = "total_feedback_click_count", page: int = 1, limit: int = 10
+    spark: SparkSession,
+    folder: str,
+    region: str = "North",
+    metric: str = "total_feedback_click_count",
+    page: int = 1,
+    limit: int = 10,
+    date_from: str | None = None,
+    date_to: str | None = None,
 ) -> DataFrame:
     """Page envelope of the region drill-down: total rows, distinct dealers, page count."""
-    rows = drilldown.drill_rows(_fact(spark, folder), _dealers(spark, folder), "region", metric, region)
+    rows = drilldown.drill_rows(_sent_fact(spark, folder, date_from, date_to), _dealers(spark, folder), "region", metric, region)
     return drilldown.page_totals(rows, page, limit)
 
 
 def drill_with_territory_metrics(
-    spark: SparkSession, folder: str, region: str = "North", metric: str = "video_click_count", page: int = 1, limit: int = 10
+    spark: SparkSession,
+    folder: str,
+    region: str = "North",
+    metric: str = "video_click_count",
+    page: int = 1,
+    limit: int = 10,
+    date_from: str | None = None,
+    date_to: str | None = None,
 ) -> DataFrame:
     """A region drill-down page with the region's four funnel counts on every row."""
-    fact, dealers = _fact(spark, folder), _dealers(spark, folder)
+    fact, dealers = _sent_fact(spark, folder, date_from, date_to), _dealers(spark, folder)
     rows = drilldown.drill_rows(fact, dealers, "region", metric, region)
     page_rows = drilldown.drill_page(rows, "region", page, limit).select("id", "dealer_code", "dealer_region")
     metrics = drilldown.territory_metric_counts(fact, dealers, "region", region)
     return drilldown.with_territory_metrics(page_rows, metrics)
 
 
-def region_metric_count(spark: SparkSession, folder: str, metric: str = "video_click_count") -> DataFrame:
+def region_metric_count(
+    spark: SparkSession,
+    folder: str,
+    metric: str = "video_click_count",
+    date_from: str | None = None,
+    date_to: str | None = None,
+) -> DataFrame:
     """Drill rows meeting ``metric`` counted per dealer region."""
-    return drilldown.metric_count_by(_fact(spark, folder), _dealers(spark, folder), "region", metric)
+    return drilldown.metric_count_by(_sent_fact(spark, folder, date_from, date_to), _dealers(spark, folder), "region", metric)
 
 
 def drill_page_after(

@@ -171,3 +171,30 @@ def test_pages_after_a_row_give_every_row_once(spark):
         seen += rows
         after = tuple(rows[-1][c] for c in columns)
     assert seen == whole and len(seen) == len(set(seen)) > 0
+
+
+def test_reports_for_a_chosen_user_and_dates(spark, scratch):
+    def save(rows, schema, name):
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}.parquet")
+
+    save([(c, f"name {c}", r, z, ci) for c, r, z, ci in DEALERS],
+         "dealer_code string, dealer_name string, region string, zone string, city string", "dealer_dim")
+    save([(*row, "x", "9876543210", "m") for row in FACT],
+         "id long, " + ", ".join(f"{c} string" for c in [*FACT_COLS[1:], "cust_name", "mobile", "model_name"]), "campaign_fact")
+    save([(1, "u1", "North", "UP"), (2, "u2", "South, East", "West")],
+         "change_id long, user_id string, region_name string, location string", "user_territory")
+    regions = lambda **user: {r.region for r in reports.user_region_rollup(spark, scratch, **user).collect()}
+    assert regions(user_id="u1") == {"North"}
+    assert regions() == regions(user_id="u2") == {"South", "East"}
+    assert regions(user_id="nobody") == set()
+    ids = lambda df: [r.id for r in df.collect()]
+    video = {"metric": "video_send_count", "limit": 50}
+    assert ids(reports.user_zone_drilldown(spark, scratch, user_id="u1", **video)) == [1, 2]
+    day = {"date_from": "2024-12-03", "date_to": "2024-12-03"}
+    assert ids(reports.user_zone_drilldown(spark, scratch, user_id="u1", **video, **day)) == [1]
+    assert ids(reports.admin_region_drilldown(spark, scratch, **video, **day)) == [1]
+    assert reports.drilldown_page_totals(spark, scratch, **video, **day).first().total_rows == 1
+    counts = {r.region: r.metric_count for r in reports.region_metric_count(spark, scratch, "video_send_count", **day).collect()}
+    assert counts == {"North": 1}
+    shown = reports.drill_with_territory_metrics(spark, scratch, region="total", **video, **day).collect()
+    assert [(r.id, r.video_send_count) for r in shown] == [(1, 1)]
