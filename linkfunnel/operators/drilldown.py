@@ -185,18 +185,20 @@ def sub_total_rows(fact: DataFrame, dealers: DataFrame, level: str, territories:
     # facts, so the fact side is never shuffled for it.
     d = broadcast_if_small(d)
     matched = f.join(d, F.col("d_code") == F.col("dealer_code"))
-    fact_codes = broadcast_if_small(fact.select(F.col("dealer_code").alias("f_code")).distinct())
-    lonely = d.join(fact_codes, F.col("d_code") == F.col("f_code"), "left_anti").select(
+    # Points are summed per dealer code once; the territory sums and the dealers without facts both
+    # come from that.
+    per_code = f.groupBy(F.col("dealer_code").alias("f_code")).agg(F.sum("_points").alias("_points"))
+    known = d.join(per_code, F.col("d_code") == F.col("f_code"), "left")
+    sums = known.groupBy("_level").agg(F.coalesce(F.sum("_points"), F.lit(0)).cast("long").alias("sub_total"))
+    lonely = known.where(F.col("f_code").isNull()).select(
         F.lit(None).cast("long").alias("id"),
         F.lit(None).cast("string").alias("dealer_code"),
-        F.lit(None).cast("int").alias("_points"),
         "d_code",
         "dealer_region",
         "dealer_zone",
         "_level",
     )
-    rows = matched.unionByName(lonely)
-    sums = rows.groupBy("_level").agg(F.coalesce(F.sum("_points"), F.lit(0)).cast("long").alias("sub_total"))
+    rows = matched.drop("_points").unionByName(lonely)
     # One row per listed territory, so bounded by the user's list.
     return rows.join(F.broadcast(sums), "_level", "left").select(
         "id",
