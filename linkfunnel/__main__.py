@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from linkfunnel.plans import admin, audits, campaign_jobs, clicks, reports
+from linkfunnel.plans import admin, audits, campaign_jobs, campaign_run, clicks, reports
 from linkfunnel.session import build_session
 
-MODULES = (reports, campaign_jobs, clicks, admin, audits)
+MODULES = (reports, campaign_jobs, campaign_run, clicks, admin, audits)
 
 
 def jobs() -> dict:

@@ -81,6 +81,11 @@ def seconds_of_day(col: Column | str) -> Column:
     return F.when(t.rlike(_TIME_TEXT), hour24 * 3600 + part(2).try_cast("int") * 60 + part(3).try_cast("int"))
 
 
+def joined_time(date: Column | str, time: Column | str) -> Column:
+    """A date and a time text as one UTC wall clock; NULL when either is missing or invalid."""
+    return F.timestamp_add("SECOND", seconds_of_day(time), _c(date).cast("timestamp_ntz"))
+
+
 def shift_date_text(col: Column | str, days: int) -> Column:
     """A yyyy-MM-dd text date moved by ``days``, zero-padded; NULL when the text is no date."""
     return F.date_format(F.date_add(present_date(col), days), "yyyy-MM-dd")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from linkfunnel.functions.dates import utc_date_text, utc_time_text
 from linkfunnel.functions.text import strip_ws
 from linkfunnel.operators import geo, links
+from linkfunnel.sources.storage import write_once
 from linkfunnel.sources.tables import broadcast_if_small
 
 _CLICK_SIDES = {
@@ -59,8 +60,7 @@ def _apply_updates(fact: DataFrame, updates: DataFrame, values: dict[str, Column
     wide fact is not shuffled at all; above it the join shuffles on id.
     """
     if stage is not None:
-        updates.write.parquet(stage)
-        updates = fact.sparkSession.read.parquet(stage)
+        updates = write_once(updates, stage)
     out = fact.join(broadcast_if_small(updates), "id", "left").withColumns(values)
     return out.select(*fact.columns)
 

@@ -9,11 +9,11 @@ with the link dimension then sees one row per code.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkfunnel.functions.dates import hours_between, utc_date, utc_hour
-from linkfunnel.functions.text import link_code
+from linkfunnel.functions.text import link_code, strip_ws
 from linkfunnel.sources.tables import broadcast_if_small
 
 FEEDBACK, VIDEO = "feedback", "video"
@@ -153,6 +153,33 @@ def late_report(clicks: DataFrame, late_after_hours: float = 48.0) -> DataFrame:
     )
 
 
+def response_paths(fact: DataFrame, clicks: DataFrame, posts: DataFrame) -> DataFrame:
+    """Fact rows by the order in which their customers watched the video, opened the form and answered.
+
+    Clicks and posts are first cut to the earliest time per code, so a hot link is one row before it meets the
+    fact. A video code that is also a feedback code has no video clicks.
+    """
+    clicked = click_codes(clicks).where(F.col("code").isNotNull()).groupBy("code").agg(F.min("ts").alias("clicked"))
+    posted = posts.groupBy(strip_ws("code").alias("code")).agg(F.min("ts").alias("posted"))
+    firsts = clicked.join(posted, "code", "full_outer")
+    forms = fact.select(F.col("feedback_code").alias("code"), F.lit(True).alias("_form")).distinct()
+    by_form = firsts.select(F.col("code").alias("feedback_code"), F.col("clicked").alias("form"),
+                            F.col("posted").alias("_posted_form"))
+    by_video = firsts.join(forms, "code", "left").select(
+        F.col("code").alias("video_code"), F.when(F.col("_form").isNull(), F.col("clicked")).alias("video"),
+        F.col("posted").alias("_posted_video"))
+    rows = fact.select("feedback_code", "video_code").join(by_form, "feedback_code", "left").join(
+        by_video, "video_code", "left").withColumn("answer", F.least("_posted_form", "_posted_video"))
+    steps = F.array(*(F.struct(F.col(c).alias("at"), F.lit(k).alias("k"), F.lit(c).alias("step"))
+                      for k, c in enumerate(("video", "form", "answer"))))
+    taken = F.array_sort(F.filter(steps, lambda s: s["at"].isNotNull()))
+    path = F.array_join(F.transform(taken, lambda s: s["step"]), ">")
+    counts = rows.groupBy(F.when(path == "", F.lit("none")).otherwise(path).alias("path")).agg(
+        F.count(F.lit(1)).alias("customers"))
+    # A few rows, one per path, so one task may add them up.
+    return counts.withColumn("share", F.col("customers") / F.sum("customers").over(Window.partitionBy()))
+
+
 def top_links(counts: DataFrame, k: int) -> DataFrame:
     """The ``k`` links with most clicks (ties by code), ranked 1..k."""
     top = counts.orderBy(F.col("clicks").desc(), F.col("code")).limit(k)
@@ -161,6 +188,4 @@ def top_links(counts: DataFrame, k: int) -> DataFrame:
 
 def ranked(top: DataFrame, order) -> DataFrame:
     """Rank 1..n over an already limited frame (a handful of rows, so one task is fine)."""
-    from pyspark.sql import Window
-
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))

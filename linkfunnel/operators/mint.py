@@ -126,8 +126,11 @@ def oldest_batch(staging: DataFrame, n: int = 2000) -> DataFrame:
 
 
 def mint(staging: DataFrame, outbox: DataFrame, fact: DataFrame, cdate: str,
-         code_chars: int = CODE_CHARS) -> DataFrame:
-    """Outbox rows for every staged row, codes unique against outbox and fact, both kinds."""
+         code_chars: int = CODE_CHARS, logged: DataFrame | None = None) -> DataFrame:
+    """Outbox rows for every staged row, codes unique against outbox and fact, both kinds, and against the
+    codes in ``logged`` (column code) if given."""
     taken = existing_codes(outbox, fact)
+    if logged is not None:
+        taken = taken.unionByName(logged)
     codes = assign_codes(staging.select("id"), taken, code_chars)
     return minted_rows(staging, codes, cdate)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from linkfunnel.functions.dates import present_date, week_start
 from linkfunnel.functions.order import REGION_ORDER, ZONE_ORDER, order_key
 from linkfunnel.functions.text import strip_ws
-from linkfunnel.operators import changes, territory
+from linkfunnel.operators import catalog, changes, territory
 from linkfunnel.operators.drilldown import beside
-from linkfunnel.sources.storage import run_dir, write_version
+from linkfunnel.sources.storage import run_dir, write_once, write_version
 from linkfunnel.sources.tables import CAMPAIGN_TABLES, table
 
 
@@ -168,3 +168,15 @@ def read_only_sql(spark: SparkSession, folder: str, text: str) -> DataFrame:
 def adhoc_sql(spark: SparkSession, folder: str, text: str = DEFAULT_ADHOC) -> DataFrame:
     """A user's read-only SQL text over the campaign tables (default: fact rows per region)."""
     return read_only_sql(spark, folder, text)
+
+
+def cart_wishlist_update(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The users' carts and wish lists after all logged add and remove requests.
+
+    Writes the entries of each list to ``out/cart`` and ``out/wishlist``; returns them counted per user and
+    product, with the product's name.
+    """
+    out = out or run_dir(spark, "cart_wishlist_update")
+    entries = catalog.list_entries(table(spark, folder, "product_list_log"))
+    cart, wishes = (write_once(entries.where(F.col("list_name") == name), f"{out}/{name}") for name in ("cart", "wishlist"))
+    return catalog.counted_entries(cart.unionByName(wishes), table(spark, folder, "products"))

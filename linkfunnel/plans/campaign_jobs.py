@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from linkfunnel.functions.dates import utc_date, utc_literal
 from linkfunnel.operators import changes, ingest, mint, send
+from linkfunnel.sources import layout
 from linkfunnel.sources.storage import run_dir, write_once, write_version
 from linkfunnel.sources.tables import table
 
@@ -187,3 +188,13 @@ def vendor_reply_daily(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(~F.col("ok")).alias("failed"),
         F.count_if(F.col("ok")).alias("ok"),
     )
+
+
+# ---- the fact for reports --------------------------------------------------------------------
+
+def fact_typed_publish(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The campaign fact with real dates and times, written by send month to ``out/campaign_fact.parquet``."""
+    out = out or run_dir(spark, "fact_typed_publish")
+    typed = layout.publish_typed(table(spark, folder, "campaign_fact"), f"{out}/campaign_fact.parquet")
+    return typed.select("id", layout.SEND_MONTH, "cdate", "v_c_date", "click_date", "v_click_date", "f_click_date",
+                        "feedback_date", *layout.EVENT_TIMES)

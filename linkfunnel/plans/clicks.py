@@ -9,7 +9,7 @@ from linkfunnel.functions.dates import utc_date_text, utc_time_text
 from linkfunnel.functions.ip import strip_mapped_prefix
 from linkfunnel.functions.text import strip_ws
 from linkfunnel.operators import changes, geo, links
-from linkfunnel.sources.storage import run_dir, write_version
+from linkfunnel.sources.storage import run_dir, write_once
 from linkfunnel.sources.tables import broadcast_if_small, table
 
 
@@ -96,18 +96,24 @@ def late_click_report(spark: SparkSession, folder: str, late_after_hours: float
     return links.late_report(table(spark, folder, "click_log"), late_after_hours)
 
 
+def response_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """In which order customers watch the video, open the feedback form and answer."""
+    return links.response_paths(
+        table(spark, folder, "campaign_fact"), table(spark, folder, "click_log"), table(spark, folder, "feedback_log"))
+
+
 def fold_click_log(fact: DataFrame, clicks: DataFrame, ranges: DataFrame, out: str) -> DataFrame:
     """Write the next fact version with the click log folded in to ``out/campaign_fact`` and the
     clicks of unknown links to ``out/click_rejects``; return the new version.
 
     The link kinds are computed once into ``out/link_kinds`` and shared by both outputs.
     """
-    kinds = write_version(links.link_kinds(fact), f"{out}/link_kinds")
+    kinds = write_once(links.link_kinds(fact), f"{out}/link_kinds")
     per_code = links.clicks_per_code(clicks)
     folded = changes.fold_clicks(fact, changes.click_changes_from(per_code, fact, ranges, kinds),
                                  stage=f"{out}/click_updates")
-    links.unmatched_clicks(clicks, fact, kinds).write.mode("append").parquet(f"{out}/click_rejects")
-    return write_version(folded, f"{out}/campaign_fact")
+    write_once(links.unmatched_clicks(clicks, fact, kinds), f"{out}/click_rejects")
+    return write_once(folded, f"{out}/campaign_fact")
 
 
 def click_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -123,8 +129,8 @@ def fold_feedback_log(fact: DataFrame, posts: DataFrame, out: str) -> DataFrame:
     """Write the next fact version with feedback posts applied to ``out/campaign_fact`` and the
     posts of unknown links to ``out/feedback_rejects``; return the new version."""
     folded = changes.fold_feedback(fact, changes.newest_post_per_code(posts), stage=f"{out}/feedback_updates")
-    changes.unmatched_posts(posts, fact).write.mode("append").parquet(f"{out}/feedback_rejects")
-    return write_version(folded, f"{out}/campaign_fact")
+    write_once(changes.unmatched_posts(posts, fact), f"{out}/feedback_rejects")
+    return write_once(folded, f"{out}/campaign_fact")
 
 
 def feedback_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -69,19 +69,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_once(df: DataFrame, path: str) -> DataFrame:
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write one output of a run at ``path`` unless the run has finished it before, and read it back.
 
-    A run repeated after a stop so neither doubles nor changes what is there. A write that stopped halfway
-    has no ``_SUCCESS`` mark; it stays as it is and the next free name beside it is used.
+    The table is written beside ``path`` and takes that name when it is whole, so a write that stopped
+    halfway is never read, and a run repeated after a stop neither doubles nor changes what is there. A
+    folder without a ``_SUCCESS`` mark is someone else's unfinished work: it stays, and the next free name
+    is used.
     """
     spark, at, tries = df.sparkSession, path, 0
     while exists(spark, at) and not exists(spark, f"{at}/_SUCCESS"):
         tries += 1
         at = f"{path}-retry{tries}"
     if not exists(spark, at):
-        df.write.parquet(at)
-    return spark.read.parquet(at)
+        draft = f"{at}.{uuid.uuid4().hex[:12]}.draft"
+        df.write.parquet(draft, partitionBy=partition_by)
+        fs, written = fs_path(spark, draft)
+        if not fs.rename(written, fs_path(spark, at)[1]):
+            raise OSError(f"cannot give {draft} its name {at}")
+    return spark.read.schema(df.schema).parquet(at)
 
 
 def committed(spark: SparkSession, path: str) -> dict[str, str]:

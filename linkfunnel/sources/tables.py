@@ -42,8 +42,10 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def silver_fact(fact: DataFrame, columns: tuple[str, ...] = FACT_DATE_COLUMNS) -> DataFrame:
-    """The fact with its text dates parsed: present dates as DateType, absent ones NULL."""
-    return fact.withColumns({c: present_date(c) for c in columns})
+    """The fact with its text dates parsed: present dates as DateType, absent ones NULL. Columns that are dates
+    already stay as they are, so that filters on them reach the scan."""
+    kinds = dict(fact.dtypes)
+    return fact.withColumns({c: present_date(c) for c in columns if kinds[c] != "date"})
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
