@@ -25,21 +25,37 @@ INLINE = frozenset(
 DROPPED = frozenset(
     "aside button canvas datalist dialog footer head iframe menu nav noscript object optgroup option script "
     "select style svg template textarea title".split())
-#: Words in a class, id or role that mark what surrounds an article.
+#: Names of a class, id or role that mark what surrounds an article.
 SURROUNDINGS = frozenset(
     "ad adbox ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
     "commentlist comments complementary consent contentinfo cookie cookies disqus donate footer gdpr login "
     "masthead menu modal nav navbar navigation newsletter notice notification outbrain overlay pager pagination "
     "paywall popup promo promotion recommended related replies respond search share sharing sidebar signup "
     "skip social sponsor sponsored subscribe subscription taboola toolbar topbar widget widgets".split())
-#: With one of these beside it, such a word tells of the page's layout ("has-sidebar").
-LAYOUT = frozenset("has no with without".split())
+#: Words that such a name may have besides ("comment-list"). Any other word makes it a name of something else:
+#: "has-sidebar" tells of the layout, "related-work" is a chapter.
+FRAMES = frozenset(
+    "area articles bar block bottom box button buttons container form group icons inner items links list main outer "
+    "page panel post posts section site top wrap wrapper".split())
 #: What an open element of the kind ends when another one starts, up to the named parents.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
         "th": ({"td", "th"}, {"tr", "table"})}
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
-_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Elements that stay whatever their names.
+NEVER_NAMED = HEADINGS | {"html", "body", "main", "article"}
+HEADER = frozenset(("header",))
+_WORD = re.compile(r"[A-Z]?[^\W\d_A-Z]+|[A-Z]+")
+
+
+def _named(attrs: dict, tag: str, names: frozenset) -> bool:
+    """Whether a whole class, id or role is one of ``names``, or made of them and FRAMES."""
+    for kind in ("class", "role") if tag in INLINE else ("class", "id", "role"):  # an inline id is a link's target
+        for name in (attrs.get(kind) or "").split():
+            words = {w.lower() for w in _WORD.findall(name)}
+            if words & names and words <= names | FRAMES:
+                return True
+    return False
 
 
 class Element:
@@ -50,10 +66,10 @@ class Element:
         self.score = self.chars = self.linked = 0
         self.article = tag in ("article", "main") or attrs.get("itemprop") == "articleBody" \
             or bool(parent and parent.article)
-        names = {n.lower() for k in ("class", "id", "role") for n in _NAME.findall(attrs.get(k) or "")}
         hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "").lower()
-        marked = bool(names & SURROUNDINGS) and not names & LAYOUT and tag not in ("html", "body", "main")
-        top = (tag == "header" or "header" in names) and not self.article
+        named = bool(attrs) and tag not in NEVER_NAMED
+        marked = named and _named(attrs, tag, SURROUNDINGS)
+        top = not self.article and (tag == "header" or named and _named(attrs, tag, HEADER))
         self.dropped = tag in DROPPED or hidden or marked or top or bool(parent and parent.dropped)
 
 

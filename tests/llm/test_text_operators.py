@@ -31,6 +31,13 @@ def test_article_without_its_surroundings(spark):
     assert page_texts(pages.limit(0)).count() == 0
 
 
+def test_names_of_chapters_are_no_surroundings():
+    page = """<body><article class="post category-social"><h2 id="search-methods">Search</h2><p>One.</p>
+    <section id="related-work"><h2 class="menu"><span id="related">Related</span></h2><p>Two.</p></section>
+    <div class="comment-list"><p>No.</p></div><div id="siteSearch">No.</div><p class="ad">No.</p></article></body>"""
+    assert main_text(page) == "Search\n\nOne.\n\nRelated\n\nTwo."
+
+
 def test_longest_repeats_equal_brute_force():
     rng = random.Random(3)
     for _ in range(100):
