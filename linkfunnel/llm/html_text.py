@@ -2,8 +2,9 @@
 
 Every block of text passes points for its length and commas to the elements around it, fewer the
 further up they are, and fewer the more of it is link text. The element with the most points holds
-the article; siblings that score well, and headings beside it, belong to it too. Elements that are
-never part of an article (menus, adverts, forms, comments and so on) are left out from the start.
+the article; headings beside it and siblings with few links belong to it too, unless the page itself marks
+where its article ends. Elements that are never part of an article (menus, adverts, forms, comments and so
+on) are left out from the start.
 """
 
 from __future__ import annotations
@@ -45,6 +46,8 @@ HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: Elements that stay whatever their names.
 NEVER_NAMED = HEADINGS | {"html", "body", "main", "article"}
 HEADER = frozenset(("header",))
+#: Characters below which text beside the article may have no link.
+SHORT = 80
 _WORD = re.compile(r"[A-Z]?[^\W\d_A-Z]+|[A-Z]+")
 
 
@@ -181,13 +184,18 @@ def main_text(html: str | None) -> str:
     best = max(around, key=worth)
     holders = [e for e in _above(best) if e.tag in ("article", "main")]
     best = holders[0] if holders else best
-    least = 0.2 * worth(best)
+    least = max(0.2 * worth(best), 2)
     chosen = {id(best)} | {
         id(e) for e in around if e.parent is best.parent and e is not best
-        and (e.tag in HEADINGS or worth(e) >= max(least, 2) and e.linked < e.chars / 3)}
+        and (e.tag in HEADINGS or _is_prose(e) and (not holders or e.article or worth(e) >= least))}
     return "\n\n".join(text for text, b, _ in blocks if any(id(e) in chosen for e in _above(b)))
 
 
+def _is_prose(element: Element) -> bool:
+    """Whether an element beside the article belongs to it by its own text: few links, none if it is short."""
+    return element.linked < element.chars / 3 and (element.chars >= SHORT or not element.linked)
+
+
 def _above(element: Element | None) -> list[Element]:
     """An element and all around it, innermost first."""
     found = []

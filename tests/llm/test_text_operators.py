@@ -38,6 +38,14 @@ def test_names_of_chapters_are_no_surroundings():
     assert main_text(page) == "Search\n\nOne.\n\nRelated\n\nTwo."
 
 
+def test_text_beside_the_best_container_stays():
+    long = "A paragraph, with commas, that is long enough to count, and says much. " * 3
+    page = (f"<body><p>Intro. {long}</p><div>{f'<p>{long}</p>' * 12}</div><section><p>Short part.</p></section>"
+            "<p><a href='/'>More pages</a></p><p>The end.</p></body>")
+    found = main_text(page).split("\n\n")
+    assert len(found) == 15 and found[0].startswith("Intro.") and found[-2:] == ["Short part.", "The end."]
+
+
 def test_longest_repeats_equal_brute_force():
     rng = random.Random(3)
     for _ in range(100):
