@@ -1,7 +1,7 @@
 """Near-duplicate vectors by binary codes and exact cosines.
 
 Iterative quantisation learns a rotation on a bounded sample that turns vectors into balanced bits, and
-keeps near vectors' bits alike. Codes from two such rotations are cut into keys of 16 bits, one hash table
+keeps near vectors' bits alike. Codes from several such rotations are cut into keys of 16 bits, one hash table
 each; vectors that share a key in any table are compared by their exact cosine. A full table entry is dealt
 into blocks, and pairs of blocks are compared in different tasks: counts and groups leave a task, never
 the pairs themselves.
@@ -20,9 +20,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from linkfunnel.llm.groups import connected_components
 from linkfunnel.llm.text import map_rows, stored, with_row_id
 
-#: Vectors that the rotations are learnt from; rotations, bits of each, and bits of a key.
+#: Vectors that the rotations are learnt from; rotations, bits of each, and bits of a key. At cosine 0.93 two
+#: vectors share about one key in five, so it takes some forty keys to miss next to no pair.
 SAMPLE_ROWS = 20_000
-ROTATIONS, BITS, KEY_BITS = 2, 64, 16
+ROTATIONS, BITS, KEY_BITS = 10, 64, 16
 #: Vectors of a table entry that are compared as one block.
 BLOCK = 1024
 

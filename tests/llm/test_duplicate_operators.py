@@ -69,6 +69,19 @@ def test_vectors_link_as_by_brute_force(spark):
     assert all(found[k].n_links == 0 and found[k].kept for k in range(900, 905))
 
 
+def test_vectors_just_above_the_threshold_link(spark):
+    rng = np.random.default_rng(8)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    a = unit(rng.normal(size=(1500, 64)))
+    other = rng.normal(size=a.shape)
+    other = unit(other - (other * a).sum(1, keepdims=True) * a)
+    cosine = rng.uniform(0.931, 0.95, (1500, 1))
+    b = cosine * a + np.sqrt(1 - cosine ** 2) * other
+    rows = [(k, [float(v) for v in row], 0) for k, row in enumerate(np.vstack([a, b]))]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    assert found.filter("n_links = 1").count() >= 0.99 * 3000
+
+
 def made_up_words(rng, n):
     return " ".join("".join(rng.choices("abcdefghijklm", k=rng.randrange(3, 9))) for _ in range(n))
 
