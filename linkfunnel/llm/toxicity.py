@@ -27,7 +27,7 @@ SAMPLE_ROWS = 12_000
 LEAST_DOCS, LEAST_SHARE, MOST_TERMS = 3, 0.9, 20_000
 #: Chance at which a term's toxic documents count as more than luck.
 CHANCE = 1e-6
-#: Letters of the shortest stem, and of the shortest whole word that may have a typing error.
+#: Letters of the shortest stem, and of the shortest term that may have a typing error.
 STEM, MISSPELLED = 4, 5
 #: Words looked at on each side of a hit, and what a hit counts for there if it is quoted.
 CONTEXT, QUOTED = 6, 0.15
@@ -61,7 +61,10 @@ class TermAutomaton:
         self.start = self._state({(0, 0)})
 
     def _state(self, places: set[tuple[int, int]]) -> int:
-        """Number of a set of (trie node, errors so far), with letters left out in the word added."""
+        """Number of a set of (trie node, errors so far), with letters left out in the word added.
+
+        2 errors stand for a whole stem with one error before its last letter: any ending fits.
+        """
         for node, errors in list(places):
             if not errors:
                 places |= {(child, 1) for child in self.children[node].values()}
@@ -75,10 +78,13 @@ class TermAutomaton:
     def _step(self, state: int, letter: str) -> int:
         places = set()
         for node, errors in self.states[state]:
-            if self.ends.get(node) in self.stems and not errors:
+            if errors == 2 or self.ends.get(node) in self.stems and not errors:
                 places.add((node, errors))
-            if letter in self.children[node]:
-                places.add((self.children[node][letter], errors))
+            if letter in self.children[node] and errors < 2:
+                child = self.children[node][letter]
+                places.add((child, errors))
+                if errors and self.ends.get(child) in self.stems and len(self.ends[child]) >= MISSPELLED:
+                    places.add((child, 2))
             if not errors:
                 places |= {(child, 1) for child in self.children[node].values()} | {(node, 1)}
         to = self.steps[state][letter] = self._state(places)
@@ -92,8 +98,8 @@ class TermAutomaton:
             state = self._step(state, c) if to is None else to
             if not self.states[state]:
                 return None
-        found = [(errors, self.ends[node]) for node, errors in self.states[state] if node in self.ends]
-        found = [(e, t) for e, t in found if not e or t not in self.stems and len(t) >= MISSPELLED]
+        found = [(min(errors, 1), self.ends[node]) for node, errors in self.states[state] if node in self.ends]
+        found = [(e, t) for e, t in found if not e or len(t) >= MISSPELLED]
         return min(found)[::-1] if found else None
 
 
@@ -148,23 +154,30 @@ class HitFinder:
 def choose_terms(counts: dict[str, tuple[int, int]]) -> dict[str, bool]:
     """Lexicon from (toxic, clean) document counts of word beginnings; a whole word ends in a blank.
 
-    A beginning grows as long as a single longer one has nearly all its toxic documents. What then ends
-    in a blank is a whole word, anything else a stem.
+    A beginning grows as long as a single longer one has nearly all its toxic documents; the other longer ones
+    grow into terms of their own. What then ends in a blank is a whole word, anything else a stem.
     """
     good = {t: a for t, (a, b) in counts.items() if a >= LEAST_DOCS and a >= LEAST_SHARE * (a + b)}
-    longer: dict[str, str] = {}
-    for t, n in good.items():
-        if len(t) > STEM and n > good.get(longer.get(t[:-1], ""), 0):
-            longer[t[:-1]] = t
+    longer: dict[str, list[str]] = {}
+    for t in good:
+        if len(t) > STEM:
+            longer.setdefault(t[:-1], []).append(t)
     terms: dict[str, bool] = {}
     for t in sorted(good, key=lambda t: (len(t), t)):
         if any(t[:k] in terms and terms[t[:k]] for k in range(STEM, len(t))):
             continue
         if len(t) > STEM and t[:-1] in good:
-            continue  # reached from the shorter one, or less common than its sibling
-        while t in longer and good[longer[t]] >= 0.8 * good[t]:
-            t = longer[t]
-        terms[t.rstrip(" ")] = not t.endswith(" ")
+            continue  # reached from the shorter one
+        branches = [t]
+        while branches:
+            t = branches.pop()
+            while t in longer:
+                most, *others = sorted(longer[t], key=lambda x: (-good[x], x))
+                if good[most] < 0.8 * good[t]:
+                    break
+                branches += others
+                t = most
+            terms[t.rstrip(" ")] = not t.endswith(" ")
     return dict(sorted(terms.items(), key=lambda x: -max(good.get(x[0], 0), good.get(x[0] + " ", 0)))[:MOST_TERMS])
 
 
@@ -260,7 +273,7 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
     bias = max(-6.0, min(0.0, odds(*quiet, 0.05)))
     # A misspelled term that no labelled text has counts as toxic; one that clean texts have does not.
     weights = {(t, e): max(0.0, odds(*table.get((t, e), (0, 0)), 0.05 if e == 0 else 0.25)) - bias
-               for t, stem in terms.items() for e in range(1 if stem else 2)}
+               for t in terms for e in range(2)}
     weights = {k: w if w > -bias else 0.0 for k, w in weights.items()}
     return ToxicityModel(terms, weights, bias)
 

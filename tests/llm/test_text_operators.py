@@ -10,7 +10,7 @@ from linkfunnel.llm.html_text import main_text, page_texts
 from linkfunnel.llm.quality_model import document_quality, good_documents
 from linkfunnel.llm.repetition import documents_within_rules, longest_repeats, quality_rules
 from linkfunnel.llm.tool_chats import chat_lines
-from linkfunnel.llm.toxicity import TermAutomaton, document_toxicity
+from linkfunnel.llm.toxicity import TermAutomaton, choose_terms, document_toxicity
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style></head><body class="has-sidebar">
 <header>Site</header><nav><ul><li><a href="/">Home</a></li></ul></nav><div id="cookie-notice">We use cookies.</div>
@@ -102,6 +102,21 @@ def test_automaton_takes_one_error():
         ("quimble", 0), ("quimble", 1), None, ("quimble", 1), ("quimble", 1), ("zork", 0), None, None]
 
 
+def test_stems_take_one_error_before_their_last_letter():
+    terms = TermAutomaton({"quimb": True, "zork": True})
+    assert [terms.match(w) for w in ("quimbles", "qimbles", "quuimbles", "quombles", "quimp", "quimpest", "zrkest")] == [
+        ("quimb", 0), ("quimb", 1), ("quimb", 1), ("quimb", 1), ("quimb", 1), None, None]
+
+
+def test_rarer_forms_beside_a_common_word_are_terms():
+    forms = {"zorkface": 90, "zorkfacing": 5, "zorkfalo": 2}  # made up, stand for insults
+    counts = {}
+    for word, n in forms.items():
+        for t in [word[:k] for k in range(4, len(word) + 1)] + [word + " "]:
+            counts[t] = (counts.get(t, (0, 0))[0] + n, 0)
+    assert choose_terms(counts) == {"zorkface": False, "zorkfacing": False}
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # Made-up chat turns, calls and results.
     messages = spark.createDataFrame([(1, 0, "user", "hi"), (None, 0, None, None)], "conv_id long, turn long, role string, text string")
