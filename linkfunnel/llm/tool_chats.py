@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkfunnel.llm.text import stored
+from linkfunnel.llm.text import stored, with_row_id
 
 #: JSON types and the beginnings of the names that Spark gives them.
 JSON_TYPES = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DECIMAL|DOUBLE|FLOAT",
@@ -75,36 +75,57 @@ def chat_lines(messages: DataFrame, calls: DataFrame, results: DataFrame, tools:
     a table of fixed size. Returns conv_id, turn, depth, call_id, kind (message, call or result), errors and
     json. Lines of a conversation are in order by turn, depth, call_id and kind.
 
-    Of calls with one identifier in a conversation the first counts, and so does the first of several results;
-    a call without a result and a result without a call have an error that says so. Messages keep every row.
-    Calls in a circle come last in their turn (depth NULL) with an error. NULL identifiers link with nothing.
+    Every message, call and result has its line. Of calls with one identifier in a conversation the first is
+    linked, and so is the first of several results; the others have the error "repeated identifier", and those
+    whose conv_id or call_id is NULL "no identifier". A call without a result and a result without a call have
+    an error that says so. Calls in a circle come last in their turn (depth NULL) with an error.
     """
     key = ["conv_id", "call_id"]
+    calls = with_row_id(calls.select(*key, "turn", "tool", "arguments", "needs"), "tool-calls", "_row")
+    results = with_row_id(results.select(*key, "content"), "tool-results", "_row")
     first = lambda df, *cols: df.filter("conv_id IS NOT NULL AND call_id IS NOT NULL").groupBy(*key).agg(
-        F.min(F.struct(*cols)).alias("first")).select(*key, "first.*")
-    calls = stored(first(calls, "turn", "tool", "arguments", "needs"), "tool-calls")
-    answers = first(results, "content").withColumn("answered", F.lit(True))
-    depths = call_depths(calls)
+        F.min(F.struct(*cols, "_row")).alias("first")).select(*key, "first.*")
+    linked_calls = stored(first(calls, "turn", "tool", "arguments", "needs"), "tool-calls-linked")
+    answers = stored(first(results, "content"), "tool-results-linked")
+    depths = stored(call_depths(linked_calls), "tool-depths")
+    texts = lambda *errors: F.filter(F.array(*errors), lambda e: e.isNotNull())
+    unlinked = F.when(F.col("conv_id").isNull() | F.col("call_id").isNull(), "no identifier").otherwise(
+        "repeated identifier")
+    known = F.broadcast(tools.dropDuplicates(["tool"]))
     parsed = F.try_parse_json("arguments")
-    linked = (calls.join(answers, key, "full").join(depths, key, "left")
-              .join(F.broadcast(tools.dropDuplicates(["tool"])), "tool", "left"))
-    is_call = F.col("turn").isNotNull() | F.col("tool").isNotNull()
-    errors = F.when(~is_call, F.array(F.lit("result without a call"))).otherwise(F.concat(
-        argument_errors(parsed, F.col("parameters")),
-        F.when(F.col("answered").isNull(), F.array(F.lit("no result"))).otherwise(F.array().cast("array<string>")),
-        F.when(F.col("depth").isNull(), F.array(F.lit("waits for itself"))).otherwise(
-            F.array().cast("array<string>"))))
+    wrong = argument_errors(parsed, F.col("parameters"))
+    circle = F.when(F.col("depth").isNull(), "waits for itself")
     call = _json(arguments=F.coalesce(parsed, F.col("arguments").cast("variant")), id=F.col("call_id"), name=F.col("tool"),
                  role=F.lit("tool_call"))
     result = _json(content=F.col("content"), id=F.col("call_id"), role=F.lit("tool_result"))
-    lines = F.array(F.when(is_call, F.struct(F.lit("call").alias("kind"), call.alias("json"))),
+    line = lambda df, kind, errors, json: df.select(
+        "conv_id", "turn", "depth", "call_id", F.lit(kind).alias("kind"), errors.alias("errors"), json.alias("json"))
+
+    linked = (linked_calls.drop("_row").withColumn("called", F.lit(True))
+              .join(answers.drop("_row").withColumn("answered", F.lit(True)), key, "full")
+              .join(depths, key, "left").join(known, "tool", "left"))
+    errors = F.when(F.col("called").isNull(), F.array(F.lit("result without a call"))).otherwise(
+        F.concat(wrong, texts(F.when(F.col("answered").isNull(), "no result"), circle)))
+    lines = F.array(F.when(F.col("called"), F.struct(F.lit("call").alias("kind"), call.alias("json"))),
                     F.when(F.col("answered"), F.struct(F.lit("result").alias("kind"), result.alias("json"))))
     tool_lines = (linked.select("conv_id", "turn", "depth", "call_id", errors.alias("errors"),
                                 F.explode(lines).alias("line")).filter("line IS NOT NULL")
                   .select("conv_id", "turn", "depth", "call_id", "line.kind", "errors", "line.json"))
+
+    # The others come after the call that they need, or with the call that they answer.
+    needed = depths.select("conv_id", F.col("call_id").alias("needs"), F.col("depth").alias("above"),
+                           F.lit(True).alias("waits"))
+    other_calls = (calls.join(linked_calls.select("_row"), "_row", "left_anti").join(needed, ["conv_id", "needs"], "left")
+                   .withColumn("depth", F.when(F.col("waits"), F.col("above") + 1).otherwise(0))
+                   .join(known, "tool", "left"))
+    places = linked_calls.select(*key, "turn").join(depths, key)
+    other_results = results.join(answers.select("_row"), "_row", "left_anti").join(places, key, "left")
+    others = line(other_calls, "call", F.concat(wrong, texts(unlinked, circle)), call).unionByName(
+        line(other_results, "result", texts(unlinked), result))
+
     none = lambda kind: F.lit(None).cast(kind)
     plain = messages.select(
         "conv_id", "turn", F.lit(-1).alias("depth"), none("string").alias("call_id"),
         F.lit("message").alias("kind"), F.array().cast("array<string>").alias("errors"),
         _json(content=F.col("text"), role=F.col("role")).alias("json"))
-    return plain.unionByName(tool_lines)
+    return plain.unionByName(others).unionByName(tool_lines)

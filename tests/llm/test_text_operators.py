@@ -139,3 +139,20 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert by["b", "call"].json == '{"arguments":{"n":1,"q":"x"},"id":"b","name":"find","role":"tool_call"}'
     assert json.loads(by["a", "result"].json)["content"] == "ra"
     assert sum(r.kind == "message" for r in lines) == 2
+
+
+def test_calls_and_results_that_link_with_nothing_keep_their_lines(spark):
+    # Made-up calls and results.
+    messages = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    calls = spark.createDataFrame(
+        [(1, 0, "a", None, "t", "{}"), (1, 0, "a", None, "t", "{}"), (1, 1, None, "a", "t", "{}"), (None, 1, "a", None, "t", "{}"),
+         (1, None, "b", None, None, None)],
+        "conv_id long, turn long, call_id string, needs string, tool string, arguments string")
+    results = spark.createDataFrame([(1, "a", "r"), (1, "a", "s"), (1, None, "r"), (None, None, None)],
+                                    "conv_id long, call_id string, content string")
+    tools = spark.sql("SELECT 't' AS tool, CAST(array() AS array<struct<name:string,type:string,required:boolean>>) AS parameters")
+    lines = chat_lines(messages, calls, results, tools).collect()
+    errors = lambda kind: sorted(e for r in lines if r.kind == kind for e in r.errors if "identifier" in e)
+    assert [sum(r.kind == kind for r in lines) for kind in ("call", "result")] == [5, 4]
+    assert errors("call") == errors("result") == ["no identifier", "no identifier", "repeated identifier"]
+    assert [r.depth for r in lines if r.kind == "call" and r.conv_id and not r.call_id] == [1]
