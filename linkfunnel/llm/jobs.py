@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from linkfunnel.llm import (
-    bpe, chunks, html_text, packing, quality_model, repetition, simhash, toxicity,
+    alignment, bpe, chunks, html_text, languages, manifest, packing, quality_model, repetition, simhash, toxicity,
     vectors)
 
 
@@ -67,3 +67,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate links and groups of every embedding vector."""
     return vectors.near_duplicate_vectors(corpus_table(spark, folder, "embeddings"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, by its letter n-grams."""
+    return languages.identified_languages(corpus_table(spark, folder, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle leaf, roots and proof of every document."""
+    return manifest.document_manifest(corpus_table(spark, folder, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the tokens of two vocabularies end together, for every document."""
+    return alignment.aligned_documents(corpus_table(spark, folder, "documents"), vocabulary_file("byte_bpe_50k.json"),
+                                       vocabulary_file("piece_bpe_32k.model"))

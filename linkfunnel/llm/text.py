@@ -20,19 +20,23 @@ SPACE = re.compile(rb"[\x20\x09-\x0D]")
 BLOCK_BYTES = 4 << 20
 
 
-def word_blocks(text: bytes | None, block: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
-    """The words of a UTF-8 text in order, in lists from at most about ``block`` bytes each."""
+def text_blocks(text: bytes | None, block: int = BLOCK_BYTES) -> Iterator[bytes]:
+    """A UTF-8 text in pieces of at least ``block`` bytes but for the last, each but the first with white space before."""
     start, size = 0, len(text or b"")
     while start < size:
-        end = size
-        if start + block < size:
-            gap = SPACE.search(text, start + block)
-            end = gap.start() if gap else size
-        if words := text[start:end].split():
-            yield words
+        gap = SPACE.search(text, start + block) if start + block < size else None
+        end = gap.start() if gap else size
+        yield text[start:end]
         start = end
 
 
+def word_blocks(text: bytes | None, block: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
+    """The words of a UTF-8 text in order, in lists from at least ``block`` bytes each but for the last."""
+    for part in text_blocks(text, block):
+        if words := part.split():
+            yield words
+
+
 def with_row_id(df: DataFrame, job: str, name: str = "row_id") -> DataFrame:
     """``df`` with a unique number per row, written to the shared folder and read back.
 
