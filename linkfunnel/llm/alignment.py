@@ -22,12 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkfunnel.llm.bpe import byte_letters
+from linkfunnel.llm.bpe import WORDS, byte_letters
 from linkfunnel.llm.text import map_rows, stored
 
 #: Both tokenizers part a text before a single space between other characters. The excluded ones are white space
 #: for some libraries and not for others.
 GAP = re.compile(r"(?<=[^ ]) (?=[^\s\u180e\u200b\ufeff])")
+#: Texts of these characters are split alike by every version of the libraries' patterns.
+PLAIN = re.compile(r"[\t\n\r\x20-\x7e\xa1-\u017f]*")
 #: Characters of a text that are taken at a time, and bytes of remembered words per Python worker.
 BLOCK_CHARS = 1 << 21
 CACHE_BYTES = 330 << 20
@@ -37,6 +39,7 @@ class PairAligner:
     """Encoder of words by both vocabularies, with the groups in which their tokens end together."""
 
     def __init__(self, letters_file: str, pieces_file: str) -> None:
+        import tiktoken
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
@@ -47,7 +50,10 @@ class PairAligner:
         self.a.no_padding()
         self.b = SentencePieceProcessor(model_file=pieces_file)
         self.bytes_a, self.bytes_b = letter_tokens(letters_file), piece_tokens(self.b)
+        ranks = {token: i for i, token in enumerate(self.bytes_a) if i not in self.a.get_added_tokens_decoder()}
+        self.plain_a = tiktoken.Encoding("letters", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         self.size_a, self.size_b = list(map(len, self.bytes_a)), list(map(len, self.bytes_b))
+        self.shown = [str(i) for i in range(max(len(self.bytes_a), len(self.bytes_b)))]
         self.number = {pair: n for n, pair in enumerate(possible_links(self.bytes_a, self.bytes_b))}
         self.known: dict[str, tuple | None] = {}
         self.held = 0
@@ -68,7 +74,10 @@ class PairAligner:
     def _learn_joined(self, new: list[str], joined: str) -> None:
         """Align words that the tokenizers keep apart, all in one go."""
         text = f" {joined}".encode()
-        a = self.a.encode_batch_fast([f" {joined}"], add_special_tokens=False)[0].ids
+        if PLAIN.fullmatch(joined):  # the same ids, found faster
+            a = self.plain_a.encode_ordinary(f" {joined}")
+        else:
+            a = self.a.encode(f" {joined}", add_special_tokens=False).ids
         b = list(chain.from_iterable(self.b.encode(new, num_threads=1)))
         if b"".join([self.bytes_a[i] for i in a]) != text or b"".join([self.bytes_b[i] for i in b]) != text:
             if len(new) == 1:
@@ -80,7 +89,7 @@ class PairAligner:
         ends_a, ends_b = ends(a, self.size_a), ends(b, self.size_b)
         common = sorted(ends_a.keys() & ends_b.keys())
         at_a, at_b = [0, *map(ends_a.__getitem__, common)], [0, *map(ends_b.__getitem__, common)]
-        shown_a, shown_b = list(map(str, a)), list(map(str, b))
+        shown_a, shown_b = [*map(self.shown.__getitem__, a)], [*map(self.shown.__getitem__, b)]
         groups = [f"{shown_a[i] if k - i == 1 else ','.join(shown_a[i:k])}|"
                   f"{shown_b[j] if m - j == 1 else ','.join(shown_b[j:m])}"
                   for i, k, j, m in zip(at_a, at_a[1:], at_b, at_b[1:])]
@@ -181,8 +190,8 @@ def _link_counts(links: DataFrame, letters_file: str, pieces_file: str) -> DataF
         pairs = np.array(list(pair_aligner(letters_file, pieces_file).number), np.int64)
         total = np.zeros(len(pairs), np.int64)
         for batch in batches:
-            for found in batch.column(0):
-                total += np.bincount(np.frombuffer(found.as_buffer(), "<i4"), minlength=len(total))
+            links = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<i4")
+            total += np.bincount(links, minlength=len(total))
         at = np.flatnonzero(total)
         yield pa.record_batch([pairs[at, 0], pairs[at, 1], at, total[at]], ["a", "b", "pair", "n"])
 

@@ -66,3 +66,13 @@ def test_empty_table_and_missing_ids(spark):
     docs = spark.createDataFrame([(None, "a b")], "doc_id long, text string")
     assert [(r.doc_id, r.n_links) for r in alignment.aligned_documents(docs, A, B).collect()] == [(None, 2)]
     assert alignment.aligned_documents(docs.limit(0), A, B).count() == 0
+
+
+def test_plain_characters_are_split_alike():
+    aligner = alignment.PairAligner(A, B)
+    plain = [chr(c) for c in range(0x180) if alignment.PLAIN.fullmatch(chr(c))]
+    rng = random.Random(6)
+    texts = [f"a{c}{d} {c}'s{d}  {c}1" for c in plain for d in rng.sample(plain, 12)] + \
+            ["".join(rng.choices(plain, k=40)) for _ in range(3000)]
+    expected = [e.ids for e in aligner.a.encode_batch(texts, add_special_tokens=False)]
+    assert [aligner.plain_a.encode_ordinary(t) for t in texts] == expected
