@@ -26,23 +26,19 @@ _CLICK_SIDES = {
 CLICK_COLUMNS = ("id",) + tuple(c for side in _CLICK_SIDES.values() for c in side[1:])
 
 
-def click_changes(clicks: DataFrame, fact: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Per link: kind, distinct clicks, and the newest click's UTC date, time and place.
+def click_changes(clicks: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Per clicked code: distinct clicks, and the newest click's UTC date, time and place.
 
-    The range lookup runs on one row per clicked link, not on every hit.
+    The range lookup runs on one row per code, not on every hit.
     """
-    return click_changes_from(links.clicks_per_code(clicks), fact, ranges)
+    return click_changes_from(links.clicks_per_code(clicks), ranges)
 
 
-def click_changes_from(per_code: DataFrame, fact: DataFrame, ranges: DataFrame,
-                       kinds: DataFrame | None = None) -> DataFrame:
-    """``click_changes`` from per-code aggregates (code, clicks, newest struct(ts, event_id, ip)).
-
-    ``kinds`` is the fact's (code, kind) link table when already computed."""
-    per_code = per_code.join(kinds if kinds is not None else links.link_kinds(fact), "code")
+def click_changes_from(per_code: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``click_changes`` from per-code aggregates (code, clicks, newest struct(ts, event_id, ip)). Where ``newest`` is
+    NULL the date is too: the fold then counts the clicks and keeps the last click that the fact has."""
     newest = per_code.select(
         "code",
-        "kind",
         "clicks",
         utc_date_text("newest.ts").alias("click_date"),
         utc_time_text("newest.ts").alias("click_time"),
@@ -65,31 +61,29 @@ def _apply_updates(fact: DataFrame, updates: DataFrame, values: dict[str, Column
     return out.select(*fact.columns)
 
 
-def fold_clicks(fact: DataFrame, changes: DataFrame, stage: str | None = None) -> DataFrame:
+def fold_clicks(fact: DataFrame, changes: DataFrame, stage: str | None = None,
+                owners: DataFrame | None = None) -> DataFrame:
     """Next fact version: counters grow by the link's distinct clicks; the newest click's date,
     time and place replace the old ones when the link had clicks. Other columns unchanged.
-    ``stage`` is a new folder for the per-row update set (see ``_apply_updates``)."""
-    hits = None
+
+    ``stage`` is a new folder for the per-row update set (see ``_apply_updates``), ``owners`` the fact's
+    ``links.link_owners`` when already computed: with them the fold reads the wide fact once."""
+    owners = (owners if owners is not None else links.link_owners(fact)).where("counts")
+    click = F.struct(F.col("clicks").alias("n"), F.col("click_date").alias("d"), F.col("click_time").alias("t"),
+                     "city", "state", "country")
+    hits = changes.join(owners, "code").groupBy(F.col("fact_id").alias("id")).agg(
+        *(F.max(F.when(F.col("kind") == kind, click)).alias(f"_{kind}") for kind in _CLICK_SIDES))
     values: dict[str, Column] = {}
-    for kind, (code_col, count_col, date_col, time_col, city, state, country) in _CLICK_SIDES.items():
-        side = changes.where(F.col("kind") == kind).select(
-            F.col("code").alias(code_col),
-            F.struct(
-                F.col("clicks").alias("n"), F.col("click_date").alias("d"), F.col("click_time").alias("t"),
-                "city", "state", "country",
-            ).alias(f"_{kind}"),
-        )
-        part = fact.select("id", code_col).join(side, code_col).drop(code_col)
-        hits = part if hits is None else hits.join(part, "id", "full_outer")
+    for kind, (_, count_col, date_col, time_col, city, state, country) in _CLICK_SIDES.items():
         c = F.col(f"_{kind}")
-        hit = c.isNotNull()
+        newer = c.d.isNotNull()
         values.update({
             count_col: F.col(count_col) + F.coalesce(c.n, F.lit(0)),
-            date_col: F.when(hit, c.d).otherwise(F.col(date_col)),
-            time_col: F.when(hit, c.t).otherwise(F.col(time_col)),
-            city: F.when(hit, c.city).otherwise(F.col(city)),
-            state: F.when(hit, c.state).otherwise(F.col(state)),
-            country: F.when(hit, c.country).otherwise(F.col(country)),
+            date_col: F.when(newer, c.d).otherwise(F.col(date_col)),
+            time_col: F.when(newer, c.t).otherwise(F.col(time_col)),
+            city: F.when(newer, c.city).otherwise(F.col(city)),
+            state: F.when(newer, c.state).otherwise(F.col(state)),
+            country: F.when(newer, c.country).otherwise(F.col(country)),
         })
     return _apply_updates(fact, hits, values, stage)
 
@@ -111,14 +105,22 @@ def newest_post_per_code(posts: DataFrame) -> DataFrame:
     ).groupBy("code").agg(F.max("p").alias("p"))
 
 
-def fold_feedback(fact: DataFrame, newest: DataFrame, stage: str | None = None) -> DataFrame:
+def fold_feedback(fact: DataFrame, newest: DataFrame, stage: str | None = None, owners: DataFrame | None = None,
+                  last: DataFrame | None = None) -> DataFrame:
     """Next fact version: the newest post through either of a row's codes replaces all five
     answers (NULLs too) and the feedback date and time; rows without a post keep theirs.
-    ``stage`` is a new folder for the per-row update set (see ``_apply_updates``)."""
-    by_fb = fact.select("id", F.col("feedback_code").alias("code")).join(newest, "code")
-    by_vd = fact.select("id", F.col("video_code").alias("code")).join(newest, "code")
+
+    ``stage`` is a new folder for the per-row update set (see ``_apply_updates``), ``owners`` the fact's
+    ``links.link_owners`` when already computed. ``last`` has the newest post per code that the fact holds already
+    (code, last struct(ts, event_id)): a row whose last post is newer than its new ones keeps it."""
+    owners = (owners if owners is not None else links.link_owners(fact)).select("code", F.col("fact_id").alias("id"))
     # The newest post over both codes of a row: a keyed max over at most two rows per id.
-    updates = by_fb.unionByName(by_vd).groupBy("id").agg(F.max("p").alias("_p"))
+    updates = owners.join(newest, "code").groupBy("id").agg(F.max("p").alias("_p"))
+    if last is not None:
+        held = owners.join(last, "code").groupBy("id").agg(F.max("last").alias("_last"))
+        older = F.struct("_p.ts", "_p.event_id") < F.col("_last")
+        updates = updates.join(held, "id", "left").select(
+            "id", F.when(F.coalesce(older, F.lit(False)), F.lit(None)).otherwise(F.col("_p")).alias("_p"))
     hit = F.col("_p").isNotNull()
     return _apply_updates(
         fact, updates, {c: F.when(hit, F.col(f"_p.{c}")).otherwise(F.col(c)) for c in FEEDBACK_TARGETS}, stage

@@ -63,6 +63,14 @@ def link_kinds(fact: DataFrame) -> DataFrame:
     )
 
 
+def link_owners(fact: DataFrame) -> DataFrame:
+    """(code, fact_id, kind, counts) for both links of every fact row; ``counts`` tells whether clicks on the code count
+    for that link, which they don't for a video code that some row has as its feedback code."""
+    best = F.min("kind_rank").over(Window.partitionBy("code"))
+    return link_rows(fact).select("code", "fact_id", _kind(F.col("kind_rank")).alias("kind"),
+                                  (F.col("kind_rank") == best).alias("counts"))
+
+
 def click_codes(clicks: DataFrame) -> DataFrame:
     """Clicks with their parsed link ``code`` (NULL when the url has none)."""
     return clicks.withColumn("code", link_code("url"))

@@ -11,6 +11,7 @@ from linkfunnel.functions.dates import DateWindow
 from linkfunnel.functions.metrics import event_date_metrics
 from linkfunnel.functions.text import strip_ws
 from linkfunnel.operators import changes, ingest, links, mint, rollup, send
+from linkfunnel.plans import log_runs
 from linkfunnel.plans.campaign_jobs import EXAMPLE_CAMPAIGN, LANDING_PATH, RUN_DATE, ingest_files
 from linkfunnel.plans.reports import RANGE_FROM, RANGE_TO
 from linkfunnel.sources.customer_csv import read_customer_files
@@ -36,7 +37,7 @@ def campaign_full_run(
     Reads the customer CSV files in the folder ``customer_files``, the logs and dimensions in ``folder``, and the
     tables that the last run left in ``state`` (``folder`` for the first run). Leaves file_manifest,
     campaign_staging, campaign_outbox and campaign_fact as whole tables in ``out/tables``, the ``state`` of the next
-    run; rejected rows of every step lie beside it. ``out`` is the folder of one run: repeated after a stop, it
+    run, with the ledgers applied_clicks and applied_posts, so that each click and post counts once over all runs; rejected rows of every step lie beside it. ``out`` is the folder of one run: repeated after a stop, it
     keeps the steps that are finished and does the rest, so no row doubles or is lost.
 
     Returns funnel counts per region, each metric on its own event date in [from, to], and ``waiting``, the
@@ -63,13 +64,8 @@ def campaign_full_run(
     outbox = leave("campaign_outbox", changes.remove_by_id(outbox, sent))
     fact = fact.unionByName(send.as_fact_rows(sent, fact.columns))
 
-    # Both folds change the fact in one write.
-    clicked = changes.click_changes(clicks, fact, table(spark, folder, "ip_ranges"))
-    folded = changes.fold_clicks(fact, clicked, f"{out}/click_updates")
-    folded = changes.fold_feedback(folded, changes.newest_post_per_code(posts), f"{out}/feedback_updates")
-    write_once(links.unmatched_clicks(clicks, fact), f"{out}/click_rejects")
-    write_once(changes.unmatched_posts(posts, fact), f"{out}/feedback_rejects")
-    fact = leave("campaign_fact", folded)
+    held = log_runs.CampaignState(fact, *(log_runs.ledger_table(spark, state, t) for t in ("applied_clicks", "applied_posts")))
+    fact = log_runs.apply_logs(held, clicks, posts, table(spark, folder, "ip_ranges"), out, tables).fact
 
     dealers = table(spark, folder, "dealer_dim")
     report = rollup.funnel_rollup(silver_fact(fact), dealers, "region",

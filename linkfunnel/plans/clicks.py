@@ -106,13 +106,11 @@ def fold_click_log(fact: DataFrame, clicks: DataFrame, ranges: DataFrame, out: s
     """Write the next fact version with the click log folded in to ``out/campaign_fact`` and the
     clicks of unknown links to ``out/click_rejects``; return the new version.
 
-    The link kinds are computed once into ``out/link_kinds`` and shared by both outputs.
+    The links are read from the fact once into ``out/link_owners`` and shared by both outputs.
     """
-    kinds = write_once(links.link_kinds(fact), f"{out}/link_kinds")
-    per_code = links.clicks_per_code(clicks)
-    folded = changes.fold_clicks(fact, changes.click_changes_from(per_code, fact, ranges, kinds),
-                                 stage=f"{out}/click_updates")
-    write_once(links.unmatched_clicks(clicks, fact, kinds), f"{out}/click_rejects")
+    owners = write_once(links.link_owners(fact), f"{out}/link_owners")
+    folded = changes.fold_clicks(fact, changes.click_changes(clicks, ranges), f"{out}/click_updates", owners)
+    write_once(links.unmatched_clicks(clicks, fact, owners), f"{out}/click_rejects")
     return write_once(folded, f"{out}/campaign_fact")
 
 
@@ -128,7 +126,8 @@ def click_upsert(spark: SparkSession, folder: str, out: str | None = None) -> Da
 def fold_feedback_log(fact: DataFrame, posts: DataFrame, out: str) -> DataFrame:
     """Write the next fact version with feedback posts applied to ``out/campaign_fact`` and the
     posts of unknown links to ``out/feedback_rejects``; return the new version."""
-    folded = changes.fold_feedback(fact, changes.newest_post_per_code(posts), stage=f"{out}/feedback_updates")
+    owners = write_once(links.link_owners(fact), f"{out}/link_owners")
+    folded = changes.fold_feedback(fact, changes.newest_post_per_code(posts), f"{out}/feedback_updates", owners)
     write_once(changes.unmatched_posts(posts, fact), f"{out}/feedback_rejects")
     return write_once(folded, f"{out}/campaign_fact")
 

@@ -168,8 +168,7 @@ def click_state(spark: SparkSession, out: str) -> DataFrame:
 def counters_result(spark: SparkSession, out: str, fact: DataFrame, ranges: DataFrame) -> DataFrame:
     """The fact folded with the click state: equal to the batch click fold over the same clicks."""
     return changes.fold_clicks(
-        fact, changes.click_changes_from(click_state(spark, out), fact, ranges), stage=run_dir(spark, "click-updates")
-    )
+        fact, changes.click_changes_from(click_state(spark, out), ranges), stage=run_dir(spark, "click-updates"))
 
 
 def run_daily_clicks(spark: SparkSession, source: str, schema, out: str, checkpoint: str,

@@ -84,7 +84,7 @@ def test_locate(spark, ranges):
 
 
 def test_fold_clicks(clicks, fact, ranges):
-    folded = {r["id"]: r for r in changes.fold_clicks(fact, changes.click_changes(clicks, fact, ranges)).collect()}
+    folded = {r["id"]: r for r in changes.fold_clicks(fact, changes.click_changes(clicks, ranges)).collect()}
     r1 = folded[1]
     # events 1, 2, 3 on 'aaaa'; the newest is event 3 (ts tie broken by event id).
     assert r1["feedback_count"] == 5 + 3

@@ -63,7 +63,7 @@ def test_fold_clicks_matches_brute_force(spark, clicks):
     )
     ranges = spark.createDataFrame([(167772160, 167772415, "C", "S", "N")],
                                    "start_ip long, end_ip long, city string, state string, country string")
-    got = {r["id"]: r for r in changes.fold_clicks(fact, changes.click_changes(click_df, fact, ranges)).collect()}
+    got = {r["id"]: r for r in changes.fold_clicks(fact, changes.click_changes(click_df, ranges)).collect()}
     want = brute_fold(fact_rows, clicks)
     for fid, row in want.items():
         assert (got[fid]["feedback_count"], got[fid]["f_click_time"]) == row["feedback"]

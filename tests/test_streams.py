@@ -45,7 +45,7 @@ def test_click_counters_stream_equals_batch(spark, scratch, parts):
     run_twice(clicks, ["received_at", "event_id"],
               lambda s, c: jobs.run_click_counters(spark, s, clicks.schema, fact, out, c, max_files=1), scratch, parts)
     streamed = jobs.counters_result(spark, out, fact, ranges).select(*changes.CLICK_COLUMNS)
-    batch = changes.fold_clicks(fact, changes.click_changes(clicks, fact, ranges)).select(*changes.CLICK_COLUMNS)
+    batch = changes.fold_clicks(fact, changes.click_changes(clicks, ranges)).select(*changes.CLICK_COLUMNS)
     assert rows_of(streamed) == rows_of(batch)
     rejects = spark.read.parquet(f"{out}/click_rejects")
     assert rejects.count() == links.unmatched_clicks(clicks, fact).count()
@@ -139,7 +139,7 @@ def test_compaction_keeps_results(spark, scratch):
     start()
     jobs.compact_outputs(spark, out)
     streamed = jobs.counters_result(spark, out, fact, ranges).select(*changes.CLICK_COLUMNS)
-    batch = changes.fold_clicks(fact, changes.click_changes(clicks, fact, ranges)).select(*changes.CLICK_COLUMNS)
+    batch = changes.fold_clicks(fact, changes.click_changes(clicks, ranges)).select(*changes.CLICK_COLUMNS)
     assert rows_of(streamed) == rows_of(batch)
     assert read_partials(spark, f"{out}/click_rejects").count() == links.unmatched_clicks(clicks, fact).count()
 
