@@ -159,3 +159,38 @@ def remove_keys(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     """Rows whose ``on`` columns match no row of ``keys``: a keyed delete (e.g. a product taken
     off every cart) as an anti join; NULL keys never match, so such rows stay."""
     return rows.join(keys.select(*on).distinct(), on, "left_anti").select(*rows.columns)
+
+
+#: What an edit of a portal user replaces; all of it must be given.
+USER_FIELDS = ("name", "email_id", "mobile", "department", "emp_code")
+
+
+def complete_edit() -> Column:
+    """Whether an edit gives every field; a text of blanks counts as given."""
+    given = F.lit(True)
+    for c in USER_FIELDS:
+        given = given & F.coalesce(F.col(c) != "", F.lit(False))
+    return given
+
+
+def apply_user_edits(users: DataFrame, edits: DataFrame) -> DataFrame:
+    """``users`` (one row per user_id) after ``edits`` (edit_id, user_id and the user fields) in order of edit_id.
+
+    A complete edit replaces all fields; an incomplete one is refused as a whole. Other columns, rights among them,
+    stay. Two columns are added: ``applied`` and ``refused``, the numbers of either.
+    """
+    per_user = edits.groupBy("user_id").agg(
+        F.max(F.when(complete_edit(), F.struct("edit_id", *USER_FIELDS))).alias("_edit"),
+        F.count_if(complete_edit()).alias("applied"), F.count_if(~complete_edit()).alias("refused"))
+    edited = F.col("_edit").isNotNull()
+    return users.join(per_user, "user_id", "left").withColumns(
+        {c: F.when(edited, F.col(f"_edit.{c}")).otherwise(F.col(c)) for c in USER_FIELDS}
+        | {c: F.coalesce(c, F.lit(0)) for c in ("applied", "refused")}).drop("_edit")
+
+
+def rejected_user_edits(users: DataFrame, edits: DataFrame) -> DataFrame:
+    """Edits that change nothing, with the ``reason``: 'incomplete' or 'unknown user'."""
+    known = users.select(F.col("user_id").alias("_user"), F.lit(True).alias("_known"))
+    found = edits.join(known, F.col("user_id") == F.col("_user"), "left")
+    return found.where(F.col("_known").isNull() | ~complete_edit()).withColumn(
+        "reason", F.when(F.col("_known").isNull(), "unknown user").otherwise("incomplete")).drop("_user", "_known")

@@ -59,6 +59,15 @@ def user_upsert(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     return write_version(current, f"{out}/users").select(*USER_COLUMNS)
 
 
+def edit_users(users: DataFrame, edits: DataFrame, out: str) -> DataFrame:
+    """Apply a table of edits to the portal users: the new users table goes to ``out/app_users.parquet``, refused edits and
+    those of unknown users to ``out/edit_rejects``. Returns the users with their numbers of applied and refused edits."""
+    edited = changes.apply_user_edits(users, edits)
+    write_once(edited.select(*users.columns), f"{out}/app_users.parquet")
+    write_once(changes.rejected_user_edits(users, edits), f"{out}/edit_rejects")
+    return edited
+
+
 def territory_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Territory grant log folded to one current row per user, written as a new version."""
     out = out or run_dir(spark, "territory_upsert")

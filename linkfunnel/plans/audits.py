@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkfunnel.functions.dates import DateWindow, as_date, present_date, seconds_of_day, utc, week_start
-from linkfunnel.functions.text import normalize_code, shorter_than_bytes, strip_ws
+from linkfunnel.functions.text import normalize_code, phone_valid, shorter_than_bytes, strip_ws
 from linkfunnel.operators import links, rollup
+from linkfunnel.sources.storage import run_dir, write_once
 from linkfunnel.sources.tables import broadcast_if_small, silver_fact, table
 
 
@@ -266,3 +267,35 @@ def weekly_cohort_response(spark: SparkSession, folder: str, as_of: str = "2024-
     spread = by_week.select("send_week", F.explode(F.sequence("since", last)).alias("week_no"), *names)
     out = spread.groupBy("send_week", "week_no").agg(*sums)
     return out.withColumn("click_rate", F.col("clicked").cast("double") / F.col("sent"))
+
+
+def customer_file_balance(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Per customer file, whether its accepted customers are in staging, outbox or fact, each as often as accepted.
+
+    Lines of loaded files whose customers are missing go to ``out/missing_customers``, to be loaded again.
+    """
+    out = out or run_dir(spark, "customer_file_balance")
+    landed, manifest = table(spark, folder, "upload_rows"), table(spark, folder, "file_manifest")
+    customer = [F.col("filename"), F.coalesce(strip_ws("mobile"), F.lit("")).alias("phone"), F.coalesce("frame_no", F.lit("")).alias("frame")]
+    places = {"staged": "campaign_staging", "waiting": "campaign_outbox", "sent": "campaign_fact"}
+    one = lambda on: F.lit(int(on)).cast("long")
+    rows = landed.select(*customer, one(True).alias("landed"), phone_valid("mobile").cast("long").alias("accepted"),
+                         *(one(False).alias(p) for p in places))
+    for place, name in places.items():
+        rows = rows.unionByName(table(spark, folder, name).select(
+            *customer, one(False).alias("landed"), one(False).alias("accepted"), *(one(p == place).alias(p) for p in places)))
+    numbers = ["accepted", *places]
+    per_customer = rows.groupBy("filename", "phone", "frame").agg(*(F.sum(c).alias(c) for c in ("landed", *numbers)))
+    short = F.col("accepted") - sum(F.col(p) for p in places)
+    per_customer = write_once(per_customer.withColumn("missing", F.greatest(short, F.lit(0))).withColumn(
+        "surplus", F.greatest(-short, F.lit(0))), f"{out}/customers")
+    loaded = broadcast_if_small(manifest.select("filename").distinct().withColumn("loaded", F.lit(True)))
+
+    gone = per_customer.where("missing > 0").join(loaded, "filename", "left_semi").select("filename", "phone", "frame", "missing")
+    nth = F.row_number().over(Window.partitionBy("filename", "phone", "frame").orderBy("line_no"))
+    lines = landed.where(phone_valid("mobile")).select("*", *customer[1:]).join(gone, ["filename", "phone", "frame"])
+    write_once(lines.withColumn("_nth", nth).where("_nth <= missing").select(*landed.columns), f"{out}/missing_customers")
+
+    files = per_customer.groupBy("filename").agg(*(F.sum(c).alias(c) for c in ("landed", *numbers, "missing", "surplus")))
+    return files.where("landed > 0").join(loaded, "filename", "left").select(
+        "filename", F.coalesce("loaded", F.lit(False)).alias("loaded"), *numbers, "missing", "surplus")

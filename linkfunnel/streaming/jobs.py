@@ -1,11 +1,9 @@
 """Structured Streaming forms of the campaign flow: file intake, minting, sends, clicks, feedback.
 
 Every job is a checkpointed query whose micro-batches are written once per batch id (see
-``partials``); a stop and restart resumes from the checkpoint without loss or repeats. Click
-redeliveries are identical rows, arrival time included. The ids of taken events are therefore kept
-by day of arrival, and a micro-batch is checked against the days it holds: however late an event
-comes, it counts once. Each job has a reader that turns its outputs into the same result as the
-batch job over the whole input.
+``partials``); a stop and restart resumes from the checkpoint without loss or repeats. Click events are
+dropped by id in the query's state store, so each counts once however late it comes. Each job has a reader
+that turns its outputs into the same result as the batch job over the whole input.
 """
 
 from __future__ import annotations
@@ -25,9 +23,6 @@ from linkfunnel.sources.storage import exists, run_dir
 from linkfunnel.sources.tables import broadcast_if_small
 from linkfunnel.streaming.partials import compact, earlier, merged, read_partials, write_partial
 
-# Ids of click events already taken, by the day they arrived.
-SEEN_EVENTS = "event_id long, arrival_day string"
-
 
 def _start(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
            trigger: str | None) -> StreamingQuery:
@@ -98,40 +93,23 @@ def _known_link_codes(batch_codes: DataFrame, index_path: str, prefix_chars: int
 
 # ---- clicks ------------------------------------------------------------------------------------
 
-def new_clicks(batch: DataFrame, out: str, batch_id: int) -> DataFrame:
-    """Events of a micro-batch that no earlier one had, each once; their ids go to ``out/seen_events``."""
-    day = F.coalesce(F.date_format("received_at", "yyyy-MM-dd"), F.lit("none"))
-    events = batch.dropDuplicates(["event_id"]).withColumn("arrival_day", day)
-    seen = earlier(read_partials(batch.sparkSession, f"{out}/seen_events", SEEN_EVENTS), batch_id)
-    if seen is not None:
-        days = [r[0] for r in events.select("arrival_day").distinct().collect()]  # one a day at most
-        taken = seen.where(F.col("arrival_day").isin(days)).select("event_id")
-        events = events.join(taken, "event_id", "left_anti")
-    ids = events.select("event_id", "arrival_day").repartition("arrival_day")
-    write_partial(ids, f"{out}/seen_events", batch_id, ["arrival_day"])
-    return events.select(*batch.columns)
-
-
-def _start_clicks(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
-                  handler: Callable[[DataFrame, int], None], trigger: str | None,
-                  max_files: int | None) -> StreamingQuery:
-    """Run ``handler`` on the new events of every micro-batch."""
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        events = new_clicks(batch, out, batch_id).persist()
-        try:
-            handler(events, batch_id)
-        finally:
-            events.unpersist()
+def _start_clicks(spark: SparkSession, source: str, schema, checkpoint: str, handler: Callable[[DataFrame, int], None],
+                  trigger: str | None, max_files: int | None) -> StreamingQuery:
+    """Run ``handler`` on the events of every micro-batch that no earlier one had, each once.
 
-    return _start(_source(spark, source, schema, max_files), checkpoint, each, trigger)
+    The ids of taken events are in the query's state store, dealt by id, where each new event is looked up by key: a
+    micro-batch costs the same however many events came before, and an event counts once however late it comes. The
+    RocksDB store, which :func:`linkfunnel.session.build_session` sets, keeps them on disk.
+    """
+    events = _source(spark, source, schema, max_files).dropDuplicates(["event_id"])
+    return _start(events, checkpoint, handler, trigger)
 
 
 def run_click_dedup(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
                     trigger: str | None = None, max_files: int | None = None) -> StreamingQuery:
     """Write each click event once to ``out/events``; :func:`distinct_clicks` reads them."""
     write = lambda events, batch_id: write_partial(events, f"{out}/events", batch_id)
-    return _start_clicks(spark, source, schema, out, checkpoint, write, trigger, max_files)
+    return _start_clicks(spark, source, schema, checkpoint, write, trigger, max_files)
 
 
 def distinct_clicks(spark: SparkSession, out: str) -> DataFrame:
@@ -156,7 +134,7 @@ def run_click_counters(spark: SparkSession, source: str, schema, fact: DataFrame
         rejects = coded.join(known, F.col("code") == F.col("_k"), "left_anti").select("event_id", "ts", "url", "ip", "code")
         write_partial(rejects, f"{out}/click_rejects", batch_id)
 
-    return _start_clicks(spark, source, schema, out, checkpoint, handle, trigger, max_files)
+    return _start_clicks(spark, source, schema, checkpoint, handle, trigger, max_files)
 
 
 def click_state(spark: SparkSession, out: str) -> DataFrame:
@@ -186,7 +164,7 @@ def run_daily_clicks(spark: SparkSession, source: str, schema, out: str, checkpo
         write_partial(counts, f"{out}/daily_partials", batch_id)
         write_partial(batch.where(~on_time), f"{out}/late_clicks", batch_id)
 
-    return _start_clicks(spark, source, schema, out, checkpoint, handle, trigger, max_files)
+    return _start_clicks(spark, source, schema, checkpoint, handle, trigger, max_files)
 
 
 def daily_result(spark: SparkSession, out: str, fact: DataFrame) -> DataFrame:
