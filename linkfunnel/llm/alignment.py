@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,14 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkfunnel.llm.bpe import WORDS, byte_letters
+from linkfunnel.llm.bpe import GAP, PLAIN, WORDS, byte_letters, text_parts
 from linkfunnel.llm.text import map_rows, stored
 
-#: Both tokenizers part a text before a single space between other characters. The excluded ones are white space
-#: for some libraries and not for others.
-GAP = re.compile(r"(?<=[^ ]) (?=[^\s\u180e\u200b\ufeff])")
-#: Texts of these characters are split alike by every version of the libraries' patterns.
-PLAIN = re.compile(r"[\t\n\r\x20-\x7e\xa1-\u017f]*")
 #: Characters of a text that are taken at a time, and bytes of remembered words per Python worker.
 BLOCK_CHARS = 1 << 21
 CACHE_BYTES = 330 << 20
@@ -107,7 +101,8 @@ class PairAligner:
         """Numbers of A and B tokens, digest of the groups, and the links as 32-bit numbers of pairs."""
         n_a = n_b = 0
         shown, links = sha256(), []
-        for words in _words(text or ""):
+        for part in text_parts(text or "", BLOCK_CHARS):
+            words = GAP.split(part[1:] if links else part)  # later parts begin with a gap
             if not all(map(self.known.__contains__, words)):
                 self._learn(words)
             found = [self.known[w] for w in words]
@@ -122,16 +117,6 @@ class PairAligner:
         return n_a, n_b, shown.hexdigest() if links else "", b"".join(links)
 
 
-def _words(text: str) -> Iterator[list[str]]:
-    """The parts of a text between its gaps, in blocks."""
-    start = 0
-    while start < len(text):
-        gap = GAP.search(text, start + BLOCK_CHARS)
-        end = gap.start() if gap else len(text)
-        yield GAP.split(text[start:end])
-        start = end + 1
-
-
 def ends(ids: list[int], size: list[int]) -> dict[int, int]:
     """For each byte offset at which a token ends, the number of tokens up to there. Every token has bytes."""
     return dict(zip(accumulate(map(size.__getitem__, ids)), count(1)))

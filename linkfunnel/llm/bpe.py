@@ -9,9 +9,10 @@ back from the end of the word gives the ids that merging the whole word would gi
 from __future__ import annotations
 
 import json
+import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +22,12 @@ from linkfunnel.llm.text import map_rows
 
 #: How byte-level vocabularies part a text before merging.
 WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Texts of these characters are split alike by every version of the libraries' patterns. They also stay as they are
+#: when a text is normalised.
+PLAIN = re.compile(r"[\t\n\r\x20-\x7e\xa1-\u0233\u0401-\u045f\u2010-\u2027\u2030-\u2038\u4e00-\u9fa5]*")
+#: A single space between other characters: every text is parted there. The excluded ones are white space for some
+#: libraries and not for others.
+GAP = re.compile(r"(?<=[^ ]) (?=[^\s\u180e\u200b\ufeff])")
 #: Words looked up at a time, and bytes of remembered words per Python worker.
 BLOCK_WORDS = 1 << 20
 CACHE_BYTES = 250 << 20
@@ -36,12 +43,23 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
+def text_parts(text: str, size: int) -> Iterator[str]:
+    """A text in pieces of ``size`` characters or more, cut at gaps; each piece but the first begins with the space."""
+    start = 0
+    while start < len(text):
+        gap = GAP.search(text, start + size) if start + size < len(text) else None
+        end = gap.start() if gap else len(text)
+        yield text[start:end]
+        start = end
+
+
 class PrefixEncoder:
     """Encoder and decoder for a byte-level vocabulary file (JSON with vocab and merges)."""
 
     def __init__(self, path: str) -> None:
         import ahocorasick
         import regex
+        from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
@@ -64,6 +82,7 @@ class PrefixEncoder:
         self.special = special
         self.parts = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         self.words = regex.compile(WORDS)
+        self.splitter = Tokenizer.from_file(path).pre_tokenizer
         self.fits: dict[tuple[int, int], bool] = {}
         self.known: dict[str, bytes] = {}
         self.held = 0
@@ -121,12 +140,7 @@ class PrefixEncoder:
             if part in self.special:
                 out.append(array("I", [self.special[part]]).tobytes())
                 continue
-            if len(part) < 4 * BLOCK_WORDS:
-                blocks = iter([self.words.findall(part)])
-            else:
-                found = (m[0] for m in self.words.finditer(part))
-                blocks = iter(lambda: list(islice(found, BLOCK_WORDS)), [])
-            for words in blocks:
+            for words in map(self._words, text_parts(part, 4 * BLOCK_WORDS)):
                 try:
                     out.append(b"".join([self.known[w] for w in words]))
                 except KeyError:
@@ -134,6 +148,12 @@ class PrefixEncoder:
                     out.append(b"".join([self.known[w] for w in words]))
         return b"".join(out)
 
+    def _words(self, text: str) -> list[str]:
+        """A text parted as the vocabulary's library does it, by that library where patterns may differ."""
+        if PLAIN.fullmatch(text):
+            return self.words.findall(text)
+        return [text[a:b] for _, (a, b) in self.splitter.pre_tokenize_str(text)]
+
     def decode(self, ids: bytes) -> str:
         """The text of ``ids`` as :meth:`encode` gives them, special tokens included."""
         return b"".join(map(self.token.__getitem__, array("I", ids))).decode("utf-8", "replace")

@@ -10,6 +10,7 @@ on) are left out from the start.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -36,8 +37,15 @@ SURROUNDINGS = frozenset(
 #: Words that such a name may have besides ("comment-list"). Any other word makes it a name of something else:
 #: "has-sidebar" tells of the layout, "related-work" is a chapter.
 FRAMES = frozenset(
-    "area articles bar block bottom box button buttons container form group icons inner items links list main outer "
-    "page panel post posts section site top wrap wrapper".split())
+    "area articles bar block bottom box button buttons container entry form google group header heading icons info inner "
+    "items label links list main now outer page panel post posts reader section site slot space text title tools top "
+    "unit us user wrap wrapper zone".split())
+#: Names of a class or role that mark surroundings whatever other words they have ("cookie-law-info"), but for words
+#: that tell of the page as a whole ("with-comments").
+MARKERS = frozenset(
+    "adbox ads adsense advert advertisement advertising adverts breadcrumb breadcrumbs comments commentlist cookie cookies "
+    "disqus gdpr newsletter outbrain paywall sponsored taboola".split())
+STATES = frozenset("closed disabled enabled has is no not open with without".split())
 #: What an open element of the kind ends when another one starts, up to the named parents.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
@@ -46,27 +54,32 @@ HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: Elements that stay whatever their names.
 NEVER_NAMED = HEADINGS | {"html", "body", "main", "article"}
 HEADER = frozenset(("header",))
+#: Elements whose text counts for the element around them.
+HOLDERLESS = HEADINGS | {"p", "li", "pre", "td", "tr"}
 #: Characters below which text beside the article may have no link.
 SHORT = 80
 _WORD = re.compile(r"[A-Z]?[^\W\d_A-Z]+|[A-Z]+")
 
 
 def _named(attrs: dict, tag: str, names: frozenset) -> bool:
-    """Whether a whole class, id or role is one of ``names``, or made of them and FRAMES."""
+    """Whether a class, id or role is one of ``names`` or made of them and FRAMES, or a class has one of MARKERS."""
     for kind in ("class", "role") if tag in INLINE else ("class", "id", "role"):  # an inline id is a link's target
         for name in (attrs.get(kind) or "").split():
             words = {w.lower() for w in _WORD.findall(name)}
-            if words & names and words <= names | FRAMES:
+            if not words & names:
+                continue
+            if words <= names | FRAMES or kind == "class" and words & MARKERS and not words & STATES:
                 return True
     return False
 
 
 class Element:
-    __slots__ = ("tag", "parent", "dropped", "article", "score", "chars", "linked")
+    __slots__ = ("tag", "parent", "dropped", "article", "score", "passed", "chars", "linked", "kept")
 
     def __init__(self, tag: str, parent: "Element | None", attrs: dict) -> None:
         self.tag, self.parent = tag, parent
-        self.score = self.chars = self.linked = 0
+        self.score = self.passed = self.chars = self.linked = 0
+        self.kept = False
         self.article = tag in ("article", "main") or attrs.get("itemprop") == "articleBody" \
             or bool(parent and parent.article)
         hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "").lower()
@@ -82,6 +95,8 @@ class PageTree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.here = self.root = Element("", None, {})
+        self.elements = [self.root]
+        self.open: Counter[str] = Counter()
         self.blocks: list[tuple[str, Element, int]] = []
         self.text: list[str] = []
         self.linked, self.link = 0, None
@@ -99,7 +114,10 @@ class PageTree(HTMLParser):
     def leave(self, to: Element) -> None:
         """End the open elements below ``to``."""
         self.end_block()
-        self.here, self.link = to, None
+        while self.here is not to:
+            self.open[self.here.tag] -= 1
+            self.here = self.here.parent
+        self.link = None
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in VOID:
@@ -118,17 +136,19 @@ class PageTree(HTMLParser):
             return
         self.end_block()
         if tag == "body":
-            self.here = self.root
+            self.leave(self.root)
         if self.here.tag == "p" and tag not in INLINE:
             self.leave(self.here.parent)
         ended, within = ENDS.get(tag, ((), ()))
-        at = self.here
-        while ended and at is not self.root and at.tag not in within:
+        at = self.here if any(self.open[t] for t in ended) else self.root
+        while at is not self.root and at.tag not in within:
             if at.tag in ended:
                 self.leave(at.parent)
                 break
             at = at.parent
         self.here = Element(tag, self.here, attrs)
+        self.elements.append(self.here)
+        self.open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -136,7 +156,7 @@ class PageTree(HTMLParser):
         if tag in ("td", "th"):
             self.text.append(" ")
             return
-        at = self.here
+        at = self.here if self.open[tag] else self.root
         while at is not self.root and at.tag != tag:
             if tag in INLINE:
                 return
@@ -164,31 +184,41 @@ def main_text(html: str | None) -> str:
     tree.end_block()
     total = sum(len(text) for text, _, _ in tree.blocks)
     for text, element, linked in tree.blocks:
+        element.chars += len(text)
+        element.linked += linked
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
-        at = element.parent if element.tag in HEADINGS or element.tag in ("p", "li", "pre", "td", "tr") \
-            else element
-        part, up = 1.0, element
-        while up:
-            up.chars += len(text)
-            up.linked += linked
-            up = up.parent
-        while at:
-            at.score += points * part
-            part, at = part / 2 if part == 1 else part * 2 / 3, at.parent
-    forms = {id(e) for _, b, _ in tree.blocks for e in _above(b) if e.tag == "form" and e.chars <= total / 2}
-    blocks = [b for b in tree.blocks if not any(id(e) in forms for e in _above(b[1]))] if forms else tree.blocks
-    around = {id(e): e for _, b, _ in blocks for e in _above(b)}.values()
+        holder = element.parent if element.tag in HOLDERLESS else element
+        if holder:
+            holder.score += points
+    # Elements are listed before those within them: sums go up in reverse order, marks go down in order.
+    for e in reversed(tree.elements[1:]):
+        up = e.parent
+        up.chars += e.chars
+        up.linked += e.linked
+        up.passed += e.score / 2 + e.passed * 2 / 3
+        e.score += e.passed
+    tree.root.score += tree.root.passed
+    for e in tree.elements:
+        e.dropped = e.tag == "form" and e.chars <= total / 2 or bool(e.parent and e.parent.dropped)
+    blocks = [b for b in tree.blocks if not b[1].dropped]
     if not blocks:
         return ""
+    for _, e, _ in blocks:
+        while e and not e.kept:
+            e.kept, e = True, e.parent
+    around = [e for e in reversed(tree.elements) if e.kept]
     worth = lambda e: e.score * (1 - e.linked / max(e.chars, 1))
-    best = max(around, key=worth)
-    holders = [e for e in _above(best) if e.tag in ("article", "main")]
-    best = holders[0] if holders else best
+    best = article = max(around, key=worth)
+    while article and article.tag not in ("article", "main"):
+        article = article.parent
+    best = article or best
     least = max(0.2 * worth(best), 2)
-    chosen = {id(best)} | {
-        id(e) for e in around if e.parent is best.parent and e is not best
-        and (e.tag in HEADINGS or _is_prose(e) and (not holders or e.article or worth(e) >= least))}
-    return "\n\n".join(text for text, b, _ in blocks if any(id(e) in chosen for e in _above(b)))
+    chosen = {best} | {
+        e for e in around if e.parent is best.parent and e is not best
+        and (e.tag in HEADINGS or _is_prose(e) and (not article or e.article or worth(e) >= least))}
+    for e in tree.elements:
+        e.kept = e in chosen or bool(e.parent and e.parent.kept)
+    return "\n\n".join(text for text, e, _ in blocks if e.kept)
 
 
 def _is_prose(element: Element) -> bool:
@@ -196,15 +226,6 @@ def _is_prose(element: Element) -> bool:
     return element.linked < element.chars / 3 and (element.chars >= SHORT or not element.linked)
 
 
-def _above(element: Element | None) -> list[Element]:
-    """An element and all around it, innermost first."""
-    found = []
-    while element:
-        found.append(element)
-        element = element.parent
-    return found
-
-
 def page_texts(pages: DataFrame) -> DataFrame:
     """The main text of every page (page_id, url, html): page_id, url, text, n_chars.
 

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkfunnel.llm.bpe import PLAIN
 from linkfunnel.llm.text import map_rows, stored, with_row_id, word_blocks
 
 #: Solutions on an island.
@@ -68,7 +69,7 @@ class WordTokenizer:
         if self.held > CACHE_BYTES:
             self.known.clear()
             self.held = 0
-        new = {w: self._parts(w.lower()) for w in set(words).difference(self.known)}
+        new = {w: self._parts(w) for w in set(words).difference(self.known)}
         asked = {part for parts in new.values() for part in parts}.difference(self.known)
         letters = [w for w in asked if w.decode().lower().isalpha()]
         ids = np.frombuffer(self._ids(b" ".join(letters).decode()), "<u4")
@@ -85,7 +86,14 @@ class WordTokenizer:
 
     @staticmethod
     def _parts(word: bytes) -> tuple[bytes, ...]:
-        """A word in lower case, without the full stop or comma that follows its letters, and that."""
+        """A word in lower case, without the full stop or comma that follows its letters, and that.
+
+        Special tokens count only as they are written, and rare characters may change when they are normalised: words
+        with them are left to the tokenizer as they are.
+        """
+        if b"<|" in word or not PLAIN.fullmatch(word.decode()):
+            return (word,)
+        word = word.lower()
         if word[-1:] in (b".", b",") and word[:-1].decode().lower().isalpha():
             return word[:-1], word[-1:]
         return (word,)

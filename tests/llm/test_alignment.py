@@ -3,12 +3,15 @@
 import hashlib
 import os
 import random
+import unicodedata
 from collections import Counter
 
+import regex
 import sentencepiece
 from tokenizers import Tokenizer
 
 from linkfunnel.llm import alignment
+from linkfunnel.llm.bpe import PLAIN, WORDS
 
 A, B = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
 ODD = ["", None, " ", "   ", "a", " a", "a ", "the cat's hat\n\n  x   y", "<|endoftext|> <s> </s> é́ ÄÖ 12³", "▁x y",
@@ -70,9 +73,13 @@ def test_empty_table_and_missing_ids(spark):
 
 def test_plain_characters_are_split_alike():
     aligner = alignment.PairAligner(A, B)
-    plain = [chr(c) for c in range(0x180) if alignment.PLAIN.fullmatch(chr(c))]
+    plain = [chr(c) for c in range(0x10000) if not 0xd800 <= c < 0xe000 and PLAIN.fullmatch(chr(c))]
     rng = random.Random(6)
-    texts = [f"a{c}{d} {c}'s{d}  {c}1" for c in plain for d in rng.sample(plain, 12)] + \
+    texts = [f"a{c}{d} {c}'s{d}  {c}1" for c in plain for d in rng.sample(plain[:700], 3)] + \
             ["".join(rng.choices(plain, k=40)) for _ in range(3000)]
     expected = [e.ids for e in aligner.a.encode_batch(texts, add_special_tokens=False)]
     assert [aligner.plain_a.encode_ordinary(t) for t in texts] == expected
+    assert all(unicodedata.normalize("NFC", t) == t for t in texts)
+    words = regex.compile(WORDS)
+    split = Tokenizer.from_file(A).pre_tokenizer.pre_tokenize_str
+    assert all(words.findall(t) == [t[a:b] for _, (a, b) in split(t)] for t in texts)

@@ -2,8 +2,10 @@
 
 import json
 import random
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from linkfunnel.llm.html_text import main_text, page_texts
@@ -38,6 +40,20 @@ def test_names_of_chapters_are_no_surroundings():
     assert main_text(page) == "Search\n\nOne.\n\nRelated\n\nTwo."
 
 
+@pytest.mark.parametrize("name", [
+    "reader-comments", "entry-comments", "user-comments", "comments-title", "cookie-law-info", "ad-slot", "google-ads",
+    "share-tools", "subscribe-now"])
+def test_surroundings_within_an_article_go(name):
+    page = f"<article class='with-comments'><p>One.</p><div class='{name}'><p>No, no, and no.</p></div><p>Two.</p></article>"
+    assert main_text(page) == "One.\n\nTwo."
+
+
+def test_time_does_not_grow_with_the_square_of_depth():
+    start = time.process_time()
+    assert main_text("<div>" * 50_000 + "Some text." + "</b></section>" * 50_000) == "Some text."
+    assert time.process_time() - start < 2
+
+
 def test_text_beside_the_best_container_stays():
     long = "A paragraph, with commas, that is long enough to count, and says much. " * 3
     page = (f"<body><p>Intro. {long}</p><div>{f'<p>{long}</p>' * 12}</div><section><p>Short part.</p></section>"

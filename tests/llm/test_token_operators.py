@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import unicodedata
 
 import numpy as np
 import pytest
@@ -24,7 +25,10 @@ def test_ids_equal_the_library(name, kind):
     rng = random.Random(4)
     letters = "ab the'sSéßΣİ 12³ \n\t\x1c\x85\xa0,.!😀́\r中"
     texts = [t or "" for t in ODD] + ["".join(rng.choices(letters, k=rng.randrange(50))) for _ in range(400)]
-    for text in texts:
+    anything = [c for c in map(chr, range(1, 0x30000)) if unicodedata.category(c) != "Cs"]
+    rare = ["<|ENDOFTEXT|> a<|endoftext|>B", "तरफ़, ok.", *(f"a{c}'s {c}, {c}.B {c}1" for c in rng.sample(anything, 4000)),
+            *(" ".join("".join(rng.choices(anything, k=4)) for _ in range(5)) for _ in range(500))]
+    for text in texts + rare:
         ids = expected.encode(text, add_special_tokens=False).ids
         found = own.encode(text if kind is PrefixEncoder else text.encode())
         assert np.frombuffer(found, "<u4").tolist() == ids
