@@ -186,7 +186,7 @@ def encoded_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
 
 
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Per document the number of tokens and SHA-256 digests of its ids and its decoded text."""
+    """Per document the number of tokens and SHA-256 digests of its ids and its decoded text. Repeated rows stay."""
     return encoded_texts(docs, vocabulary).select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkfunnel.llm.text import map_rows, stored, with_row_id
+from linkfunnel.llm.text import free_name, map_rows, stored, with_row_id
 
 #: Share of word starts that end a chunk, in 256ths; words of the shortest chunk.
 CUTS, LEAST_WORDS = 52, 3
@@ -120,24 +120,32 @@ def _cut(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with their columns, text without passages that an earlier row has, and two more columns:
-    _removed (start and length in code points of the whole text) and _removed_words.
+    """``docs`` with their columns, text without passages that an earlier row has, and one more column,
+    :func:`cut_column`: what went, as its spans (start and length in code points of the whole text) and its
+    number of words, 0 where nothing did.
 
-    Earlier means earlier in the table, or further up in the same text. A row that is all repeats stays with
-    the text ''; NULL texts stay NULL.
+    Earlier means earlier in the table, or further up in the same text, so of repeated rows the first stays whole.
+    A row that is all repeats stays with the text ''; NULL texts stay NULL.
     """
-    rows = with_row_id(docs, "substring-rows", "_row")
-    chunks = stored(map_rows(rows.select("_row", F.col("text").cast("binary")), _chunked, pa.schema(
+    row, cut_name = free_name(docs, "row"), cut_column(docs)
+    places_name = free_name(docs, "places")
+    rows = with_row_id(docs, "substring-rows", row)
+    chunks = stored(map_rows(rows.select(row, F.col("text").cast("binary")), _chunked, pa.schema(
         [("row_id", pa.int64()), ("digests", pa.list_(pa.int64()))])), "chunks")
-    places = repeated_chunks(chunks).withColumnsRenamed({"row_id": "_row", "places": "_places"})
+    places = repeated_chunks(chunks).select(F.col("row_id").alias(row), F.col("places").alias(places_name))
     cut = F.pandas_udf(_cut, "left string, begins array<bigint>, sizes array<bigint>, n_words bigint")
-    cut = cut.asNondeterministic()(F.col("text").cast("binary"), F.col("_places"))
+    cut = cut.asNondeterministic()(F.col("text").cast("binary"), F.col(places_name))
     # The texts are shuffled once, to meet the places of their repeats.
-    found = rows.join(places, "_row", "left").withColumn("_cut", cut)
-    spans = F.zip_with("_cut.begins", "_cut.sizes", lambda a, n: F.struct(a.alias("start"), n.alias("length")))
-    return (found.withColumn("text", F.when(F.col("_cut.n_words") > 0, F.col("_cut.left")).otherwise(F.col("text")))
-            .withColumn("_removed", spans).withColumn("_removed_words", F.col("_cut.n_words"))
-            .drop("_row", "_places", "_cut"))
+    found = rows.join(places, row, "left").withColumn(cut_name, cut)
+    spans = F.zip_with(f"{cut_name}.begins", f"{cut_name}.sizes", lambda a, n: F.struct(a.alias("start"), n.alias("length")))
+    words = F.coalesce(F.col(f"{cut_name}.n_words"), F.lit(0).cast("long"))
+    return (found.withColumn("text", F.when(words > 0, F.col(f"{cut_name}.left")).otherwise(F.col("text")))
+            .withColumn(cut_name, F.struct(spans.alias("spans"), words.alias("words"))).drop(row, places_name))
+
+
+def cut_column(docs: DataFrame) -> str:
+    """The name of the column that :func:`remove_repeats` adds to ``docs``."""
+    return free_name(docs, "cut")
 
 
 def substring_dedup(docs: DataFrame) -> DataFrame:
@@ -147,5 +155,5 @@ def substring_dedup(docs: DataFrame) -> DataFrame:
     """
     none = F.array().cast("array<struct<start:bigint,length:bigint>>")
     return remove_repeats(docs.select("doc_id", "text")).select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("_removed", none).alias("removed"),
-        F.coalesce("_removed_words", F.lit(0).cast("long")).alias("removed_words"))
+        "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("cut.spans", none).alias("removed"),
+        F.col("cut.words").alias("removed_words"))

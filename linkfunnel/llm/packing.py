@@ -28,7 +28,7 @@ PEOPLE = 6
 #: Pieces per block, islands per block, and crossovers per island and after migration.
 BLOCK_PIECES = 2000
 ISLANDS = 2
-CROSSOVERS = 24
+CROSSOVERS = 200
 #: Sequences filled less than this share are packed once more across blocks.
 WELL_FILLED = 0.995
 #: Bytes of remembered words per Python worker; beyond them it starts anew.
@@ -266,7 +266,7 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096) -> DataFrame:
     """Where every document's tokens go: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
 
-    Only documents longer than a sequence are cut. Repeated rows are packed as often as they come.
+    Only documents longer than a sequence are cut. A NULL or empty text has its end token alone. Repeated rows are packed as often as they come.
     """
     pieces = token_pieces(docs, tokenizer, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack(with_row_id(pieces, "pieces"), capacity).drop("row_id")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkfunnel.llm.labels import fold, labelled_sample
-from linkfunnel.llm.text import map_rows, of_text, word_blocks
+from linkfunnel.llm.text import free_name, map_rows, of_text, word_blocks
 
 BUCKETS = 1 << 18
 SAMPLE_ROWS = 12_000
@@ -158,5 +158,6 @@ def document_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
 
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The rows of ``docs`` that score ``threshold`` or more, with their columns as they are."""
-    score = quality_score(docs, learnt_weights(docs, labels))
-    return docs.withColumn("_score", score).filter(F.col("_score") >= threshold).drop("_score")
+    name = free_name(docs, "score")
+    scored = docs.withColumn(name, quality_score(docs, learnt_weights(docs, labels)))
+    return scored.filter(F.col(name) >= threshold).drop(name)

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkfunnel.llm.text import of_text, word_blocks
+from linkfunnel.llm.text import free_name, of_text, word_blocks
 
 SYMBOLS = b"#*$%&|<>"
 #: Words sorted at a time; a longer text is sorted alone.
@@ -124,14 +124,14 @@ def _measured(held: list[tuple[bytes, np.ndarray]], distinct: int) -> list[tuple
     return rows
 
 
-def _with_rules(docs: DataFrame) -> DataFrame:
-    """``docs`` with a column _rules: the measures, base_failed and kept."""
+def _with_rules(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a column ``name``: the measures, base_failed and kept."""
     measures = of_text(lambda: text_measures, ", ".join(f"{name} long" for name in MEASURES))
-    m = lambda name: F.col(f"_measures.{name}")
+    m = lambda measure: F.col(f"{name}.{measure}")
     failed = (m("n_words") < MIN_WORDS) | (100 * m("n_repeat_words") > MAX_REPEATED * m("n_words"))
     good = (m("n_covered_words") <= MAX_COVERED * m("n_words")) & (m("longest_repeat") <= MAX_LONGEST)
-    rules = F.struct("_measures.*", failed.alias("base_failed"), (~failed & good).alias("kept"))
-    return docs.withColumn("_measures", measures).withColumn("_rules", rules).drop("_measures")
+    rules = F.struct(f"{name}.*", failed.alias("base_failed"), (~failed & good).alias("kept"))
+    return docs.withColumn(name, measures).withColumn(name, rules)
 
 
 def quality_rules(docs: DataFrame) -> DataFrame:
@@ -140,10 +140,11 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept,
     n_covered_words and longest_repeat. NULL and empty texts have no words and fail.
     """
-    return _with_rules(docs.select(F.col("doc_id").cast("long"), "text")).select("doc_id", *(
-        f"_rules.{name}" for name in (*MEASURES[:5], "base_failed", "kept", *MEASURES[5:])))
+    return _with_rules(docs.select(F.col("doc_id").cast("long"), "text"), "rules").select("doc_id", *(
+        f"rules.{name}" for name in (*MEASURES[:5], "base_failed", "kept", *MEASURES[5:])))
 
 
 def documents_within_rules(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with their columns as they are."""
-    return _with_rules(docs).filter("_rules.kept").drop("_rules")
+    name = free_name(docs, "rules")
+    return _with_rules(docs, name).filter(F.col(f"{name}.kept")).drop(name)

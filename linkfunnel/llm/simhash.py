@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkfunnel.llm.groups import connected_components
-from linkfunnel.llm.text import map_rows, stored, word_blocks
+from linkfunnel.llm.text import free_name, map_rows, stored, with_row_id, word_blocks
 
 HASH_SEED = 42
 #: Index entries with more fingerprints are linked through shared neighbours.
@@ -154,12 +154,11 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
     Rows with a doc_id go before rows without; of equal rows one stays.
     """
-    from linkfunnel.llm.text import with_row_id
-
-    rows = with_row_id(docs, "simhash-rows", "_row")
-    prints = stored(with_fingerprints(rows, "_row", shingle_words), "simhash")
-    groups = near_duplicate_groups(prints, "_row").select("_row", F.col("component_id").alias("group"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row"))
-    kept = (rows.select("_row", "doc_id").join(groups, "_row").groupBy("group")
-            .agg(first.alias("first")).select("first._row"))
-    return rows.join(kept, "_row").drop("_row")
+    row = free_name(docs, "row")
+    rows = with_row_id(docs, "simhash-rows", row)
+    prints = stored(with_fingerprints(rows, row, shingle_words), "simhash")
+    groups = near_duplicate_groups(prints, row).select(row, F.col("component_id").alias("group"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), F.col(row).alias("row")))
+    kept = (rows.select(F.col(row), "doc_id").join(groups, row).groupBy("group")
+            .agg(first.alias("first")).select(F.col("first.row").alias(row)))
+    return rows.join(kept, row).drop(row)

@@ -37,6 +37,14 @@ def word_blocks(text: bytes | None, block: int = BLOCK_BYTES) -> Iterator[list[b
             yield words
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or if ``df`` has a column of that name in any case, the first free one made from it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_row_id(df: DataFrame, job: str, name: str = "row_id") -> DataFrame:
     """``df`` with a unique number per row, written to the shared folder and read back.
 

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from linkfunnel.llm.bpe import PrefixEncoder, token_digests
-from linkfunnel.llm.packing import Solution, WordTokenizer, evolve, packed_documents
+from linkfunnel.llm.packing import Solution, WordTokenizer, evolve, pack, packed_documents
 
 ODD = ["", None, " ", "a", "the cat's hat\n\n  x", "<|endoftext|> é́ ÄÖ 12³", "\x85\xa0​ ok\x1c", "word " * 3000]
 
@@ -62,3 +62,15 @@ def test_crossover_reaches_the_least_number_of_sequences():
     found = max((evolve(sizes, 10, island, crossovers=200) for island in range(3)), key=Solution.worth)
     assert len(found.bins) == -(-sum(sizes) // 10)
     assert sorted(i for items in found.bins for i in items) == list(range(len(sizes)))
+
+
+def test_genetic_packing_beats_best_fit_on_hard_lengths(spark):
+    # Sequences cut into three large pieces each, which best fit alone doesn't put together again.
+    rng, sizes = random.Random(3), []
+    for _ in range(150):
+        a, b = rng.randrange(1000, 2096), rng.randrange(1000, 1048)
+        sizes += [a, b, 4096 - a - b] if 4096 - a - b > 0 else [a, 4096 - a]
+    best_fit = len(Solution(sizes, 4096).best_fit(range(len(sizes))).bins)
+    found = pack(spark.createDataFrame(list(enumerate(sizes)), "row_id long, length long")).toPandas()
+    assert 150 <= found.sequence_id.nunique() < best_fit
+    assert found.groupby("sequence_id").length.sum().max() <= 4096 and len(found) == len(sizes)
