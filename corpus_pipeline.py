@@ -31,8 +31,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take passages out that an earlier document has."""
+    changed = F.col(f"{chunks.cut_column(docs)}.words") > 0
     left = chunks.remove_repeats(docs).withColumn(
-        "n_chars", F.when(F.col("_removed_words") > 0, F.char_length("text")).otherwise(F.col("n_chars")))
+        "n_chars", F.when(changed, F.char_length("text")).otherwise(F.col("n_chars")))
     return left.select(*docs.columns)
 
 
