@@ -1,28 +1,83 @@
 """Minting short links: two new unique codes per staged customer (feedback and video).
 
-A code is the first ``code_chars`` hex characters of sha256(kind|id|salt), so the same input
-always gets the same codes, also on a task retry, with no global row numbering. With 40 bits,
-collisions between n codes are expected around n^2 / 2^41 (about 4,500 at 10^8 codes), so they
-are resolved in rounds: among candidates sharing a code the smallest (id, kind) keeps it unless
-the code is already taken; every loser tries again with the next salt. Each round only carries
-the losers, and the number of rounds is tiny (collisions shrink geometrically).
+A code is a number in hex: the customer's id and the kind of link, mixed by a keyed permutation (a Feistel network).
+Different customers thus have different codes by construction, and the same customer always gets the same ones, also
+on a retry. Only codes that were given out in another way can be in the way. The permutation is turned back on them,
+which tells the one id that each would hit; that id uses its next number. So older codes are read once and not
+shuffled, however many there are.
+
+Codes too short for that (see ``fits``) are hashes, and those that meet are drawn again in rounds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkfunnel.operators import links
-from linkfunnel.sources.storage import run_dir
+from linkfunnel.sources.storage import run_dir, write_once
+from linkfunnel.sources.tables import broadcast_if_small
 
 SHORT_LINK_BASE = "https://s.example.net/"
 CODE_CHARS = 10
 MAX_ROUNDS = 64
 
 
+#: Numbers that each link has in reserve, as a power of two, and rounds of mixing.
+SPARE_BITS, MIXES = 3, 4
+KINDS = ("feedback", "video")
+
+
+def _mix(half: Column, turn: int, bits: int) -> Column:
+    return F.xxhash64(half, F.lit(turn)).bitwiseAND((1 << bits) - 1)
+
+
+def permuted(number: Column, bits: int) -> Column:
+    """A number below 2 ** ``bits`` (even) mixed into another one; different numbers stay different."""
+    half = bits // 2
+    left, right = F.shiftright(number, half), number.bitwiseAND((1 << half) - 1)
+    for turn in range(MIXES):
+        left, right = right, left.bitwiseXOR(_mix(right, turn, half))
+    return F.shiftleft(left, half).bitwiseOR(right)
+
+
+def unpermuted(number: Column, bits: int) -> Column:
+    """The number that :func:`permuted` turns into ``number``."""
+    half = bits // 2
+    left, right = F.shiftright(number, half), number.bitwiseAND((1 << half) - 1)
+    for turn in reversed(range(MIXES)):
+        left, right = right.bitwiseXOR(_mix(left, turn, half)), left
+    return F.shiftleft(left, half).bitwiseOR(right)
+
+
+def fits(last_id: int, code_chars: int) -> bool:
+    """Whether codes of this length have a number for each id up to ``last_id``, kind and reserve."""
+    return 0 <= last_id < 1 << 4 * code_chars - 1 - SPARE_BITS
+
+
+def permuted_codes(ids: DataFrame, taken: DataFrame, code_chars: int = CODE_CHARS) -> DataFrame:
+    """(id, kind, code) for both kinds of every id (column id, unique, see :func:`fits`), none of them in ``taken``."""
+    bits = 4 * code_chars
+    id_bits = bits - 1 - SPARE_BITS
+    number = lambda spare: F.shiftleft(spare, id_bits + 1).bitwiseOR(F.shiftleft("id", 1)).bitwiseOR(F.col("side"))
+    first, last = ids.agg(F.min("id"), F.max("id")).first()
+    old = taken.where(F.col("code").rlike(rf"^[0-9a-f]{{{code_chars}}}\z"))
+    back = old.select(unpermuted(F.conv("code", 16, 10).cast("long"), bits).alias("n")).select(
+        F.shiftright("n", 1).bitwiseAND((1 << id_bits) - 1).alias("id"), F.col("n").bitwiseAND(1).alias("side"),
+        F.shiftright("n", id_bits + 1).alias("spare"))
+    hit = back.where(F.col("id").between(first or 0, last or 0)).groupBy("id", "side").agg(F.collect_set("spare").alias("used"))
+    hit = write_once(hit, f"{run_dir(ids.sparkSession, 'mint')}/hit")  # a handful, whatever the number of old codes
+    links_of = ids.select("id", F.explode(F.array(F.lit(0).cast("long"), F.lit(1).cast("long"))).alias("side"))
+    spares = F.array(*(F.lit(k).cast("long") for k in range(1 << SPARE_BITS)))
+    free = F.array_min(F.array_except(spares, F.coalesce("used", F.array().cast("array<bigint>"))))
+    free = F.coalesce(free, F.raise_error(F.lit("no free code left for a link")).cast("long"))
+    code = F.lower(F.lpad(F.hex(permuted(number(F.col("spare")), bits)), code_chars, "0"))
+    return links_of.join(broadcast_if_small(hit), ["id", "side"], "left").withColumn("spare", free).select(
+        "id", F.when(F.col("side") == 0, KINDS[0]).otherwise(KINDS[1]).alias("kind"), code.alias("code"))
+
+
 def _candidates(pending: DataFrame, code_chars: int) -> DataFrame:
     digest = F.sha2(F.concat_ws("|", "kind", F.col("id").cast("string"), F.col("salt").cast("string")), 256)
     return pending.withColumn("code", F.substring(digest, 1, code_chars))
@@ -132,5 +187,6 @@ def mint(staging: DataFrame, outbox: DataFrame, fact: DataFrame, cdate: str,
     taken = existing_codes(outbox, fact)
     if logged is not None:
         taken = taken.unionByName(logged)
-    codes = assign_codes(staging.select("id"), taken, code_chars)
+    last_id = staging.agg(F.max("id")).first()[0] or 0
+    codes = (permuted_codes if fits(last_id, code_chars) else assign_codes)(staging.select("id"), taken, code_chars)
     return minted_rows(staging, codes, cdate)

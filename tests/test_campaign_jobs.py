@@ -38,6 +38,29 @@ def test_codes_unique_repeatable_and_avoid_taken(spark):
     assert again == {(r["id"], r["kind"], r["code"]) for r in rows}
 
 
+def test_permuted_codes_are_unique_and_step_aside_for_old_ones(spark):
+    ids = spark.range(5_000_000_000, 5_000_050_000)
+    none = spark.createDataFrame([], "code string")
+    first = mint.permuted_codes(ids, none).cache()
+    assert first.select("code").distinct().count() == first.count() == 100_000
+    assert first.where("code rlike '^[0-9a-f]{10}$'").count() == 100_000
+    # Old codes: 50 of these, the codes that three links would take next, and texts that are no codes.
+    old = first.orderBy("id", "kind").limit(50).select("code")
+    second = mint.permuted_codes(ids, old).cache()
+    assert second.join(old, "code").count() == 0 and second.select("code").distinct().count() == 100_000
+    assert second.exceptAll(first).count() == 50
+    more = old.union(second.exceptAll(first).limit(3).select("code")).union(spark.createDataFrame([("",), ("FFFFFFFFFF",), (None,)], "code string"))
+    assert mint.permuted_codes(ids, more).join(more, "code").count() == 0
+    assert not mint.fits(1 << 36, 10) and mint.fits((1 << 36) - 1, 10)
+
+
+def test_a_permutation_is_turned_back(spark):
+    n = spark.range(0, 1 << 16)
+    mixed = n.select("id", mint.permuted(F.col("id"), 16).alias("m"))
+    assert mixed.select("m").distinct().where("m >= 0 and m < 65536").count() == 1 << 16
+    assert mixed.where(mint.unpermuted(F.col("m"), 16) != F.col("id")).count() == 0
+
+
 def test_mint_rows(spark):
     staging = spark.createDataFrame(
         [(1, "A B", None, "F1", "D1", "M", "adm", "u", "f.csv", "https://fb/", "https://vd/", "2024-12-01", "10:00:00")],
