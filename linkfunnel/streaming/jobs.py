@@ -201,36 +201,49 @@ def feedback_result(spark: SparkSession, out: str, fact: DataFrame) -> DataFrame
 
 # ---- sends -------------------------------------------------------------------------------------
 
-def run_send_stream(spark: SparkSession, source: str, schema, outbox: DataFrame, fact_columns: list[str],
-                    out: str, checkpoint: str, trigger: str | None = None,
-                    max_files: int | None = None) -> StreamingQuery:
-    """Per batch: newest reply per code to ``out/reply_partials``; the fact rows of its answered outbox
-    rows to ``out/campaign_fact_added`` (:func:`sent_facts` reads the newest of each); replies of unknown
-    rows to ``out/send_rejects``."""
+def run_send_stream(spark: SparkSession, source: str, schema, outbox_source: str, outbox_schema, fact_columns: list[str],
+                    out: str, checkpoint: str, trigger: str | None = None, max_files: int | None = None) -> StreamingQuery:
+    """Write each outbox row to the fact (``out/campaign_fact_added``) once, when it and its first reply are both there.
+
+    Outbox rows and replies are two streams, joined by link code. The join keeps either side in its state until the
+    other arrives, so a reply may come before its row. Later replies of a row change no fact row: see
+    :func:`run_reply_stream`."""
+    first = _source(spark, source, schema, max_files).dropDuplicates(["feedback_code"])
+    rows = _source(spark, outbox_source, outbox_schema, max_files).dropDuplicates(["id"])
+    columns = rows.columns
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        newest = send.newest_replies(batch).select("feedback_code", "ts", "body")
-        write_partial(newest.select("feedback_code", F.struct("ts", "body").alias("r")), f"{out}/reply_partials", batch_id)
-        facts = send.as_fact_rows(send.send_results(outbox, newest), fact_columns)
-        reply = newest.select("feedback_code", F.struct("ts", "body").alias("_reply"))
-        write_partial(facts.join(reply, "feedback_code").select(*fact_columns, "_reply"),
-                      f"{out}/campaign_fact_added", batch_id)
-        write_partial(send.unmatched_replies(batch, outbox), f"{out}/send_rejects", batch_id)
+        sent = send.send_results(batch.select(*columns), batch.select("feedback_code", "ts", "body"))
+        write_partial(send.as_fact_rows(sent, fact_columns), f"{out}/campaign_fact_added", batch_id)
+
+    return _start(rows.join(first, "feedback_code"), checkpoint, handle, trigger)
+
+
+def run_reply_stream(spark: SparkSession, source: str, schema, out: str, checkpoint: str, trigger: str | None = None,
+                     max_files: int | None = None) -> StreamingQuery:
+    """Per batch: the newest reply per link code to ``out/reply_partials``."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        newest = send.newest_replies(batch).select("feedback_code", F.struct("ts", "body").alias("r"))
+        write_partial(newest, f"{out}/reply_partials", batch_id)
 
     return _start(_source(spark, source, schema, max_files), checkpoint, handle, trigger)
 
 
+def _all_replies(spark: SparkSession, out: str) -> DataFrame:
+    newest = merged(read_partials(spark, f"{out}/reply_partials"), ["feedback_code"], [F.max("r").alias("r")])
+    return newest.select("feedback_code", "r.ts", "r.body")
+
+
 def sent_facts(spark: SparkSession, out: str) -> DataFrame:
-    """One new fact row per answered outbox row, with its newest reply over all batches."""
+    """The fact rows of the send stream, each with its newest reply over all batches of the reply stream."""
     rows = read_partials(spark, f"{out}/campaign_fact_added").drop("batch")
-    columns = [c for c in rows.columns if c != "_reply"]
-    return rows.groupBy("id").agg(F.max_by(F.struct(*columns), "_reply").alias("row")).select("row.*")
+    return send.as_fact_rows(send.send_results(rows.drop("response", "msg_id"), _all_replies(spark, out)), rows.columns)
 
 
-def send_result(spark: SparkSession, out: str, outbox: DataFrame) -> DataFrame:
-    """Answered outbox rows with their newest reply over all batches."""
-    newest = merged(read_partials(spark, f"{out}/reply_partials"), ["feedback_code"], [F.max("r").alias("r")])
-    return send.send_results(outbox, newest.select("feedback_code", "r.ts", "r.body"))
+def waiting_replies(spark: SparkSession, out: str) -> DataFrame:
+    """Newest replies whose outbox row has not arrived."""
+    return send.unmatched_replies(_all_replies(spark, out), read_partials(spark, f"{out}/campaign_fact_added"))
 
 
 # ---- minting -----------------------------------------------------------------------------------
@@ -331,7 +344,6 @@ MERGES = {
     "file_manifest": None,
     "click_rejects": None,
     "feedback_rejects": None,
-    "send_rejects": None,
     "late_clicks": None,
 }
 

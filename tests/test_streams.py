@@ -95,18 +95,32 @@ def test_feedback_stream_equals_batch(spark, scratch):
     assert rows_of(jobs.feedback_result(spark, out, fact)) == rows_of(batch)
 
 
-def test_send_stream_equals_batch(spark, scratch):
+def test_send_stream_writes_each_row_once(spark, scratch):
     replies, outbox = table(spark, FOLDER, "send_response"), table(spark, FOLDER, "campaign_outbox")
     fact_columns = table(spark, FOLDER, "campaign_fact").columns
-    out = f"{scratch}/out"
-    run_twice(replies, ["ts", "feedback_code"],
-              lambda s, c: jobs.run_send_stream(spark, s, replies.schema, outbox, fact_columns, out, c, max_files=1),
-              scratch)
-    assert rows_of(jobs.send_result(spark, out, outbox)) == rows_of(send.send_results(outbox, replies))
+    out, waiting = f"{scratch}/out", f"{scratch}/outbox"
+    halves = outbox.withColumn("_n", F.ntile(2).over(Window.orderBy("id")))
+    arriving = iter([1, 2])
+
+    def start(source, checkpoint):
+        # The second half of the outbox comes after its first replies.
+        if half := next(arriving, None):
+            halves.where(F.col("_n") == half).drop("_n").write.parquet(f"{waiting}/part-{half}")
+        jobs.run_reply_stream(spark, source, replies.schema, out, f"{checkpoint}-replies", max_files=1).awaitTermination()
+        return jobs.run_send_stream(spark, source, replies.schema, waiting, outbox.schema, fact_columns, out, checkpoint,
+                                    max_files=1)
+
+    run_twice(replies, ["ts", "feedback_code"], start, scratch)
+    expected = send.send_results(outbox, replies)
+    written = read_partials(spark, f"{out}/campaign_fact_added")
+    assert written.count() == written.select("id").distinct().count() == expected.count()
     added = jobs.sent_facts(spark, out)
     assert added.columns == fact_columns
     # Failed first replies included: the fact has the newest one.
-    assert rows_of(added.select("id", "response")) == rows_of(send.send_results(outbox, replies).select("id", "response"))
+    columns = ["id", "feedback_code", "response", "msg_id", "cdate"]
+    assert rows_of(added.select(*columns)) == rows_of(expected.select(*columns))
+    unknown = send.unmatched_replies(replies, outbox).select("feedback_code").distinct()
+    assert rows_of(jobs.waiting_replies(spark, out).select("feedback_code")) == rows_of(unknown)
 
 
 def test_mint_stream_mints_each_row_once(spark, scratch):
