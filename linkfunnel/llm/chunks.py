@@ -21,6 +21,8 @@ CUTS, LEAST_WORDS = 52, 3
 #: A repeated run of this many words is a passage. The ends of a repeat of 50 words lie in chunks shared
 #: with the text around it, so what is left to compare is shorter.
 PASSAGE_WORDS = 16
+#: A digest is hot with more than one in so many of all repeated chunks, and more than so many chunks in all.
+HOT, LEAST_HOT = 10_000, 1000
 #: Bytes hashed at a time.
 BLOCK = 1 << 20
 
@@ -83,15 +85,21 @@ def repeated_chunks(chunks: DataFrame) -> DataFrame:
     """Which chunks came before: ``chunks`` has row_id and digests; returns row_id and places (array).
 
     Digests are counted first, which needs no chunk's place and adds up before the shuffle; only those seen
-    twice are then looked up. The first chunk is the one of the lowest row_id and place.
+    twice are then looked up. The first chunk is the one of the lowest row_id and place. Digests with more than one in
+    HOT of the repeated chunks are fewer than HOT: they are broadcast, and their chunks stay where they are.
     """
     each = chunks.select("row_id", F.posexplode("digests").alias("place", "digest"))
-    counts = each.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest")
-    again = stored(each.join(counts, "digest"), "chunks-again")
+    counts = stored(each.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1"), "chunk-counts")
+    most = (counts.agg(F.sum("n")).first()[0] or 0) // HOT
+    hot = F.broadcast(counts.filter(F.col("n") > most).filter(f"n > {LEAST_HOT}").select("digest", F.lit(True).alias("hot")))
+    marked = each.join(hot, "digest", "left")
+    rare = marked.filter("hot is null").join(counts.select("digest"), "digest")
+    again = stored(marked.filter("hot").unionByName(rare), "chunks-again")
     spot = F.struct("row_id", "place")
-    first = stored(again.groupBy("digest").agg(F.min(spot).alias("first")), "chunks-first")
-    later = again.join(first, "digest").filter(spot != F.col("first"))
-    return later.groupBy("row_id").agg(F.collect_list("place").alias("places"))
+    first = stored(again.groupBy("digest", "hot").agg(F.min(spot).alias("first")), "chunks-first")
+    later = (again.filter("hot").drop("hot").join(F.broadcast(first.filter("hot").drop("hot")), "digest")
+             .unionByName(again.filter("hot is null").drop("hot").join(first.filter("hot is null").drop("hot"), "digest")))
+    return later.filter(spot != F.col("first")).groupBy("row_id").agg(F.collect_list("place").alias("places"))
 
 
 def cut_repeats(text: bytes | None, places: list[int]) -> tuple[str, list[int], list[int], int]:

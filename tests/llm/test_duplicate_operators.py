@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from linkfunnel.llm import chunks
 from linkfunnel.llm.chunks import substring_dedup
 from linkfunnel.llm.groups import connected_components
 from linkfunnel.llm.simhash import fingerprint, keep_one_per_group, near_duplicate_groups, simhash_near_duplicates
@@ -102,3 +103,15 @@ def test_repeated_passages_go_and_first_copies_stay(spark):
     for r in found.values():
         assert len(r.text) + sum(s.length for s in r.removed) == len(text[r.doc_id] or "")
     assert found[202].text == "" and found[200].text == "" and found[None].text == "é ü"
+
+
+def test_hot_passages_go_like_others(spark, monkeypatch):
+    # One passage in every text, made up, and texts of their own words.
+    passage = " ".join(f"same{k}" for k in range(80))
+    rows = [(k, f"{passage} {' '.join(f'own{k}x{i}' for i in range(30))}") for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    expected = sorted(map(tuple, substring_dedup(docs).select("doc_id", "text").collect()))
+    assert sum("same40" in text for _, text in expected) == 1
+    assert all(f"own{k}x20" in text for k, text in expected)
+    monkeypatch.setattr(chunks, "LEAST_HOT", 5)
+    assert sorted(map(tuple, substring_dedup(docs).select("doc_id", "text").collect())) == expected
