@@ -31,6 +31,8 @@ ISLANDS = 2
 CROSSOVERS = 200
 #: Sequences filled less than this share are packed once more across blocks.
 WELL_FILLED = 0.995
+#: Marks that a tokenizer keeps apart from letters before them; an apostrophe may begin an ending.
+MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Bytes of remembered words per Python worker; beyond them it starts anew.
 CACHE_BYTES = 330 << 20
 
@@ -69,37 +71,44 @@ class WordTokenizer:
         if self.held > CACHE_BYTES:
             self.known.clear()
             self.held = 0
-        new = {w: self._parts(w) for w in set(words).difference(self.known)}
-        asked = {part for parts in new.values() for part in parts}.difference(self.known)
-        letters = [w for w in asked if w.decode().lower().isalpha()]
+        new = set(words).difference(self.known)
+        text = b" ".join(new).decode()
+        plain = "<|" not in text and PLAIN.fullmatch(text) is not None
+        parted = {w: self._parts(w, plain) for w in new}
+        letters, others = [], []
+        for w in {part for parts in parted.values() for part in parts}.difference(self.known):
+            (letters if w.isalpha() or w.decode().lower().isalpha() else others).append(w)
         ids = np.frombuffer(self._ids(b" ".join(letters).decode()), "<u4")
         ends = np.flatnonzero(self.word_end[ids]).tolist()
-        if len(ends) != len(letters):  # rare letters that come apart: each word on its own
-            letters = ends = []
-        for w, a, b in zip(letters, [0, *(e + 1 for e in ends)], ends):
-            self.known[w] = ids[a:b + 1].tobytes()
-        for w in asked.difference(letters):
+        if len(ends) == len(letters):
+            ids = ids.tobytes()
+            for w, a, b in zip(letters, [0, *(4 * e + 4 for e in ends)], ends):
+                self.known[w] = ids[a:4 * b + 4]
+        else:  # rare letters that come apart: each word on its own
+            others += letters
+        for w in others:
             self.known[w] = self._ids(w.decode())
-        for w, parts in new.items():
+        for w, parts in parted.items():
             self.known[w] = self.known[parts[0]] if len(parts) == 1 else b"".join([self.known[p] for p in parts])
         self.held += sum(180 + 3 * len(w) for w in new)
 
     @staticmethod
-    def _parts(word: bytes) -> tuple[bytes, ...]:
-        """A word in lower case, without the full stop or comma that follows its letters, and that.
+    def _parts(word: bytes, plain: bool) -> tuple[bytes, ...]:
+        """A word in lower case, without the punctuation marks that follow its letters, and those.
 
         Special tokens count only as they are written, and rare characters may change when they are normalised: words
-        with them are left to the tokenizer as they are.
+        with them are left to the tokenizer as they are. ``plain`` tells that the word has neither.
         """
-        if b"<|" in word or not PLAIN.fullmatch(word.decode()):
+        if not plain and (b"<|" in word or not PLAIN.fullmatch(word.decode())):
             return (word,)
         word = word.lower()
-        if word[-1:] in (b".", b",") and word[:-1].decode().lower().isalpha():
-            return word[:-1], word[-1:]
+        head = word.rstrip(MARKS)
+        if head and len(head) < len(word) and (head[-1:].isalnum() or head.decode().lower().isalpha()):
+            return head, word[len(head):]
         return (word,)
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
 
 @lru_cache(1)
