@@ -26,7 +26,7 @@ from linkfunnel.llm.text import map_rows, stored
 
 #: Characters of a text that are taken at a time, and bytes of remembered words per Python worker.
 BLOCK_CHARS = 1 << 21
-CACHE_BYTES = 330 << 20
+CACHE_BYTES = 270 << 20
 
 
 class PairAligner:
