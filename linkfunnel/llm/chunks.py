@@ -2,8 +2,9 @@
 
 A gear hash rolls over each text. Where it is low at the start of a word, a chunk ends, so the cuts
 depend on the few bytes before them only: text inserted earlier moves them along and changes no other
-chunk. Chunks are compared by digest. A run of chunks that came before, long enough to be a passage and
-not a phrase, is taken out; the first copy of it in the corpus stays.
+chunk. Chunks are compared by digest, each together with the next one: common phrases that follow each other in
+another order are no repeat. A run of chunks that came before, long enough to be a passage and not a phrase, is
+taken out; the first document that has it keeps it. What a text repeats of itself is no matter of this module.
 """
 
 from __future__ import annotations
@@ -66,6 +67,13 @@ def chunk_text(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return bounds, np.diff([*chosen, len(starts)])
 
 
+def compared_chunks(words: np.ndarray) -> np.ndarray:
+    """How many chunks are compared as one from each chunk on: it and the next, but a passage of its own alone."""
+    size = np.where(words >= PASSAGE_WORDS, 1, 2)
+    size[-1:] = 1
+    return size
+
+
 def _chunked():
     import xxhash
 
@@ -73,19 +81,20 @@ def _chunked():
 
     def each(row_id, text):
         text = text or b""
-        starts, _ = chunk_text(text)
-        ends = [*starts[1:].tolist(), len(text)]
-        marks = [digest(b" ".join(text[a:b].split())) for a, b in zip(starts.tolist(), ends)]
+        starts, words = chunk_text(text)
+        bounds = np.r_[starts, len(text)]
+        ends = bounds[np.arange(len(starts)) + compared_chunks(words)]
+        marks = [digest(b" ".join(text[a:b].split())) for a, b in zip(starts.tolist(), ends.tolist())]
         return [(row_id, np.array(marks, np.uint64).view(np.int64))]
 
     return each
 
 
 def repeated_chunks(chunks: DataFrame) -> DataFrame:
-    """Which chunks came before: ``chunks`` has row_id and digests; returns row_id and places (array).
+    """Which chunks an earlier row has: ``chunks`` has row_id and digests; returns row_id and places (array).
 
     Digests are counted first, which needs no chunk's place and adds up before the shuffle; only those seen
-    twice are then looked up. The first chunk is the one of the lowest row_id and place. Digests with more than one in
+    twice are then looked up. The lowest row_id with a digest is the first. Digests with more than one in
     HOT of the repeated chunks are fewer than HOT: they are broadcast, and their chunks stay where they are.
     """
     each = chunks.select("row_id", F.posexplode("digests").alias("place", "digest"))
@@ -95,11 +104,10 @@ def repeated_chunks(chunks: DataFrame) -> DataFrame:
     marked = each.join(hot, "digest", "left")
     rare = marked.filter("hot is null").join(counts.select("digest"), "digest")
     again = stored(marked.filter("hot").unionByName(rare), "chunks-again")
-    spot = F.struct("row_id", "place")
-    first = stored(again.groupBy("digest", "hot").agg(F.min(spot).alias("first")), "chunks-first")
+    first = stored(again.groupBy("digest", "hot").agg(F.min("row_id").alias("first")), "chunks-first")
     later = (again.filter("hot").drop("hot").join(F.broadcast(first.filter("hot").drop("hot")), "digest")
              .unionByName(again.filter("hot is null").drop("hot").join(first.filter("hot is null").drop("hot"), "digest")))
-    return later.filter(spot != F.col("first")).groupBy("row_id").agg(F.collect_list("place").alias("places"))
+    return later.filter("row_id > first").groupBy("row_id").agg(F.collect_list("place").alias("places"))
 
 
 def cut_repeats(text: bytes | None, places: list[int]) -> tuple[str, list[int], list[int], int]:
@@ -107,9 +115,9 @@ def cut_repeats(text: bytes | None, places: list[int]) -> tuple[str, list[int],
     code points, and its number of words."""
     text = text or b""
     starts, words = chunk_text(text)
-    seen = np.zeros(len(starts) + 2, np.int8)
+    seen, size = np.zeros(len(starts) + 2, np.int8), compared_chunks(words)
     seen[np.array(places, np.int64) + 1] = 1
-    edges = np.flatnonzero(np.diff(seen)).reshape(-1, 2)
+    edges = [(a, b - 1 + size[b - 1]) for a, b in np.flatnonzero(np.diff(seen)).reshape(-1, 2)]
     total, ends = np.r_[0, np.cumsum(words)], np.r_[starts, len(text)]
     cut = [(int(ends[a]), int(ends[b])) for a, b in edges if total[b] - total[a] >= PASSAGE_WORDS]
     n_words = sum(int(total[b] - total[a]) for a, b in edges if total[b] - total[a] >= PASSAGE_WORDS)
@@ -132,8 +140,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     :func:`cut_column`: what went, as its spans (start and length in code points of the whole text) and its
     number of words, 0 where nothing did.
 
-    Earlier means earlier in the table, or further up in the same text, so of repeated rows the first stays whole.
-    A row that is all repeats stays with the text ''; NULL texts stay NULL.
+    Earlier means earlier in the table, so of repeated rows the first stays whole. A passage that only one text
+    has stays there as often as it comes. A row that is all repeats stays with the text ''; NULL texts stay NULL.
     """
     row, cut_name = free_name(docs, "row"), cut_column(docs)
     places_name = free_name(docs, "places")

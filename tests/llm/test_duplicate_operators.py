@@ -105,6 +105,34 @@ def test_repeated_passages_go_and_first_copies_stay(spark):
     assert found[202].text == "" and found[200].text == "" and found[None].text == "é ü"
 
 
+def test_texts_of_common_phrases_and_own_refrains_stay(spark):
+    # Made-up phrases, each in many texts, but never two of them in the same order.
+    rng = random.Random(4)
+    phrases = [made_up_words(rng, 9) for _ in range(60)]
+    own = [" ".join(phrases[(k * step) % 59] for k in range(1, 30)) for step in range(1, 30)]
+    refrain = made_up_words(rng, 60)
+    rows = [*enumerate(own), (90, f"{refrain}\n{made_up_words(rng, 12)}\n{refrain}"), (91, "la " * 500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert sorted(map(tuple, substring_dedup(docs).select("doc_id", "text").collect())) == rows
+
+
+def test_passages_match_a_search_for_equal_word_runs(spark):
+    rng = random.Random(12)
+    pool = [made_up_words(rng, 70) for _ in range(12)]
+    rows = [(k, " ".join([made_up_words(rng, 25), rng.choice(pool), made_up_words(rng, 25)])) for k in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    seen = set()
+    for r in substring_dedup(docs).orderBy("doc_id").collect():
+        text = rows[r.doc_id][1]
+        words = text.split()
+        runs = {tuple(words[k:k + 12]) for k in range(len(words) - 11)}
+        assert (r.removed_words > 0) == bool(runs & seen)
+        for s in r.removed:  # nothing goes that no earlier text has
+            gone = text[s.start:s.start + s.length].split()
+            assert all(tuple(gone[k:k + 12]) in seen for k in range(len(gone) - 11))
+        seen |= runs
+
+
 def test_hot_passages_go_like_others(spark, monkeypatch):
     # One passage in every text, made up, and texts of their own words.
     passage = " ".join(f"same{k}" for k in range(80))
