@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from linkfunnel.functions.dates import utc
 from linkfunnel.functions.text import link_code, strip_ws
 from linkfunnel.operators import changes, ledger, links
+from linkfunnel.sources import month_versions
 from linkfunnel.sources.storage import exists, run_dir, write_once
 from linkfunnel.sources.tables import table
 
@@ -93,3 +94,24 @@ def campaign_monthly_runs(spark: SparkSession, folder: str, out: str | None = No
         runs.append((month, after[0] - before[0], after[1] - before[1], rejects, answered, after[0] + after[1]))
         before = after
     return spark.createDataFrame(runs, RUNS)
+
+
+def feedback_monthly_folds(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Fold each month's feedback posts into a fact kept by send month, and tell which months that rewrote.
+
+    Every run writes a version of the fact to ``out/<month>`` (see ``month_versions``): months that no post of the run
+    reaches stay in the files that they have. Posts are folded in order of time, so the newest wins over all runs. One
+    row per run and rewritten send month: its rows, and how many ids a post of the run reaches.
+    """
+    out = (out or run_dir(spark, "feedback_monthly_folds")).rstrip("/")
+    posts, version, runs = table(spark, folder, "feedback_log"), f"{out}/start", []
+    month_versions.first_version(table(spark, folder, "campaign_fact"), version)
+    for month in months_of(posts.select("ts")):
+        of_month = posts.where(F.trunc(utc("ts").cast("date"), "month") == F.lit(month))
+        run = f"{out}/{month:%Y-%m}"
+        newest = write_once(changes.newest_post_per_code(of_month), f"{run}/newest_posts")
+        month_versions.next_version(
+            spark, version, newest, lambda rows: changes.fold_feedback(rows, newest, f"{run}/updates"), run)
+        version = run
+        runs += [(month, *line) for line in month_versions.written_months(spark, run).collect()]
+    return spark.createDataFrame(runs, "run_month date, send_month date, n_rows long, changed_rows long")

@@ -6,12 +6,13 @@ import os
 
 import pytest
 
-from linkfunnel.plans import admin, audits, campaign_jobs, clicks, customer_history, reports, territory_reports
+from linkfunnel.plans import (
+    admin, audits, campaign_jobs, clicks, customer_history, log_runs, reports, territory_reports)
 from linkfunnel.plans.expected_sql import expected_sql
 from tests.conftest import data_root, duck_over
 from tests.helpers import duck_rows, rows_of
 
-MODULES = (reports, clicks, campaign_jobs, admin, audits, customer_history, territory_reports)
+MODULES = (reports, clicks, campaign_jobs, admin, audits, customer_history, territory_reports, log_runs)
 TEXTS = expected_sql()
 
 
