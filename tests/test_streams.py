@@ -10,6 +10,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from linkfunnel.operators import changes, links, send
+from linkfunnel.plans.campaign_jobs import EXAMPLE_CAMPAIGN
+from linkfunnel.sources import customer_csv
 from linkfunnel.sources.tables import table
 from linkfunnel.streaming import jobs
 from linkfunnel.streaming.partials import read_partials
@@ -168,3 +170,28 @@ def test_compacted_row_outputs_read_the_same(spark, scratch):
     covered = jobs.compact_outputs(spark, out)
     assert covered["campaign_outbox"] >= 1
     assert rows_of(jobs.minted_result(spark, out)) == before
+
+
+def test_intake_reads_earlier_outputs_only_at_its_start(spark, scratch, monkeypatch):
+    # Made-up customers, three in each file; the last phone of a file is no valid one.
+    def land_files(numbers):
+        os.makedirs(f"{scratch}/landing", exist_ok=True)
+        for n in numbers:
+            lines = [f"A{k},B,{phone},F{n},D1,M" for k, phone in enumerate((f"90000000{n:02d}", f"80000000{n:02d}", "123"))]
+            with open(f"{scratch}/landing/CUST_{n:02d}.csv", "w") as f:
+                f.write("\n".join([",".join(h for h, _ in customer_csv.CSV_HEADER), *lines, ""]))
+
+    reads = []
+    monkeypatch.setattr(jobs, "read_partials", lambda *args: reads.append(args) or read_partials(*args))
+    manifest = spark.createDataFrame([("CUST_00.csv",)], "filename string")
+    for numbers in (range(4), range(4, 7)):
+        land_files(numbers)
+        reads.clear()
+        jobs.run_ingest_stream(spark, f"{scratch}/landing", manifest, f"{scratch}/out", f"{scratch}/checkpoint",
+                               EXAMPLE_CAMPAIGN, 100, max_files=1).awaitTermination()
+        assert len(reads) == 2  # however many micro-batches there are
+    staged = jobs.ingested_result(spark, f"{scratch}/out").select("id", "filename", "line_no").collect()
+    assert sorted(r[1:] for r in staged) == [(f"CUST_{n:02d}.csv", line) for n in range(1, 7) for line in (2, 3)]
+    assert len({r.id for r in staged}) == 12 and min(r.id for r in staged) > 100
+    files = read_partials(spark, f"{scratch}/out/file_manifest").select("filename", "accepted", "rejected").collect()
+    assert sorted(map(tuple, files)) == [(f"CUST_{n:02d}.csv", 2, 1) for n in range(1, 7)]
