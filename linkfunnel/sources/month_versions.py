@@ -32,7 +32,7 @@ def _write(rows: DataFrame, kept: list, changed: dict, path: str) -> None:
     spark, folder = rows.sparkSession, f"{path}/rows"
     if exists(spark, folder) and not exists(spark, f"{folder}/_SUCCESS"):
         raise FileExistsError(f"{folder} holds unfinished work of another job")
-    written = write_once(rows.hint("rebalance", SEND_MONTH), folder, [SEND_MONTH])
+    written = write_once(rows, folder, [SEND_MONTH])
     sizes = written.groupBy(SEND_MONTH).count().collect()
     lines = [*kept, *((m, folder, n, changed.get(m, 0)) for m, n in sizes)]
     write_once(rows.limit(0), f"{path}/columns")
@@ -41,7 +41,7 @@ def _write(rows: DataFrame, kept: list, changed: dict, path: str) -> None:
 
 def first_version(fact: DataFrame, path: str) -> None:
     """Write all of ``fact`` as the version ``path``."""
-    _write(fact.withColumn(SEND_MONTH, send_month()), [], {}, path)
+    _write(fact.withColumn(SEND_MONTH, send_month()).hint("rebalance", SEND_MONTH), [], {}, path)
 
 
 def read_version(spark: SparkSession, path: str) -> DataFrame:
@@ -60,7 +60,8 @@ def next_version(spark: SparkSession, version: str, codes: DataFrame, fold: Call
 
     These are the months that have a link in ``codes`` (column ``code``). They hold every row of such a link, so ``fold``,
     which takes rows of the fact and returns them changed, does there what it would do to the whole fact. Finding them
-    reads the links only. ``path`` is the folder of one run: repeated after a stop, it keeps what is finished.
+    reads the links only. The rows come from files of one month each, so they are written as they are read, without
+    being dealt by month again. ``path`` is the folder of one run: repeated after a stop, it keeps what is finished.
     """
     fact = read_version(spark, version)
     owned = fact.select(SEND_MONTH, "id", F.explode(F.array("feedback_code", "video_code")).alias("code"))

@@ -54,3 +54,14 @@ def test_empty_fact(spark, scratch):
     fact = table(spark, os.path.join(data_root(), "sf0.001"), "campaign_fact").limit(0)
     month_versions.first_version(fact, f"{scratch}/a")
     assert month_versions.read_version(spark, f"{scratch}/a").columns == [*fact.columns, "send_month"]
+
+
+def test_next_version_writes_rows_as_read(spark, scratch, monkeypatch):
+    fact = table(spark, os.path.join(data_root(), "sf0.001"), "campaign_fact")
+    month_versions.first_version(fact, f"{scratch}/a")
+    plans, write = {}, month_versions.write_once
+    monkeypatch.setattr(month_versions, "write_once", lambda df, path, *by: plans.update(
+        {path: df._jdf.queryExecution().executedPlan().toString()}) or write(df, path, *by))
+    codes = fact.where("feedback_code IS NOT NULL").select(F.col("feedback_code").alias("code"))
+    month_versions.next_version(spark, f"{scratch}/a", codes, lambda part: part, f"{scratch}/b")
+    assert "Exchange" not in plans[f"{scratch}/b/rows"]
