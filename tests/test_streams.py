@@ -14,7 +14,7 @@ from linkfunnel.plans.campaign_jobs import EXAMPLE_CAMPAIGN
 from linkfunnel.sources import customer_csv
 from linkfunnel.sources.tables import table
 from linkfunnel.streaming import jobs
-from linkfunnel.streaming.partials import read_partials
+from linkfunnel.streaming.partials import read_partials, write_partial
 from tests.conftest import data_root
 from tests.helpers import rows_of
 
@@ -125,6 +125,28 @@ def test_send_stream_writes_each_row_once(spark, scratch):
     assert rows_of(jobs.waiting_replies(spark, out).select("feedback_code")) == rows_of(unknown)
 
 
+def test_send_stream_joins_once_in_few_partitions(spark, scratch, monkeypatch):
+    replies, outbox = table(spark, FOLDER, "send_response"), table(spark, FOLDER, "campaign_outbox")
+    replies.coalesce(1).write.parquet(f"{scratch}/source")
+    outbox.coalesce(1).write.parquet(f"{scratch}/outbox")
+    plans, shuffle = [], "spark.sql.shuffle.partitions"
+    monkeypatch.setattr(jobs, "write_partial", lambda df, path, batch_id: plans.append(
+        df._jdf.queryExecution().optimizedPlan().toString()) or write_partial(df, path, batch_id))
+    own = spark.conf.get(shuffle)
+    spark.conf.set(shuffle, "60")
+    try:
+        query = jobs.run_send_stream(spark, f"{scratch}/source", replies.schema, f"{scratch}/outbox", outbox.schema,
+                                     table(spark, FOLDER, "campaign_fact").columns, f"{scratch}/out", f"{scratch}/checkpoint")
+        assert spark.conf.get(shuffle) == "60"
+        query.awaitTermination()
+    finally:
+        spark.conf.set(shuffle, own)
+    assert [plan.count("InMemoryRelation") for plan in plans] == [1]  # each reading of the batch may join again
+    states = query.recentProgress[0].stateOperators
+    assert {state.numShufflePartitions for state in states} == {jobs.STATE_PARTITIONS}
+    assert read_partials(spark, f"{scratch}/out/campaign_fact_added").count() == send.send_results(outbox, replies).count()
+
+
 def test_mint_stream_mints_each_row_once(spark, scratch):
     staging = table(spark, FOLDER, "campaign_staging")
     outbox, fact = table(spark, FOLDER, "campaign_outbox"), table(spark, FOLDER, "campaign_fact")
